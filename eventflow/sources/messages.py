@@ -49,7 +49,9 @@ def read_message_stream(spark: SparkSession, log: MessageLog, max_files_per_trig
         return reader.load()
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.schema(message_schema()).load(log.path)
+    schema = message_schema()
+    # Partition folders outside the schema would add columns; keep the broker's.
+    return reader.schema(schema).load(log.path).select(*schema.fieldNames())
 
 
 def read_messages(spark: SparkSession, log: MessageLog) -> DataFrame:

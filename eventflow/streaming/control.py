@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -26,7 +27,11 @@ def await_all(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> N
     pending = list(queries)
     while pending:
         for q in list(pending):
-            if q.awaitTermination(poll_seconds):
+            try:
+                finished = q.awaitTermination(poll_seconds)
+            except StreamingQueryException:
+                finished = True
+            if finished:
                 pending.remove(q)
                 error = q.exception()
                 if error is not None:

@@ -31,7 +31,7 @@ from eventflow.operators.dedup import first_seen
 from eventflow.operators.layers import as_quarantine, as_silver, with_event_time
 from eventflow.operators.merge import DEFAULT_BROADCAST_LIMIT, insert_only
 from eventflow.operators.rules import DEFAULT_RULES, Rule, clean
-from eventflow.schema import bronze_schema, quarantine_schema
+from eventflow.schema import BRONZE_COLUMNS, bronze_schema, quarantine_schema
 from eventflow.sources.tables import Table
 from eventflow.streaming.control import with_trigger
 
@@ -46,7 +46,8 @@ def read_bronze_stream(
     reader = spark.readStream.schema(bronze_schema()).format("parquet").options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(bronze_path)
+    # Partition folders outside the schema would add columns; keep exactly Bronze's.
+    return reader.load(bronze_path).select(*BRONZE_COLUMNS)
 
 
 def watermark_dedup(clean_rows: DataFrame, watermark_minutes: int = WATERMARK_MINUTES, key: str = "event_id") -> DataFrame:
