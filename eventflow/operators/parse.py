@@ -11,9 +11,6 @@ from eventflow.functions.payload import decode_payload, parse_payload, payload_p
 from eventflow.functions.timecols import utc_date
 from eventflow.schema import BRONZE_COLUMNS, EVENT_FIELDS, event_schema
 
-PARSED = "_event"
-
-
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Broker messages as typed event columns plus the raw payload and its position.
 
@@ -29,12 +26,13 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
     )
-    return raw.withColumn(PARSED, parse_payload(F.col("event_raw"), event_schema())).select(
-        *[F.col(PARSED).getField(name).alias(name) for name in EVENT_FIELDS],
-        "event_raw",
-        "kafka_ingest_ts",
-        "kafka_partition",
-        "kafka_offset",
+    # The parse is wrapped in a one-row generator. A filter on the parsed
+    # fields (the row rules, say) then stays above it; pushed through a plain
+    # projection, Catalyst would repeat from_json once per referenced field,
+    # and JSON parsing is the dearest step of the whole pipeline.
+    parsed = F.inline_outer(F.array(parse_payload(F.col("event_raw"), event_schema())))
+    return raw.select("event_raw", "kafka_ingest_ts", "kafka_partition", "kafka_offset", parsed).select(
+        *EVENT_FIELDS, "event_raw", "kafka_ingest_ts", "kafka_partition", "kafka_offset"
     )
 
 
