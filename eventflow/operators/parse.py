@@ -60,8 +60,13 @@ def malformed_messages(messages: DataFrame) -> DataFrame:
     input rows give repeated output rows.
     """
     raw = messages.select("partition", "offset", "value", decode_payload(F.col("value")).alias("event_raw"))
+    # Computed inside a one-row generator so the filter below cannot copy the
+    # parse into itself (see parse_messages).
+    kind = F.inline_outer(
+        F.array(F.struct(payload_problem(F.col("value"), F.col("event_raw"), event_schema()).alias("kind")))
+    )
     return (
-        raw.withColumn("kind", payload_problem(F.col("value"), F.col("event_raw"), event_schema()))
+        raw.select("partition", "offset", "event_raw", kind)
         .filter(F.col("kind").isNotNull())
         .select("partition", "offset", "kind", "event_raw")
     )

@@ -111,8 +111,8 @@ def _date(ms):
     return dt.date(1970, 1, 1) + dt.timedelta(days=ms // 86_400_000)
 
 
-def revenue_by_day(tables_dir: str) -> list[tuple]:
-    """Parse, drop rule breakers, keep the lowest (offset, partition) per id, aggregate purchases."""
+def first_seen_messages(tables_dir: str) -> dict:
+    """Valid parsed messages, the lowest (offset, partition) copy of each event id."""
     best = {}
     for m in messages(tables_dir):
         fields, _ = parse(decode(m["value"]))
@@ -122,22 +122,40 @@ def revenue_by_day(tables_dir: str) -> list[tuple]:
         current = best.get(fields["event_id"])
         if current is None or key < current[0]:
             best[fields["event_id"]] = (key, fields)
+    return {event_id: fields for event_id, (_, fields) in best.items()}
+
+
+def sales(events) -> list[tuple]:
+    """Daily sales by category over purchase events given as dicts."""
     groups = defaultdict(list)
-    for _, e in best.values():
+    for e in events:
         if e["event_type"] == "purchase":
             groups[(_date(e["event_ts"]), e["category"])].append(e)
     out = []
-    for (day, category), events in groups.items():
-        terms = [(e["price"], e["quantity"]) for e in events if e["price"] is not None and e["quantity"] is not None]
+    for (day, category), rows in groups.items():
+        terms = [(e["price"], e["quantity"]) for e in rows if e["price"] is not None and e["quantity"] is not None]
         if any(not math.isfinite(p) for p, _ in terms):
             revenue = sum(p * q for p, q in terms)
-            avg = revenue / len(events)
+            avg = revenue / len(rows)
         elif terms:
             exact = sum(Decimal(repr(p)) * q for p, q in terms)
             revenue = float(exact)
-            avg = float((exact / len(events)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+            avg = float((exact / len(rows)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
         else:
             revenue = avg = None
-        buyers = len({e["user_id"] for e in events if e["user_id"] is not None})
-        out.append((day, category, revenue, len(events), buyers, avg))
+        buyers = len({e["user_id"] for e in rows if e["user_id"] is not None})
+        out.append((day, category, revenue, len(rows), buyers, avg))
     return out
+
+
+def revenue_by_day(tables_dir: str) -> list[tuple]:
+    """Parse, drop rule breakers, keep the lowest (offset, partition) per id, aggregate purchases."""
+    return sales(first_seen_messages(tables_dir).values())
+
+
+def flow_sales(tables_dir: str) -> list[tuple]:
+    """Gold sales after the messages are merged insert-only into the given Silver."""
+    silver = pq.read_table(f"{tables_dir}/silver_events.parquet").to_pylist()
+    loaded = {e["event_id"] for e in silver}
+    new = [e for event_id, e in first_seen_messages(tables_dir).items() if event_id not in loaded]
+    return sales(silver + new)

@@ -6,10 +6,10 @@ import json
 import math
 
 import pytest
-from brute_force import malformed, parsed_events, revenue_by_day
+from brute_force import flow_sales, malformed, parsed_events, revenue_by_day
 from compare import diff, spark_rows
 
-from eventflow.jobs import bronze
+from eventflow.jobs import bronze, gold
 from eventflow.operators.parse import encode_messages, malformed_messages, parse_messages
 from eventflow.schema import message_schema
 
@@ -35,6 +35,13 @@ def test_revenue_from_messages_matches_python(spark, request, tables):
     assert not problem, problem
 
 
+@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
+def test_end_to_end_flow_matches_python(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    problem = diff(spark_rows(gold.end_to_end_flow(spark, folder)), flow_sales(folder))
+    assert not problem, problem
+
+
 def _messages(spark, payloads):
     rows = [(None, p, "t", 0, i, None, 0) for i, p in enumerate(payloads)]
     return spark.createDataFrame(rows, message_schema())
