@@ -16,6 +16,7 @@ checks in process and leaves Gold untouched on failure. The session comes from
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import json
 import sys
 
@@ -25,7 +26,7 @@ from eventflow.operators.expectations import QualityGateFailed, sample_rows, val
 from eventflow.plans.flow import FlowLayout, run_flow, silver_table
 from eventflow.plans.gold import funnel_table, gated_refresh, refresh_gold, run_gate, sales_table
 from eventflow.plans.ingest import bronze_table
-from eventflow.plans.refine import refine_batch
+from eventflow.plans.refine import loaded_since, refine_batch
 from eventflow.sources.messages import MessageLog
 from eventflow.streaming.control import await_all
 from eventflow.streaming.ingest import start_bronze_ingest
@@ -49,7 +50,8 @@ def _ingest(spark, args) -> int:
 def _refine(spark, args) -> int:
     silver, quarantine = silver_table(args.silver), quarantine_table(args.quarantine)
     if args.mode == "batch":
-        result = refine_batch(spark, bronze_table(args.bronze).read(spark), silver, quarantine, f"{args.work}/_staging")
+        bronze = loaded_since(bronze_table(args.bronze).read(spark), args.since)
+        result = refine_batch(spark, bronze, silver, quarantine, f"{args.work}/_staging")
         print(json.dumps(result.as_dict()))
         return 0
     queries = start_refine(
@@ -124,6 +126,7 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--quarantine", required=True)
     s.add_argument("--work", required=True, help="folder for staging data and checkpoints")
     s.add_argument("--mode", choices=["batch", "streaming"], default="batch")
+    s.add_argument("--since", type=dt.date.fromisoformat, help="batch mode: refine Bronze loaded on or after this date")
     s.add_argument("--watermark-minutes", type=int, default=60)
     s.add_argument("--trigger-seconds", type=int, default=15)
     s.add_argument("--once", action="store_true")

@@ -56,6 +56,15 @@ class RefineResult:
         return {**asdict(self), "quarantine_rate_pct": self.quarantine_rate_pct}
 
 
+def loaded_since(bronze: DataFrame, since=None) -> DataFrame:
+    """Bronze rows loaded on or after ``since`` (a date), or all rows.
+
+    Bronze is partitioned by ``ingest_date``, so the filter prunes whole
+    partitions at the scan: a daily run reads one day of Bronze, not all of it.
+    """
+    return bronze if since is None else bronze.filter(F.col("ingest_date") >= F.lit(since))
+
+
 def _observed(obs: Observation, key: str) -> int:
     return int(obs.get.get(key) or 0)
 

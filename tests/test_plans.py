@@ -126,3 +126,16 @@ def test_replay_job_reports_equal_counts(spark, small_tables):
     rows = {r["table"]: (r["count_after_first"], r["count_after_second"]) for r in
             silver_jobs.refine_replay_idempotent(spark, small_tables).collect()}
     assert all(first == second for first, second in rows.values())
+
+
+def test_refine_since_prunes_bronze_partitions(spark, scratch_dir):
+    from eventflow.plans.ingest import bronze_table
+    from eventflow.plans.refine import loaded_since
+
+    path = f"{scratch_dir}/bronze"
+    rows = [_row("a", 1), _row("b", 2)[:16] + (dt.date(2026, 3, 2),)]
+    spark.createDataFrame(rows, bronze_schema()).write.partitionBy("ingest_date").parquet(path)
+    recent = loaded_since(bronze_table(path).read(spark), dt.date(2026, 3, 2))
+    assert [r["event_id"] for r in recent.collect()] == ["b"]
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ingest_date" in plan
