@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventflow.functions.timecols import millis_to_date, millis_to_timestamp
 from eventflow.jobs.inputs import BRONZE, SILVER, TOPIC, load, message_log

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventflow.jobs.inputs import BRONZE, SILVER, load, message_log, table_path
 from eventflow.operators import expectations as ex

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventflow.jobs.inputs import BRONZE, QUARANTINE, load, table_path
 from eventflow.operators.dedup import duplicates_by_day, first_seen

@@ -8,15 +8,13 @@ the equivalent batch job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventflow.jobs.inputs import BRONZE, SILVER, stream_path, table_path
 from eventflow.operators.rules import REASONS_COLUMN, VALID_COLUMN, clean
 from eventflow.plans.flow import silver_table
 from eventflow.plans.workspace import run_folder
-from eventflow.schema import BRONZE_COLUMNS, bronze_schema, struct_of
-from eventflow.sources.tables import Table
-from eventflow.streaming.control import drain, progress_report
+from eventflow.schema import BRONZE_COLUMNS, struct_of
+from eventflow.streaming.control import drain
 from eventflow.streaming.refine import (
     quarantine_table,
     read_bronze_stream,

@@ -193,13 +193,13 @@ def validation_report(df: DataFrame, checks: Sequence[Check] = SILVER_SUITE) ->
     All checks always run. The verdict is a window over the report itself,
     which has one row per check.
     """
+    return with_verdict(suite_rows(df, checks)).orderBy(ORDER).drop(ORDER)
+
+
+def with_verdict(report_rows: DataFrame) -> DataFrame:
+    """Report rows plus ``all_passed``, a window over the report itself (one row per check)."""
     everything = Window.partitionBy(F.lit(0))
-    return (
-        suite_rows(df, checks)
-        .withColumn("all_passed", F.bool_and("success").over(everything))
-        .orderBy(ORDER)
-        .drop(ORDER)
-    )
+    return report_rows.withColumn("all_passed", F.bool_and("success").over(everything))
 
 
 def sample_rows(df: DataFrame, fraction: float = 1.0, seed: int = 42, by_key: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from eventflow.operators.expectations import SILVER_SUITE, Check
-from eventflow.plans.gold import GateResult, GoldCounts, funnel_table, refresh_gold, run_gate, sales_table
+from eventflow.plans.gold import GateResult, GoldCounts, funnel_table, gate_from_report, refresh_gold, sales_table, write_report
 from eventflow.plans.ingest import bronze_table, ingest_available
 from eventflow.plans.refine import RefineResult, refine_batch
 from eventflow.schema import silver_schema
@@ -43,6 +43,10 @@ class FlowLayout:
     def staging(self) -> str:
         return f"{self.root}/_staging/silver_candidates"
 
+    @property
+    def validation_report(self) -> str:
+        return f"{self.root}/reports/validation"
+
     @property
     def gold_sales(self) -> str:
         return f"{self.root}/gold/sales_by_category_daily"
@@ -77,8 +81,9 @@ def run_flow(
 ) -> FlowResult:
     """Ingest, refine, validate and publish, in that order.
 
-    With ``fail_on_gate`` a failing check raises before any Gold write;
-    report-only mode publishes Gold whatever the verdict.
+    The validation report is written next to the tables. With
+    ``fail_on_gate`` a failing check raises before any Gold write; report-only
+    mode publishes Gold whatever the verdict.
     """
     ingested = ingest_available(spark, log, layout.bronze, layout.bronze_checkpoint)
     silver = silver_table(layout.silver, silver_seed)
@@ -86,6 +91,7 @@ def run_flow(
     bronze = bronze_table(layout.bronze).read(spark)
     refined = refine_batch(spark, bronze, silver, quarantine, layout.staging)
     final_silver = silver.read(spark)
-    gate = run_gate(final_silver, checks, fail_on_error=fail_on_gate)
+    write_report(final_silver, layout.validation_report, checks)
+    gate = gate_from_report(spark.read.parquet(layout.validation_report), fail_on_error=fail_on_gate)
     gold = refresh_gold(final_silver, sales_table(layout.gold_sales), funnel_table(layout.gold_funnel))
     return FlowResult(ingested, refined, gate, gold)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.operators.expectations import SILVER_SUITE, Check, enforce, gate_verdict, suite_rows
+from eventflow.operators.expectations import SILVER_SUITE, Check, enforce, gate_verdict, suite_rows, with_verdict
 from eventflow.operators.metrics import funnel_daily, sales_by_category_daily
 from eventflow.schema import FUNNEL_COLUMNS, funnel_schema, sales_schema
 from eventflow.sources.tables import Table
@@ -61,6 +61,18 @@ def run_gate(silver: DataFrame, checks: Sequence[Check] = SILVER_SUITE, fail_on_
     return GateResult(passed, list(verdict["failed_checks"]))
 
 
+def write_report(silver: DataFrame, path: str, checks: Sequence[Check] = SILVER_SUITE) -> None:
+    """Write the validation report (one row per check, its position and the verdict) as a small table."""
+    with_verdict(suite_rows(silver, checks)).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def gate_from_report(report: DataFrame, fail_on_error: bool = True) -> GateResult:
+    """The gate verdict from a written report, so Silver is not scanned again."""
+    verdict = gate_verdict(report).first()
+    passed = enforce(verdict, fail_on_error)
+    return GateResult(passed, list(verdict["failed_checks"]))
+
+
 def table_rows(spark: SparkSession, table: Table) -> int:
     """Rows currently in a table; 0 when it does not exist yet."""
     return table.read(spark).count() if table.exists(spark) else 0

@@ -163,7 +163,7 @@ def test_null_safe_anti_join_matches_null_payloads(spark):
 SALES_INPUT = "event_type string, category string, price double, quantity bigint, user_id string, event_ts bigint"
 
 
-def test_sales_reference_case(spark):
+def test_sales_for_two_buyers_and_a_page_view(spark):
     rows = [
         ("purchase", "books", 10.0, 2, "u1", JAN_1_2025_MS),
         ("purchase", "books", 5.0, 1, "u2", JAN_1_2025_MS),
@@ -194,7 +194,7 @@ def test_sales_null_terms_nan_and_null_keys(spark):
 FUNNEL_INPUT = "event_type string, user_id string, event_ts bigint"
 
 
-def test_funnel_reference_case(spark):
+def test_funnel_rates_for_one_day(spark):
     rows = [("page_view", "u", JAN_1_2025_MS)] * 100 + [("add_to_cart", "u", JAN_1_2025_MS)] * 20
     rows += [("purchase", "u", JAN_1_2025_MS)] * 5
     r = funnel_daily(spark.createDataFrame(rows, FUNNEL_INPUT)).first()

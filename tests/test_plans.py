@@ -139,3 +139,19 @@ def test_refine_since_prunes_bronze_partitions(spark, scratch_dir):
     assert [r["event_id"] for r in recent.collect()] == ["b"]
     plan = recent._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ingest_date" in plan
+
+
+def test_flow_writes_report_and_gates_before_gold(spark, scratch_dir, small_tables):
+    import pytest
+
+    from eventflow.jobs.inputs import message_log
+    from eventflow.operators.expectations import QualityGateFailed
+    from eventflow.plans.flow import FlowLayout, run_flow
+    from eventflow.sources.tables import path_exists
+
+    layout = FlowLayout(f"{scratch_dir}/lake")
+    with pytest.raises(QualityGateFailed):
+        run_flow(spark, message_log(small_tables), layout, silver_seed=[f"{small_tables}/silver_events.parquet"])
+    report = spark.read.parquet(layout.validation_report).orderBy("_check").collect()
+    assert len(report) == 8 and report[0]["expectation"] == "expect_not_null"
+    assert not path_exists(spark, layout.gold_sales)
