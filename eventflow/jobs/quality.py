@@ -10,7 +10,7 @@ from eventflow.jobs.inputs import BRONZE, QUARANTINE, load, table_path
 from eventflow.operators.dedup import duplicates_by_day, first_seen
 from eventflow.operators.layers import as_quarantine
 from eventflow.operators.metrics import daily_quarantine_rate as quarantine_rate_by_day
-from eventflow.operators.metrics import ingest_progress
+from eventflow.operators.metrics import hot_keys, ingest_progress
 from eventflow.operators.metrics import late_event_profile as lateness_by_day
 from eventflow.operators.metrics import quarantine_reason_trend as reasons_by_day
 from eventflow.operators.rules import REASONS_COLUMN, VALID_COLUMN, clean, first_rejects, reason_counts, strict_rules, tag_reasons
@@ -88,6 +88,12 @@ def ingest_progress_by_partition(spark: SparkSession, tables_dir: str) -> DataFr
     return ingest_progress(load(spark, tables_dir, BRONZE))
 
 
+def key_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five hottest users, products, categories, countries and devices in Bronze, by share of rows."""
+    bronze = load(spark, tables_dir, BRONZE)
+    return hot_keys(bronze, bronze.count())
+
+
 def quarantine_reason_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected messages per reason per day in the quarantine history, each message once."""
     return reasons_by_day(load(spark, tables_dir, QUARANTINE))

@@ -321,3 +321,19 @@ SELECT passed AS gate_passed, passed AS gold_refreshed,
 FROM gate"""
 
 GOLD_REFRESH_SQL = SALES_BY_CATEGORY_DAILY_SQL
+
+
+def _hot_values(column: str) -> str:
+    return f"""
+  SELECT '{column}' AS dimension, CAST({column} AS VARCHAR) AS value, count(*) AS rows
+  FROM bronze_events GROUP BY 2"""
+
+
+KEY_SKEW_REPORT_SQL = f"""
+WITH counts AS ({" UNION ALL ".join(_hot_values(c) for c in ("user_id", "product_id", "category", "country", "device"))}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY rows DESC, value ASC NULLS FIRST) AS rank FROM counts
+)
+SELECT dimension, rank, value, CAST(rows AS BIGINT) AS rows,
+       {_half_up('rows', '(SELECT count(*) FROM bronze_events)', 2, 100)} AS share_pct
+FROM ranked WHERE rank <= 5"""

@@ -1,8 +1,9 @@
 """Streaming jobs over Bronze, each run to completion and then read back.
 
-Each job starts its queries with their real triggers, processes everything
-available, stops, and returns what was written, so it can be compared with
-the equivalent batch job.
+Queries whose trigger is part of the job (the quarantine sink's 15 seconds)
+run with it until everything available is processed; the others drain the
+source with ``availableNow`` in the same micro-batches. Each job returns what
+was written, so it can be compared with the equivalent batch job.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from eventflow.operators.rules import REASONS_COLUMN, VALID_COLUMN, clean
 from eventflow.plans.flow import silver_table
 from eventflow.plans.workspace import run_folder
 from eventflow.schema import BRONZE_COLUMNS, struct_of
-from eventflow.streaming.control import drain
+from eventflow.streaming.control import await_all, drain
 from eventflow.streaming.refine import (
     quarantine_table,
     read_bronze_stream,
@@ -33,9 +34,14 @@ def refine_silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "refine-stream")
     silver = silver_table(f"{run}/silver", [table_path(tables_dir, SILVER)])
     queries = start_refine(
-        spark, stream_path(tables_dir, BRONZE), silver, quarantine_table(f"{run}/quarantine"), f"{run}/_checkpoints"
+        spark,
+        stream_path(tables_dir, BRONZE),
+        silver,
+        quarantine_table(f"{run}/quarantine"),
+        f"{run}/_checkpoints",
+        available_now=True,
     )
-    drain(queries.all())
+    await_all(queries.all())
     return silver.read(spark)
 
 
@@ -53,10 +59,10 @@ def stream_dedup_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", f"{run}/_checkpoints/dedup")
-        .trigger(processingTime="15 seconds")
+        .trigger(availableNow=True)
         .start(out)
     )
-    drain([query])
+    await_all([query])
     return spark.read.schema(struct_of(BRONZE_COLUMNS + ["event_time"])).parquet(out)
 
 
@@ -64,8 +70,14 @@ def stream_merge_microbatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean Bronze rows merged batch by batch into Silver by ``event_id``; final Silver ids."""
     run = run_folder(spark, "stream-merge")
     silver = silver_table(f"{run}/silver", [table_path(tables_dir, SILVER)])
-    query = start_merge_query(spark, read_bronze_stream(spark, stream_path(tables_dir, BRONZE)), silver, f"{run}/_checkpoints/merge")
-    drain([query])
+    query = start_merge_query(
+        spark,
+        read_bronze_stream(spark, stream_path(tables_dir, BRONZE)),
+        silver,
+        f"{run}/_checkpoints/merge",
+        available_now=True,
+    )
+    await_all([query])
     return silver.read(spark).select("event_id", "event_type", "user_id")
 
 
@@ -90,9 +102,9 @@ def stream_fanout_two_queries(spark: SparkSession, tables_dir: str) -> DataFrame
     silver = silver_table(f"{run}/silver", [table_path(tables_dir, SILVER)])
     quarantine = quarantine_table(f"{run}/quarantine")
     queries = start_refine(
-        spark, stream_path(tables_dir, BRONZE), silver, quarantine, f"{run}/_checkpoints"
+        spark, stream_path(tables_dir, BRONZE), silver, quarantine, f"{run}/_checkpoints", available_now=True
     )
-    drain(queries.all())
+    await_all(queries.all())
     rows = []
     for branch, query, table in (("silver", queries.silver, silver), ("quarantine", queries.quarantine, quarantine)):
         progress = query.recentProgress

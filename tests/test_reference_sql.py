@@ -21,6 +21,7 @@ CASES = {
     "late_event_profile": (quality.late_event_profile, R.LATE_EVENT_PROFILE_SQL),
     "ingest_progress_by_partition": (quality.ingest_progress_by_partition, R.INGEST_PROGRESS_SQL),
     "quarantine_reason_trend": (quality.quarantine_reason_trend, R.QUARANTINE_REASON_TREND_SQL),
+    "key_skew_report": (quality.key_skew_report, R.KEY_SKEW_REPORT_SQL),
     "quarantine_retention": (quality.quarantine_retention, R.QUARANTINE_RETENTION_SQL),
     "merge_insert_only": (silver.merge_insert_only, R.MERGE_INSERTED_SQL),
     "run_summary": (silver.run_summary, R.RUN_SUMMARY_SQL),
