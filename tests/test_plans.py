@@ -155,3 +155,31 @@ def test_flow_writes_report_and_gates_before_gold(spark, scratch_dir, small_tabl
     report = spark.read.parquet(layout.validation_report).orderBy("_check").collect()
     assert len(report) == 8 and report[0]["expectation"] == "expect_not_null"
     assert not path_exists(spark, layout.gold_sales)
+
+
+def test_commands_ingest_refine_and_gated_gold(spark, scratch_dir, small_tables):
+    from eventflow.jobs.inputs import stream_path
+    from eventflow.plans.ingest import bronze_table
+
+    lake = f"{scratch_dir}/lake"
+    assert main(["ingest", "--log", stream_path(small_tables, "topic_messages"), "--bronze", f"{lake}/bronze",
+                 "--checkpoint", f"{lake}/_cp/bronze", "--once"]) == 0
+    assert bronze_table(f"{lake}/bronze").read(spark).count() == spark.read.parquet(
+        f"{small_tables}/topic_messages.parquet").count()
+    assert main(["refine", "--bronze", f"{lake}/bronze", "--silver", f"{lake}/silver", "--quarantine",
+                 f"{lake}/quarantine", "--work", f"{lake}/_work"]) == 0
+    silver = silver_table(f"{lake}/silver").read(spark)
+    assert silver.count() == silver.select("event_id").distinct().count() > 0
+    status = main(["gold", "--silver", f"{lake}/silver", "--sales", f"{lake}/gold/sales", "--funnel",
+                   f"{lake}/gold/funnel", "--gated"])
+    gate_passed = main(["validate", "--silver", f"{lake}/silver"]) == 0
+    assert status == (0 if gate_passed else 1)
+
+
+def test_flow_command_report_only_publishes(spark, scratch_dir, small_tables):
+    from eventflow.jobs.inputs import stream_path
+    from eventflow.plans.flow import FlowLayout
+
+    root = f"{scratch_dir}/lake"
+    assert main(["flow", "--log", stream_path(small_tables, "topic_messages"), "--root", root, "--report-only"]) == 0
+    assert sales_table(FlowLayout(root).gold_sales).read(spark).count() > 0
