@@ -337,3 +337,25 @@ ranked AS (
 SELECT dimension, rank, value, CAST(rows AS BIGINT) AS rows,
        {_half_up('rows', '(SELECT count(*) FROM bronze_events)', 2, 100)} AS share_pct
 FROM ranked WHERE rank <= 5"""
+
+
+# Jobs that stamp rows with the run's clock: their rows without that stamp.
+
+REJECTED_BRONZE_SQL = f"""
+SELECT {_BRONZE_COLUMNS}, {_REASONS} AS _reject_reasons, false AS _is_valid, {_EVENT_TIME} AS event_time
+FROM bronze_events WHERE NOT ({_VALID})"""
+
+QUARANTINE_APPENDED_SQL = f"""
+SELECT {_BRONZE_COLUMNS}, event_time, _reject_reasons, _is_valid FROM quarantine_history
+UNION ALL
+SELECT {_BRONZE_COLUMNS}, {_EVENT_TIME} AS event_time, {_REASONS} AS _reject_reasons, false AS _is_valid
+FROM bronze_events b
+WHERE NOT ({_VALID}) AND NOT EXISTS (
+  SELECT 1 FROM quarantine_history q
+  WHERE q.kafka_partition IS NOT DISTINCT FROM b.kafka_partition AND q.kafka_offset IS NOT DISTINCT FROM b.kafka_offset
+    AND q.event_raw IS NOT DISTINCT FROM b.event_raw)"""
+
+REFINED_SILVER_SQL = f"""
+SELECT {_BRONZE_COLUMNS}, event_time FROM silver_events
+UNION ALL
+SELECT {_BRONZE_COLUMNS}, {_EVENT_TIME} AS event_time FROM ({MERGE_INSERTED_SQL})"""

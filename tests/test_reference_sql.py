@@ -62,3 +62,22 @@ def test_ordered_jobs_keep_their_order(spark, small_tables):
         got = [tuple(r)[:2] for r in job(spark, small_tables).collect()]
         want = [tuple(r)[:2] for r in con.execute(sql).fetchall()]
         assert got == want
+
+
+STAMPED = {
+    "quarantine_rows": (lambda s, d: quality.quarantine_rows(s, d).drop("quarantined_ts"), R.REJECTED_BRONZE_SQL),
+    "quarantine_append_evolving": (
+        lambda s, d: quality.quarantine_append_evolving(s, d).drop("quarantined_ts"),
+        R.QUARANTINE_APPENDED_SQL,
+    ),
+    "refine_silver_batch": (lambda s, d: silver.refine_silver_batch(s, d).drop("silver_load_ts"), R.REFINED_SILVER_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STAMPED))
+@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
+def test_stamped_job_matches_reference_sql_without_its_clock(spark, request, tables, name):
+    folder = request.getfixturevalue(tables)
+    job, sql = STAMPED[name]
+    problem = diff(spark_rows(job(spark, folder)), duck_rows(duckdb_connection(folder), sql))
+    assert not problem, problem

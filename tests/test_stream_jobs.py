@@ -40,3 +40,22 @@ def test_fanout_reports_both_branches(spark, small_tables):
     total = spark.read.parquet(f"{small_tables}/bronze_events.parquet").count()
     assert rows["silver"]["input_rows"] == total and rows["quarantine"]["input_rows"] == total
     assert rows["quarantine"]["table_rows"] == quality.quarantine_rows(spark, small_tables).count()
+
+
+def test_stream_quarantine_matches_reference_sql(spark, small_tables):
+    from compare import duck_rows, duckdb_connection
+
+    from eventflow.jobs import reference_sql as R
+
+    got = spark_rows(streams.stream_quarantine_sink(spark, small_tables).drop("quarantined_ts"))
+    assert not diff(got, duck_rows(duckdb_connection(small_tables), R.REJECTED_BRONZE_SQL))
+
+
+def test_stream_merge_matches_reference_sql(spark, small_tables):
+    from compare import duck_rows, duckdb_connection
+
+    from eventflow.jobs import reference_sql as R
+
+    got = spark_rows(streams.stream_merge_microbatch(spark, small_tables))
+    sql = f"SELECT event_id, event_type, user_id FROM ({R.REFINED_SILVER_SQL})"
+    assert not diff(got, duck_rows(duckdb_connection(small_tables), sql))
