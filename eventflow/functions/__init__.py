@@ -1,6 +1,6 @@
-"""Column expressions built only from Spark built-ins, so they stay inside whole-stage codegen."""
+"""Column expressions built only from Spark built-ins: no Python runs per row."""
 
-from eventflow.functions.numeric import half_up_ratio, round_half_up_decimal
+from eventflow.functions.numeric import half_up_ratio
 from eventflow.functions.payload import decode_payload, parse_payload, payload_problem
 from eventflow.functions.timecols import (
     floor_div,
@@ -20,5 +20,4 @@ __all__ = [
     "millis_to_timestamp",
     "utc_date",
     "half_up_ratio",
-    "round_half_up_decimal",
 ]

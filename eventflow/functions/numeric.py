@@ -28,7 +28,3 @@ def half_up_ratio(numerator: Column, denominator: Column, places: int, scale: in
     quotient = ((top - F.pmod(top, bottom)) / bottom).cast("long")
     return F.when(d > 0, quotient / F.lit(q))
 
-
-def round_half_up_decimal(value: Column, places: int) -> Column:
-    """Round an exact decimal half-up (away from zero) and return a double."""
-    return F.round(value, places).cast("double")

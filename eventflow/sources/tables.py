@@ -14,7 +14,6 @@ be used through ``format`` where installed; only Parquet is exercised here.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -80,8 +79,3 @@ class Table:
             writer = writer.partitionBy(*self.partition_by)
         writer.save(self.path)
 
-
-def read_table(spark: SparkSession, path: str, schema: StructType, columns: Sequence[str] | None = None) -> DataFrame:
-    """A Parquet table read with an explicit schema, optionally pruned to ``columns``."""
-    df = spark.read.schema(schema).parquet(path)
-    return df.select(*columns) if columns else df

@@ -107,3 +107,12 @@ def test_encode_messages_keys_unknown_users(spark):
 def test_publish_keyed_messages_writes_a_folder(spark, small_tables):
     out = bronze.publish_keyed_messages(spark, small_tables)
     assert out.count() == spark.read.parquet(f"{small_tables}/silver_events.parquet").count()
+
+
+def test_read_messages_reads_a_log_folder_or_file(spark, small_tables):
+    from eventflow.jobs.inputs import stream_path
+    from eventflow.sources.messages import MessageLog, read_messages
+
+    log = read_messages(spark, MessageLog(path=stream_path(small_tables, "topic_messages")))
+    assert log.columns == message_schema().fieldNames()
+    assert log.count() == spark.read.parquet(f"{small_tables}/topic_messages.parquet").count()
