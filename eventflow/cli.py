@@ -26,6 +26,7 @@ from eventflow.operators.expectations import QualityGateFailed, sample_rows, val
 from eventflow.plans.flow import FlowLayout, run_flow, silver_table
 from eventflow.plans.gold import funnel_table, gated_refresh, refresh_gold, run_gate, sales_table
 from eventflow.plans.ingest import bronze_table
+from eventflow.operators.rules import DEFAULT_RULES, strict_rules
 from eventflow.plans.refine import loaded_since, refine_batch
 from eventflow.sources.messages import MessageLog
 from eventflow.streaming.control import await_all
@@ -49,9 +50,10 @@ def _ingest(spark, args) -> int:
 
 def _refine(spark, args) -> int:
     silver, quarantine = silver_table(args.silver), quarantine_table(args.quarantine)
+    rules = strict_rules() if args.strict else DEFAULT_RULES
     if args.mode == "batch":
         bronze = loaded_since(bronze_table(args.bronze).read(spark), args.since)
-        result = refine_batch(spark, bronze, silver, quarantine, f"{args.work}/_staging")
+        result = refine_batch(spark, bronze, silver, quarantine, f"{args.work}/_staging", rules=rules)
         print(json.dumps(result.as_dict()))
         return 0
     queries = start_refine(
@@ -60,6 +62,7 @@ def _refine(spark, args) -> int:
         silver,
         quarantine,
         f"{args.work}/_checkpoints",
+        rules=rules,
         watermark_minutes=args.watermark_minutes,
         trigger_seconds=args.trigger_seconds,
         available_now=args.once,
@@ -127,6 +130,7 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--work", required=True, help="folder for staging data and checkpoints")
     s.add_argument("--mode", choices=["batch", "streaming"], default="batch")
     s.add_argument("--since", type=dt.date.fromisoformat, help="batch mode: refine Bronze loaded on or after this date")
+    s.add_argument("--strict", action="store_true", help="also reject missing required fields, bad payloads and clocks")
     s.add_argument("--watermark-minutes", type=int, default=60)
     s.add_argument("--trigger-seconds", type=int, default=15)
     s.add_argument("--once", action="store_true")

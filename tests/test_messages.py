@@ -48,6 +48,7 @@ def _messages(spark, payloads):
 
 
 def test_permissive_parse_edge_cases(spark):
+    # Made-up payloads for the test, corrupted on purpose: truncated, plain text, invalid UTF-8.
     payloads = [
         b'{"event_id":"a","price":"NaN","quantity":2,"extra":{"x":1}}',
         b'{"event_id":"b","price":"19.5","quantity":1}',
@@ -98,6 +99,7 @@ def test_encode_messages_round_trips(spark, small_tables):
 
 
 def test_encode_messages_keys_unknown_users(spark):
+    # Made-up ids for the test.
     df = spark.createDataFrame([("e1", None), ("e2", ""), ("e3", "u_1")], "event_id string, user_id string")
     got = encode_messages(df, fields=("event_id", "user_id")).collect()
     assert [r["key"] for r in got] == ["unknown", "unknown", "u_1"]

@@ -19,6 +19,7 @@ JAN_1_2025_MS = 1735689600000
 
 
 def _reasons(spark, row):
+    """Reasons for one made-up row."""
     df = spark.createDataFrame([row], RULE_INPUT)
     r = tag_reasons(df).first()
     return r["_reject_reasons"], r["_is_valid"]
@@ -80,6 +81,7 @@ def test_strict_rules_add_reasons_after_the_default_ones(spark):
     )
     broker = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     broker_ms = int(broker.timestamp() * 1000)
+    # Made-up rows for the test; "{oops" is a deliberately broken payload.
     rows = [
         ("e1", None, "u", None, "p", "c", float("inf"), 1, "FR", "mobile", broker_ms + 3_600_001, "{}", broker, 0, 1),
         (None, None, None, None, None, None, None, None, None, None, None, "{oops", broker, 0, 2),

@@ -22,6 +22,7 @@ NAIVE_BASE = BASE.replace(tzinfo=None)
 
 
 def _row(event_id, offset, event_type="purchase", price=2.0, raw="{}"):
+    """A made-up Bronze row for the test."""
     return (
         event_id, event_type, "u1", "s", "p", "c", price, 1, "FR", "mobile", BASE_MS,
         raw, BASE, 0, offset, BASE, BASE.date(),

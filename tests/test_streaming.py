@@ -35,6 +35,7 @@ def _write_batches(spark, folder, batches, schema):
 
 
 def _bronze_row(event_id, minute, offset, event_type="page_view", user="u1", price=1.0):
+    """A made-up Bronze row for the test, ``minute`` minutes after the base time."""
     return (
         event_id, event_type, user, "s", "p", "c", price, 1, "FR", "mobile", BASE_MS + minute * 60_000,
         "{}", BASE, 0, offset, BASE, BASE.date(),
@@ -99,6 +100,7 @@ def _event(i, event_type="page_view", event_id=None, price=1.0):
 
 
 def _message_batches():
+    # Made-up messages for the test; one per day is deliberately not JSON.
     batches = []
     for day in range(4):
         rows = [_message(day * 10 + j, _event(day * 10 + j), day) for j in range(5)]
@@ -211,3 +213,20 @@ def test_bronze_columns_survive_the_stream(spark, scratch_dir):
     source = f"{scratch_dir}/bronze"
     _write_batches(spark, source, _bronze_batches(), bronze_schema())
     assert read_bronze_stream(spark, source).columns == BRONZE_COLUMNS
+
+
+def test_batch_refine_recovers_rows_the_watermark_dropped(spark, scratch_dir):
+    from eventflow.plans.refine import refine_batch
+
+    source = f"{scratch_dir}/bronze"
+    batches = [[_bronze_row("a", 0, 1)], [_bronze_row("b", 300, 2)], [_bronze_row("c", 301, 3)],
+               [_bronze_row("late", 10, 4), _bronze_row("ok", 270, 5)]]
+    _write_batches(spark, source, batches, bronze_schema())
+    silver = silver_table(f"{scratch_dir}/silver")
+    quarantine = quarantine_table(f"{scratch_dir}/quarantine")
+    queries = start_refine(spark, source, silver, quarantine, f"{scratch_dir}/_cp", available_now=True, max_files_per_trigger=1)
+    await_all(queries.all())
+    assert sorted(r["event_id"] for r in silver.read(spark).collect()) == ["a", "b", "c", "ok"]
+    result = refine_batch(spark, bronze_table(source).read(spark), silver, quarantine, f"{scratch_dir}/_staging")
+    assert result.inserted_rows == 1
+    assert sorted(r["event_id"] for r in silver.read(spark).collect()) == ["a", "b", "c", "late", "ok"]
