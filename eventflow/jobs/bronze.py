@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventflow.functions.timecols import millis_to_date, millis_to_timestamp
 from eventflow.jobs.inputs import BRONZE, SILVER, TOPIC, load, message_log
 from eventflow.operators.dedup import first_seen
-from eventflow.operators.metrics import sales_by_category_daily
+from eventflow.operators.metrics import PURCHASE, sales_by_category_daily
 from eventflow.operators.parse import encode_messages, malformed_messages, parse_messages
 from eventflow.operators.rules import clean
 from eventflow.plans.ingest import bronze_table, ingest_available
@@ -66,5 +67,16 @@ def revenue_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     Parse, drop rows that break a rule, keep the first-seen copy of each id,
     then aggregate purchases. Nothing is written.
     """
-    events = parse_messages(load(spark, tables_dir, TOPIC))
-    return sales_by_category_daily(first_seen(clean(events)))
+    events = clean(parse_messages(load(spark, tables_dir, TOPIC)))
+    # Only first-seen purchases reach the sales, so other rows need only their
+    # id, position and type to take part in the dedup: their other columns are
+    # nulled to keep the dedup shuffle small.
+    is_purchase = F.col("event_type") == F.lit(PURCHASE)
+    slim = events.select(
+        "event_id",
+        "kafka_offset",
+        "kafka_partition",
+        "event_type",
+        *[F.when(is_purchase, F.col(c)).alias(c) for c in ("category", "price", "quantity", "user_id", "event_ts")],
+    )
+    return sales_by_category_daily(first_seen(slim))

@@ -34,11 +34,14 @@ def purchases(silver: DataFrame, event_type: str = PURCHASE) -> DataFrame:
     return silver.filter(F.col("event_type") == F.lit(event_type))
 
 
-def _revenue_aggregates() -> list[Column]:
+def _revenue_aggregates(only: Column | None = None) -> list[Column]:
+    """Partial sums of revenue, over the rows where ``only`` holds (all rows when None)."""
     term = F.col("price") * F.col("quantity")
     exact_term = F.col("price").try_cast(PRICE_DECIMAL) * F.col("quantity")
     # A term is exact unless its price is NaN, infinite or too large for the decimal.
     exact_ok = term.isNull() | exact_term.isNotNull()
+    if only is not None:
+        term, exact_term, exact_ok = F.when(only, term), F.when(only, exact_term), F.when(only, exact_ok)
     return [
         F.sum(term).alias("_rev_double"),
         F.try_sum(exact_term).alias("_rev_exact"),
@@ -90,6 +93,63 @@ def sales_by_category_daily(silver: DataFrame) -> DataFrame:
     ).select(*SALES_COLUMNS)
 
 
+def daily_category_activity(silver: DataFrame) -> DataFrame:
+    """Per UTC event date and category: funnel stage counts and the sales measures.
+
+    One aggregation over every Silver row gives both Gold tables: sales are
+    its groups with purchases, and the funnel sums its stage counts per date.
+    The result is small (dates times categories), so rebuilding Gold scans
+    Silver once instead of once per table.
+    """
+    is_purchase = F.col("event_type") == PURCHASE
+    return (
+        silver.select(
+            millis_to_date("event_ts").alias("event_date"), "category", "event_type", "price", "quantity", "user_id"
+        )
+        .groupBy("event_date", "category")
+        .agg(
+            F.count_if(F.col("event_type") == PAGE_VIEW).alias("page_views"),
+            F.count_if(F.col("event_type") == ADD_TO_CART).alias("add_to_carts"),
+            F.count_if(is_purchase).alias("purchases"),
+            *_revenue_aggregates(is_purchase),
+            F.count_distinct(F.when(is_purchase, F.col("user_id"))).alias("distinct_buyers"),
+        )
+    )
+
+
+def sales_from_activity(activity: DataFrame) -> DataFrame:
+    """Gold sales rows from ``daily_category_activity``: its groups that have purchases."""
+    revenue, per_order = _revenue_columns()
+    return (
+        activity.filter(F.col("purchases") > 0)
+        .withColumnRenamed("purchases", "orders")
+        .select(
+            "event_date",
+            "category",
+            revenue.alias("revenue"),
+            "orders",
+            "distinct_buyers",
+            per_order.alias("avg_order_value"),
+        )
+    )
+
+
+def funnel_from_activity(activity: DataFrame) -> DataFrame:
+    """Gold funnel rows from ``daily_category_activity``: stage counts summed per date."""
+    counts = activity.groupBy("event_date").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("page_views", "add_to_carts", "purchases")]
+    )
+    return counts.select(
+        "event_date",
+        "page_views",
+        "add_to_carts",
+        "purchases",
+        half_up_ratio(F.col("add_to_carts"), F.col("page_views"), 4).alias("view_to_cart_rate"),
+        half_up_ratio(F.col("purchases"), F.col("add_to_carts"), 4).alias("cart_to_purchase_rate"),
+        half_up_ratio(F.col("purchases"), F.col("page_views"), 4).alias("overall_conversion_rate"),
+    )
+
+
 def sorted_sales(sales: DataFrame) -> DataFrame:
     """Sales in (event_date, category) order, nulls first."""
     return sales.orderBy(F.col("event_date").asc_nulls_first(), F.col("category").asc_nulls_first())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators.expectations import SILVER_SUITE, Check, enforce, gate_verdict, suite_rows, with_verdict
-from eventflow.operators.metrics import funnel_daily, sales_by_category_daily
+from eventflow.operators.metrics import daily_category_activity, funnel_from_activity, sales_from_activity
 from eventflow.schema import FUNNEL_COLUMNS, funnel_schema, sales_schema
 from eventflow.sources.tables import Table
 
@@ -33,15 +33,22 @@ class GoldCounts:
 def refresh_gold(silver: DataFrame, sales: Table, funnel: Table) -> GoldCounts:
     """Rebuild both Gold tables from Silver, replacing their data and schema.
 
-    Sales are hash-partitioned by date before the write, so each date
-    partition gets one file; the funnel is one small file. Row counts are
-    observed during the writes.
+    Silver is scanned once: one aggregation per (date, category) feeds both
+    tables and is kept (it is small) while they are written. If an executor
+    holding it is lost, Spark recomputes the lost part from Silver. Sales are
+    hash-partitioned by date before the write, so each date partition gets one
+    file; the funnel is one small file. Row counts are observed during the
+    writes.
     """
-    sales_obs, funnel_obs = Observation("gold_sales"), Observation("gold_funnel")
-    daily_sales = sales_by_category_daily(silver).repartition("event_date")
-    sales.overwrite(daily_sales.observe(sales_obs, F.count(F.lit(1)).alias("rows")))
-    daily_funnel = funnel_daily(silver).select(*FUNNEL_COLUMNS).coalesce(1)
-    funnel.overwrite(daily_funnel.observe(funnel_obs, F.count(F.lit(1)).alias("rows")))
+    activity = daily_category_activity(silver).persist()
+    try:
+        sales_obs, funnel_obs = Observation("gold_sales"), Observation("gold_funnel")
+        daily_sales = sales_from_activity(activity).repartition("event_date")
+        sales.overwrite(daily_sales.observe(sales_obs, F.count(F.lit(1)).alias("rows")))
+        daily_funnel = funnel_from_activity(activity).select(*FUNNEL_COLUMNS).coalesce(1)
+        funnel.overwrite(daily_funnel.observe(funnel_obs, F.count(F.lit(1)).alias("rows")))
+    finally:
+        activity.unpersist()
     return GoldCounts(int(sales_obs.get["rows"]), int(funnel_obs.get["rows"]))
 
 

@@ -184,3 +184,16 @@ def test_flow_command_report_only_publishes(spark, scratch_dir, small_tables):
     root = f"{scratch_dir}/lake"
     assert main(["flow", "--log", stream_path(small_tables, "topic_messages"), "--root", root, "--report-only"]) == 0
     assert sales_table(FlowLayout(root).gold_sales).read(spark).count() > 0
+
+
+def test_gold_tables_equal_the_standalone_metrics(spark, scratch_dir, odd_tables):
+    from compare import diff, spark_rows
+
+    from eventflow.operators.metrics import funnel_daily, sales_by_category_daily
+
+    silver = spark.read.parquet(f"{odd_tables}/silver_events.parquet")
+    sales, funnel = sales_table(f"{scratch_dir}/sales"), funnel_table(f"{scratch_dir}/funnel")
+    counts = refresh_gold(silver, sales, funnel)
+    assert not diff(spark_rows(sales.read(spark)), spark_rows(sales_by_category_daily(silver)))
+    assert not diff(spark_rows(funnel.read(spark)), spark_rows(funnel_daily(silver)))
+    assert (counts.sales_rows, counts.funnel_rows) == (sales.read(spark).count(), funnel.read(spark).count())
