@@ -53,7 +53,7 @@ def _refine(spark, args) -> int:
     rules = strict_rules() if args.strict else DEFAULT_RULES
     if args.mode == "batch":
         bronze = loaded_since(bronze_table(args.bronze).read(spark), args.since)
-        result = refine_batch(spark, bronze, silver, quarantine, f"{args.work}/_staging", rules=rules)
+        result = refine_batch(spark, bronze, silver, quarantine, rules=rules)
         print(json.dumps(result.as_dict()))
         return 0
     queries = start_refine(
@@ -127,7 +127,7 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--bronze", required=True)
     s.add_argument("--silver", required=True)
     s.add_argument("--quarantine", required=True)
-    s.add_argument("--work", required=True, help="folder for staging data and checkpoints")
+    s.add_argument("--work", required=True, help="folder for the streaming checkpoints")
     s.add_argument("--mode", choices=["batch", "streaming"], default="batch")
     s.add_argument("--since", type=dt.date.fromisoformat, help="batch mode: refine Bronze loaded on or after this date")
     s.add_argument("--strict", action="store_true", help="also reject missing required fields, bad payloads and clocks")

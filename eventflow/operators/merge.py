@@ -36,21 +36,25 @@ def anti_join(
     locate_by: Sequence[str] | None = None,
     source_rows: int | None = None,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of ``source`` that no target row matches on ``keys``.
 
     ``locate_by`` is a narrow subset of ``keys`` used for the broadcast
     pre-filter (for example the message position when a key also holds a long
-    payload). ``source_rows`` is the known size of ``source``; the pre-filter
-    is used only when it is given and within ``broadcast_limit``.
+    payload). ``source_rows`` bounds the number of probe rows; the pre-filter
+    is used only when it is given and within ``broadcast_limit``. ``probe``
+    holds the ``locate_by`` columns to broadcast, by default those of
+    ``source``; a cheaper superset (the batch's keys before dedup, say) saves
+    computing ``source`` twice.
     """
     keys = list(keys)
     locate = list(locate_by or keys)
     candidates = target.select(*keys)
     narrowed = source_rows is not None and source_rows <= broadcast_limit
     if narrowed:
-        probe = F.broadcast(source.select(*locate).alias("p"))
-        candidates = candidates.alias("c").join(probe, _match("c", "p", locate, null_safe), "left_semi")
+        probe_keys = F.broadcast((probe if probe is not None else source).select(*locate).alias("p"))
+        candidates = candidates.alias("c").join(probe_keys, _match("c", "p", locate, null_safe), "left_semi")
         if locate == keys:
             # At most source_rows keys can match, so this side is bounded too.
             candidates = F.broadcast(candidates)
@@ -64,10 +68,13 @@ def insert_only(
     *,
     source_rows: int | None = None,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of a deduplicated ``source`` whose ``key`` is absent from ``target``.
 
     A key already loaded stays as it is, even when it arrives again with other
     values, so merging the same source twice inserts nothing the second time.
     """
-    return anti_join(source, target, [key], source_rows=source_rows, broadcast_limit=broadcast_limit)
+    return anti_join(
+        source, target, [key], source_rows=source_rows, broadcast_limit=broadcast_limit, probe=probe
+    )

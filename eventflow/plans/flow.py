@@ -39,10 +39,6 @@ class FlowLayout:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
-    @property
-    def staging(self) -> str:
-        return f"{self.root}/_staging/silver_candidates"
-
     @property
     def validation_report(self) -> str:
         return f"{self.root}/reports/validation"
@@ -89,7 +85,7 @@ def run_flow(
     silver = silver_table(layout.silver, silver_seed)
     quarantine = quarantine_table(layout.quarantine, quarantine_seed)
     bronze = bronze_table(layout.bronze).read(spark)
-    refined = refine_batch(spark, bronze, silver, quarantine, layout.staging)
+    refined = refine_batch(spark, bronze, silver, quarantine)
     final_silver = silver.read(spark)
     write_report(final_silver, layout.validation_report, checks)
     gate = gate_from_report(spark.read.parquet(layout.validation_report), fail_on_error=fail_on_gate)

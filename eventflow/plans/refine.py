@@ -2,19 +2,23 @@
 
 Plan of one run:
 
-1. Scan Bronze once for the clean side. Row rules split it; the clean rows
-   are deduplicated first-seen per ``event_id`` (a top-1 window that
-   pre-aggregates before its shuffle) and staged as Parquet in the run's
-   shared folder. Input and clean counts are observed during that same write.
-2. Merge the staged candidates insert-only into Silver. The staged row count
-   decides whether the Silver key scan may be narrowed with a broadcast of the
-   batch keys; Silver itself is never shuffled in that case.
-3. Only if the first pass saw rejects, scan Bronze again for them and append
-   those not already quarantined (matched null-safely on partition, offset and
-   raw payload), so a rerun appends nothing.
-
-Counts come from ``observe`` on the writes themselves, so nothing is scanned
-again to report them.
+1. Count the batch: input rows and clean rows, from one narrow scan of the
+   rule columns (no shuffle). The clean count bounds the batch's keys, and so
+   decides whether the merge may broadcast them.
+2. Deduplicate the clean rows first-seen per ``event_id`` (a top-1 window
+   that pre-aggregates before its shuffle) and merge them insert-only into
+   Silver, as one job. Under the broadcast limit, Silver's key column is first
+   narrowed by a broadcast semi join against the batch's keys, so Silver is
+   scanned once, column-pruned, and never shuffled. Candidate and inserted
+   counts are observed on that same job.
+3. Only if there are rejects, append those not already quarantined (matched
+   null-safely on partition, offset and raw payload), so a rerun appends
+   nothing.
+
+Nothing is materialised in between, and every count comes from ``observe``
+on a write or from the first pass, so no table is scanned again to report.
+A failed run can simply be rerun: Silver and quarantine appends are both
+insert-only against what is already there.
 """
 
 from __future__ import annotations
@@ -29,7 +33,6 @@ from eventflow.operators.dedup import first_seen
 from eventflow.operators.layers import as_quarantine, as_silver
 from eventflow.operators.merge import DEFAULT_BROADCAST_LIMIT, anti_join, insert_only
 from eventflow.operators.rules import DEFAULT_RULES, Rule, clean, is_valid
-from eventflow.schema import silver_schema
 from eventflow.sources.tables import Table
 
 QUARANTINE_MATCH = ("kafka_partition", "kafka_offset", "event_raw")
@@ -79,7 +82,6 @@ def refine_batch(
     bronze: DataFrame,
     silver: Table,
     quarantine: Table,
-    staging_path: str,
     *,
     rules: Sequence[Rule] = DEFAULT_RULES,
     load_ts: Column | None = None,
@@ -89,21 +91,20 @@ def refine_batch(
 
     Rerunning with the same Bronze inserts nothing and appends nothing.
     """
-    seen = Observation("refine_input")
-    observed = bronze.observe(seen, F.count(F.lit(1)).alias("input"), F.count_if(is_valid(rules)).alias("clean"))
-    staged_obs = Observation("refine_candidates")
-    (
-        silver_candidates(observed, rules, load_ts)
-        .observe(staged_obs, F.count(F.lit(1)).alias("candidates"))
-        .write.mode("overwrite")
-        .parquet(staging_path)
-    )
-    input_rows, clean_rows = _observed(seen, "input"), _observed(seen, "clean")
-    candidates = _observed(staged_obs, "candidates")
+    totals = bronze.agg(F.count(F.lit(1)).alias("input"), F.count_if(is_valid(rules)).alias("clean")).first()
+    input_rows, clean_rows = int(totals["input"]), int(totals["clean"])
 
-    staged = spark.read.schema(silver_schema()).parquet(staging_path)
+    merged = Observation("refine_merge")
     inserted_obs = Observation("refine_inserted")
-    inserted = insert_only(staged, silver.read(spark), source_rows=candidates, broadcast_limit=broadcast_limit)
+    clean_batch = clean(bronze, rules)
+    candidates = silver_candidates(bronze, rules, load_ts).observe(merged, F.count(F.lit(1)).alias("candidates"))
+    inserted = insert_only(
+        candidates,
+        silver.read(spark),
+        source_rows=clean_rows,
+        broadcast_limit=broadcast_limit,
+        probe=clean_batch.select("event_id"),
+    )
     silver.append(inserted.observe(inserted_obs, F.count(F.lit(1)).alias("inserted")))
 
     rejected = input_rows - clean_rows
@@ -126,8 +127,7 @@ def refine_batch(
         input_rows=input_rows,
         clean_rows=clean_rows,
         quarantined_rows=rejected,
-        duplicate_rows=clean_rows - candidates,
+        duplicate_rows=clean_rows - _observed(merged, "candidates"),
         inserted_rows=_observed(inserted_obs, "inserted"),
         quarantine_appended=appended,
     )
-

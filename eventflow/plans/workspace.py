@@ -1,4 +1,4 @@
-"""Where jobs keep checkpoints, staging data and the tables they write.
+"""Where jobs keep checkpoints and the tables they write.
 
 Everything goes under the folder the cluster names in ``spark.checkpoint.dir``,
 which every executor can reach. Each run takes a fresh subfolder, so reruns

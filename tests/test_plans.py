@@ -42,7 +42,7 @@ def test_refine_accounts_for_every_row_and_replays_to_nothing(spark, scratch_dir
     as_silver(spark.createDataFrame([_row("seeded", 0, price=1.0)], bronze_schema())).write.parquet(seed)
     silver = silver_table(f"{scratch_dir}/silver", [seed])
     quarantine = quarantine_table(f"{scratch_dir}/quarantine")
-    first = refine_batch(spark, _bronze(spark), silver, quarantine, f"{scratch_dir}/s1")
+    first = refine_batch(spark, _bronze(spark), silver, quarantine)
     assert (first.input_rows, first.clean_rows, first.quarantined_rows) == (7, 4, 3)
     assert (first.duplicate_rows, first.inserted_rows, first.quarantine_appended) == (1, 2, 3)
     assert first.input_rows == first.clean_rows + first.quarantined_rows
@@ -51,7 +51,7 @@ def test_refine_accounts_for_every_row_and_replays_to_nothing(spark, scratch_dir
     assert rows["a"]["price"] == 2.0 and rows["seeded"]["price"] == 1.0
     assert rows["a"]["event_time"] == NAIVE_BASE and rows["a"]["silver_load_ts"] is not None
     before = (silver.read(spark).collect(), quarantine.read(spark).count())
-    second = refine_batch(spark, _bronze(spark), silver, quarantine, f"{scratch_dir}/s2")
+    second = refine_batch(spark, _bronze(spark), silver, quarantine)
     assert (second.inserted_rows, second.quarantine_appended) == (0, 0)
     assert sorted(map(tuple, silver.read(spark).collect())) == sorted(map(tuple, before[0]))
     assert quarantine.read(spark).count() == before[1]
@@ -61,7 +61,7 @@ def test_refine_with_no_rejects_writes_no_quarantine(spark, scratch_dir):
     silver = silver_table(f"{scratch_dir}/silver")
     quarantine = quarantine_table(f"{scratch_dir}/quarantine")
     clean_only = spark.createDataFrame([_row("x", 1)], bronze_schema())
-    result = refine_batch(spark, clean_only, silver, quarantine, f"{scratch_dir}/s")
+    result = refine_batch(spark, clean_only, silver, quarantine)
     assert result.quarantined_rows == 0 and not quarantine.exists(spark)
     assert silver.read(spark).count() == 1
 
@@ -74,8 +74,7 @@ def test_quarantine_reads_older_rows_without_newer_columns(spark, scratch_dir):
          "quarantined_ts": F.current_timestamp()}
     ).select(*legacy).write.parquet(old)
     table = quarantine_table(f"{scratch_dir}/quarantine", [old])
-    refine_batch(spark, spark.createDataFrame([_row(None, 2)], bronze_schema()), silver_table(f"{scratch_dir}/silver"),
-                 table, f"{scratch_dir}/s")
+    refine_batch(spark, spark.createDataFrame([_row(None, 2)], bronze_schema()), silver_table(f"{scratch_dir}/silver"), table)
     got = {r["kafka_offset"]: r["event_time"] for r in table.read(spark).collect()}
     assert got == {1: None, 2: NAIVE_BASE}
 

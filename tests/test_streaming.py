@@ -193,7 +193,7 @@ def test_stream_and_batch_refine_agree(spark, scratch_dir):
     batch_silver = silver_table(f"{scratch_dir}/silver-batch", silver.seed_paths)
     batch_quarantine = quarantine_table(f"{scratch_dir}/quarantine-batch")
     bronze = bronze_table(source).read(spark)
-    refine_batch(spark, bronze, batch_silver, batch_quarantine, f"{scratch_dir}/_staging")
+    refine_batch(spark, bronze, batch_silver, batch_quarantine)
     assert _final(spark, batch_silver, batch_quarantine) == streamed
 
 
@@ -227,6 +227,6 @@ def test_batch_refine_recovers_rows_the_watermark_dropped(spark, scratch_dir):
     queries = start_refine(spark, source, silver, quarantine, f"{scratch_dir}/_cp", available_now=True, max_files_per_trigger=1)
     await_all(queries.all())
     assert sorted(r["event_id"] for r in silver.read(spark).collect()) == ["a", "b", "c", "ok"]
-    result = refine_batch(spark, bronze_table(source).read(spark), silver, quarantine, f"{scratch_dir}/_staging")
+    result = refine_batch(spark, bronze_table(source).read(spark), silver, quarantine)
     assert result.inserted_rows == 1
     assert sorted(r["event_id"] for r in silver.read(spark).collect()) == ["a", "b", "c", "late", "ok"]
