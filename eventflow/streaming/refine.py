@@ -79,7 +79,16 @@ def silver_merge_batch(
             if not silver.exists(spark):
                 silver.append(candidates)
                 return
-            silver.append(insert_only(candidates, silver.read(spark), key, source_rows=n, broadcast_limit=broadcast_limit))
+            silver.append(
+                insert_only(
+                    candidates,
+                    silver.read(spark),
+                    key,
+                    source_rows=n,
+                    broadcast_limit=broadcast_limit,
+                    probe=rows.select(key),
+                )
+            )
         finally:
             rows.unpersist()
 
