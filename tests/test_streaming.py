@@ -230,3 +230,17 @@ def test_batch_refine_recovers_rows_the_watermark_dropped(spark, scratch_dir):
     result = refine_batch(spark, bronze_table(source).read(spark), silver, quarantine)
     assert result.inserted_rows == 1
     assert sorted(r["event_id"] for r in silver.read(spark).collect()) == ["a", "b", "c", "late", "ok"]
+
+
+def test_dedup_trace_on_the_recommended_state_store(spark, scratch_dir):
+    from eventflow.settings import CLUSTER_SETTINGS
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, CLUSTER_SETTINGS[key])
+    try:
+        batches = [[_bronze_row("a", 0, 1), _bronze_row("a", 1, 2)], [_bronze_row("b", 300, 3)], [_bronze_row("a", 2, 4)]]
+        emitted, _ = _dedup_trace(spark, scratch_dir, batches)
+    finally:
+        spark.conf.set(key, previous)
+    assert emitted == [["a"], ["b"]]
