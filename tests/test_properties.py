@@ -82,3 +82,18 @@ def test_first_seen_keeps_the_lowest_position(spark, rows):
     for row in sorted(tagged, key=position):
         want.setdefault(row[0], (row[1], row[2]))
     assert got == want
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd_tables):
+    from eventflow.jobs import bronze, gold, quality
+
+    jobs = (bronze.revenue_from_messages, gold.sales_by_category_daily, gold.funnel_mean_rates, quality.dedup_first_seen)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for partitions in ("1", "3", "16"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append([sorted(map(repr, job(spark, odd_tables).collect())) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert results[0] == results[1] == results[2]
