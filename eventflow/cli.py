@@ -23,15 +23,15 @@ import sys
 from pyspark.sql import SparkSession
 
 from eventflow.operators.expectations import QualityGateFailed, sample_rows, validation_report
-from eventflow.plans.flow import FlowLayout, run_flow, silver_table
-from eventflow.plans.gold import funnel_table, gated_refresh, refresh_gold, run_gate, sales_table
-from eventflow.plans.ingest import bronze_table
+from eventflow.plans.flow import FlowLayout, run_flow
+from eventflow.plans.gold import gated_refresh, refresh_gold, run_gate
 from eventflow.operators.rules import DEFAULT_RULES, strict_rules
 from eventflow.plans.refine import loaded_since, refine_batch
 from eventflow.sources.messages import MessageLog
 from eventflow.streaming.control import await_all
 from eventflow.streaming.ingest import start_bronze_ingest
-from eventflow.streaming.refine import quarantine_table, start_refine
+from eventflow.sources.lake import bronze_table, funnel_table, quarantine_table, sales_table, silver_table
+from eventflow.streaming.refine import start_refine
 
 
 def _log(args) -> MessageLog:

@@ -11,7 +11,8 @@ from eventflow.operators.dedup import first_seen
 from eventflow.operators.metrics import PURCHASE, sales_by_category_daily
 from eventflow.operators.parse import encode_messages, malformed_messages, parse_messages
 from eventflow.operators.rules import clean
-from eventflow.plans.ingest import bronze_table, ingest_available
+from eventflow.plans.ingest import ingest_available
+from eventflow.sources.lake import bronze_table
 from eventflow.plans.workspace import run_folder
 from eventflow.sources.messages import write_messages
 from eventflow.streaming.control import drain

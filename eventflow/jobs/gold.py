@@ -8,7 +8,8 @@ from eventflow.jobs.inputs import BRONZE, SILVER, load, message_log, table_path
 from eventflow.operators import expectations as ex
 from eventflow.operators import metrics
 from eventflow.plans.flow import FlowLayout, run_flow
-from eventflow.plans.gold import funnel_table, gated_refresh, refresh_gold, sales_table
+from eventflow.plans.gold import gated_refresh, refresh_gold
+from eventflow.sources.lake import funnel_table, sales_table
 from eventflow.plans.workspace import run_folder
 from eventflow.schema import SALES_COLUMNS
 

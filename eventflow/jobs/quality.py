@@ -19,7 +19,7 @@ from eventflow.plans.retention import expire
 from eventflow.plans.workspace import run_folder
 from eventflow.operators.merge import anti_join
 from eventflow.schema import BRONZE_COLUMNS, QUARANTINE_COLUMNS
-from eventflow.streaming.refine import quarantine_table
+from eventflow.sources.lake import quarantine_table
 
 # The day a retention run is pinned to, and how long rejects are kept.
 RETENTION_AS_OF = dt.date(2026, 3, 31)

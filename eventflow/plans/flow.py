@@ -8,13 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from eventflow.operators.expectations import SILVER_SUITE, Check
-from eventflow.plans.gold import GateResult, GoldCounts, funnel_table, gate_from_report, refresh_gold, sales_table, write_report
-from eventflow.plans.ingest import bronze_table, ingest_available
+from eventflow.plans.gold import GateResult, GoldCounts, gate_from_report, refresh_gold, write_report
+from eventflow.plans.ingest import ingest_available
 from eventflow.plans.refine import RefineResult, refine_batch
-from eventflow.schema import silver_schema
 from eventflow.sources.messages import MessageLog
-from eventflow.sources.tables import Table
-from eventflow.streaming.refine import quarantine_table
+from eventflow.sources.lake import bronze_table, funnel_table, quarantine_table, sales_table, silver_table
 
 
 @dataclass(frozen=True)
@@ -52,11 +50,6 @@ class FlowLayout:
         return f"{self.root}/gold/funnel_daily"
 
 
-def silver_table(path: str, seed_paths: Sequence[str] = ()) -> Table:
-    """Silver: one row per ``event_id``, partitioned by load date."""
-    return Table(path, silver_schema(), partition_by=("ingest_date",), seed_paths=tuple(seed_paths))
-
-
 @dataclass(frozen=True)
 class FlowResult:
     ingested: int

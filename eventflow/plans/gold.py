@@ -10,20 +10,10 @@ from pyspark.sql import functions as F
 
 from eventflow.operators.expectations import SILVER_SUITE, Check, enforce, gate_verdict, suite_rows, with_verdict
 from eventflow.operators.metrics import daily_category_activity, funnel_from_activity, sales_from_activity
-from eventflow.schema import FUNNEL_COLUMNS, funnel_schema, sales_schema
+from eventflow.schema import FUNNEL_COLUMNS
 from eventflow.sources.tables import Table
 
 
-def sales_table(path: str) -> Table:
-    """Gold daily sales by category, partitioned by ``event_date``."""
-    return Table(path, sales_schema(), partition_by=("event_date",))
-
-
-def funnel_table(path: str) -> Table:
-    """Gold daily funnel, unpartitioned."""
-    return Table(path, funnel_schema())
-
-
 @dataclass(frozen=True)
 class GoldCounts:
     sales_rows: int

@@ -4,18 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from eventflow.schema import bronze_schema
 from eventflow.sources.messages import MessageLog
-from eventflow.sources.tables import Table
 from eventflow.streaming.control import await_all
 from eventflow.streaming.ingest import start_bronze_ingest
 
 
-def bronze_table(path: str) -> Table:
-    """Bronze: append-only, partitioned by load date."""
-    return Table(path, bronze_schema(), partition_by=("ingest_date",))
-
-
 def ingest_available(
     spark: SparkSession,
     log: MessageLog,

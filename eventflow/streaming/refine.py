@@ -30,7 +30,7 @@ from eventflow.operators.dedup import first_seen
 from eventflow.operators.layers import as_quarantine, as_silver, with_event_time
 from eventflow.operators.merge import DEFAULT_BROADCAST_LIMIT, insert_only
 from eventflow.operators.rules import DEFAULT_RULES, Rule, clean
-from eventflow.schema import BRONZE_COLUMNS, bronze_schema, quarantine_schema
+from eventflow.schema import BRONZE_COLUMNS, bronze_schema
 from eventflow.sources.tables import Table
 from eventflow.streaming.control import with_trigger
 
@@ -121,11 +121,6 @@ def quarantine_batch_writer(quarantine: Table, checkpoint_path: str) -> Callable
     return write
 
 
-def quarantine_table(path: str, seed_paths: Sequence[str] = ()) -> Table:
-    """The quarantine table; stream batches live in subfolders, so it is read recursively."""
-    return Table(path, quarantine_schema(), seed_paths=tuple(seed_paths), read_options={"recursiveFileLookup": "true"})
-
-
 @dataclass(frozen=True)
 class RefineQueries:
     silver: StreamingQuery

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from eventflow.cli import main
 from eventflow.jobs import silver as silver_jobs
 from eventflow.operators.layers import as_silver
-from eventflow.plans.flow import silver_table
-from eventflow.plans.gold import funnel_table, gated_refresh, refresh_gold, sales_table
+from eventflow.plans.gold import gated_refresh, refresh_gold
 from eventflow.plans.refine import refine_batch
 from eventflow.plans.retention import within_retention
 from eventflow.schema import QUARANTINE_COLUMNS, bronze_schema
-from eventflow.streaming.refine import quarantine_table
+from eventflow.sources.lake import funnel_table, quarantine_table, sales_table, silver_table
 
 BASE = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 BASE_MS = int(BASE.timestamp() * 1000)
@@ -129,7 +128,7 @@ def test_replay_job_reports_equal_counts(spark, small_tables):
 
 
 def test_refine_since_prunes_bronze_partitions(spark, scratch_dir):
-    from eventflow.plans.ingest import bronze_table
+    from eventflow.sources.lake import bronze_table
     from eventflow.plans.refine import loaded_since
 
     path = f"{scratch_dir}/bronze"
@@ -159,7 +158,7 @@ def test_flow_writes_report_and_gates_before_gold(spark, scratch_dir, small_tabl
 
 def test_commands_ingest_refine_and_gated_gold(spark, scratch_dir, small_tables):
     from eventflow.jobs.inputs import stream_path
-    from eventflow.plans.ingest import bronze_table
+    from eventflow.sources.lake import bronze_table
 
     lake = f"{scratch_dir}/lake"
     assert main(["ingest", "--log", stream_path(small_tables, "topic_messages"), "--bronze", f"{lake}/bronze",

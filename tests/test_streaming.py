@@ -12,13 +12,13 @@ from pyspark.errors import StreamingQueryException
 
 from eventflow.operators.layers import as_silver
 from eventflow.operators.rules import clean
-from eventflow.plans.flow import silver_table
-from eventflow.plans.ingest import bronze_table, ingest_available
+from eventflow.plans.ingest import ingest_available
+from eventflow.sources.lake import bronze_table, quarantine_table, silver_table
 from eventflow.schema import BRONZE_COLUMNS, bronze_schema, message_schema
 from eventflow.sources.messages import MessageLog
 from eventflow.streaming.control import await_all, progress_report, stop_after_batches
 from eventflow.streaming.ingest import start_bronze_ingest
-from eventflow.streaming.refine import quarantine_table, read_bronze_stream, start_refine, watermark_dedup
+from eventflow.streaming.refine import read_bronze_stream, start_refine, watermark_dedup
 
 BASE = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 BASE_MS = int(BASE.timestamp() * 1000)
