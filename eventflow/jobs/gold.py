@@ -50,6 +50,11 @@ def silver_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.silver_audit(load(spark, tables_dir, SILVER))
 
 
+def load_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broker-to-Silver latency per Silver load date: rows, median, 95th percentile and maximum."""
+    return metrics.load_latency(load(spark, tables_dir, SILVER))
+
+
 def _bronze_report(spark: SparkSession, tables_dir: str, checks) -> DataFrame:
     return ex.suite_rows(load(spark, tables_dir, BRONZE), checks).orderBy(ex.ORDER).select(*ex.REPORT_COLUMNS)
 

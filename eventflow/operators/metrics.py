@@ -325,3 +325,26 @@ def hot_keys(df: DataFrame, total_rows: int, dimensions=SKEW_DIMENSIONS, top: in
         "rows",
         half_up_ratio(F.col("rows"), F.lit(total_rows), 2, scale=100).alias("share_pct"),
     )
+
+
+def load_latency(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """How long events took from the broker to Silver, per UTC Silver load date.
+
+    ``latency_s`` is ``silver_load_ts - kafka_ingest_ts`` in seconds. The
+    median and 95th percentile come from ``percentile_approx`` (a bounded
+    sketch per group, merged across tasks, with rank error about
+    1 / ``accuracy``), so a day with billions of rows never sorts them in one
+    task; the maximum is exact. Rows without either stamp are skipped.
+    """
+    latency = (F.unix_micros("silver_load_ts") - F.unix_micros("kafka_ingest_ts")) / F.lit(1_000_000.0)
+    return (
+        silver.filter(F.col("silver_load_ts").isNotNull() & F.col("kafka_ingest_ts").isNotNull())
+        .select(utc_date("silver_load_ts").alias("load_date"), latency.alias("latency_s"))
+        .groupBy("load_date")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.percentile_approx("latency_s", 0.5, accuracy).alias("p50_latency_s"),
+            F.percentile_approx("latency_s", 0.95, accuracy).alias("p95_latency_s"),
+            F.max("latency_s").alias("max_latency_s"),
+        )
+    )

@@ -273,3 +273,27 @@ def test_first_rejects_takes_lowest_offsets(spark):
     df = spark.createDataFrame(rows, RULE_INPUT + ", kafka_partition int, kafka_offset bigint")
     got = [r["kafka_offset"] for r in first_rejects(df, 8, DEFAULT_RULES).collect()]
     assert got == list(range(81, 89))
+
+
+def test_load_latency_percentiles_are_close_to_exact(spark, odd_tables):
+    import numpy as np
+
+    from eventflow.operators.metrics import load_latency
+
+    silver = spark.read.parquet(f"{odd_tables}/silver_events.parquet")
+    got = {r["load_date"]: r for r in load_latency(silver).collect()}
+    rows = silver.select(
+        F.to_date(F.col("silver_load_ts")).alias("d"),
+        ((F.unix_micros("silver_load_ts") - F.unix_micros("kafka_ingest_ts")) / 1e6).alias("s"),
+    ).collect()
+    by_day = {}
+    for r in rows:
+        by_day.setdefault(r["d"], []).append(r["s"])
+    assert set(got) == set(by_day)
+    for day, values in by_day.items():
+        values = np.sort(np.array(values))
+        r = got[day]
+        assert r["rows"] == len(values) and r["max_latency_s"] == values[-1]
+        for q, name in ((0.5, "p50_latency_s"), (0.95, "p95_latency_s")):
+            rank = np.searchsorted(values, r[name], side="left")
+            assert abs(rank / len(values) - q) <= 0.01 + 1 / len(values)
