@@ -1,12 +1,17 @@
 """Insert-only merge: add rows whose key is not yet in the target; never update.
 
 Without a table format, a merge is an anti join followed by an append. The
-target is usually far larger than the batch, so when the batch is small enough
-(its row count is checked against ``broadcast_limit``) the target key column is
-first narrowed with a broadcast semi join against the batch keys. That pass is
-map-only: the target is scanned once, column-pruned, and never shuffled. Above
-the limit the plan falls back to a shuffle anti join, which AQE may still turn
-into a broadcast at run time.
+target is usually far larger than the batch, so the target is narrowed to the
+keys that can match before the anti join, in one of two ways:
+
+- Batch within ``broadcast_limit`` rows (a checked count): the batch keys are
+  broadcast and the target's key column is semi-joined against them. That
+  pass is map-only: the target is scanned once, column-pruned, never shuffled.
+- Larger batch: only 8-byte hashes of the target keys are shuffled, against
+  the batch's hashes; the few target keys whose hash collides with a batch
+  hash are then fetched exactly and, when their count is within the limit,
+  broadcast. The target's full keys are never shuffled, and hash collisions
+  are resolved by the final exact comparison.
 """
 
 from __future__ import annotations
@@ -17,6 +22,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventflow.plans.workspace import shared_folder
+
 # Batch rows whose keys may be broadcast. A row of keys costs tens of bytes,
 # so this bounds a broadcast to the low hundreds of megabytes.
 DEFAULT_BROADCAST_LIMIT = 2_000_000
@@ -51,16 +58,43 @@ def anti_join(
     keys = list(keys)
     locate = list(locate_by or keys)
     candidates = target.select(*keys)
-    narrowed = source_rows is not None and source_rows <= broadcast_limit
-    if narrowed:
-        probe_keys = F.broadcast((probe if probe is not None else source).select(*locate).alias("p"))
+    probe_rows = (probe if probe is not None else source).select(*locate)
+    if source_rows is not None and source_rows <= broadcast_limit:
+        probe_keys = F.broadcast(probe_rows.alias("p"))
         candidates = candidates.alias("c").join(probe_keys, _match("c", "p", locate, null_safe), "left_semi")
         if locate == keys:
             # At most source_rows keys can match, so this side is bounded too.
             candidates = F.broadcast(candidates)
+    elif source_rows is not None:
+        candidates = _colliding_by_hash(candidates, probe_rows, keys, locate, broadcast_limit)
     return source.alias("s").join(candidates.alias("t"), _match("s", "t", keys, null_safe), "left_anti")
 
 
+def _key_hash(columns: Sequence[str]):
+    # xxhash64 skips nulls consistently, so equal keys (nulls equal) hash equally.
+    return F.xxhash64(*[F.col(c) for c in columns])
+
+
+def _colliding_by_hash(
+    target_keys: DataFrame, probe_rows: DataFrame, keys: Sequence[str], locate: Sequence[str], broadcast_limit: int
+) -> DataFrame:
+    """Target keys whose ``locate`` hash equals that of some probe row.
+
+    The first join shuffles only the target's 8-byte hashes. The colliding
+    hashes are checkpointed to the shared checkpoint folder (cutting the
+    lineage, so the target is not shuffled again on reuse), counted, and
+    within ``broadcast_limit`` broadcast to fetch the matching target keys
+    map-side.
+    """
+    batch_hashes = probe_rows.select(_key_hash(locate).alias("_h")).distinct()
+    colliding = target_keys.select(_key_hash(locate).alias("_h")).join(batch_hashes, "_h", "left_semi").distinct()
+    shared_folder(colliding.sparkSession)
+    colliding = colliding.checkpoint(eager=True)
+    hits = colliding.count()
+    side = F.broadcast(colliding) if hits <= broadcast_limit else colliding
+    return target_keys.withColumn("_h", _key_hash(locate)).join(side, "_h", "left_semi").drop("_h")
+
+
 def insert_only(
     source: DataFrame,
     target: DataFrame,

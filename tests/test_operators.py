@@ -297,3 +297,37 @@ def test_load_latency_percentiles_are_close_to_exact(spark, odd_tables):
         for q, name in ((0.5, "p50_latency_s"), (0.95, "p95_latency_s")):
             rank = np.searchsorted(values, r[name], side="left")
             assert abs(rank / len(values) - q) <= 0.01 + 1 / len(values)
+
+
+@pytest.mark.parametrize("limit", [10, 0])
+def test_merge_paths_agree_with_a_plain_anti_join(spark, odd_tables, limit):
+    from eventflow.operators.dedup import first_seen
+    from eventflow.operators.rules import clean as clean_rows
+
+    bronze = spark.read.parquet(f"{odd_tables}/bronze_events.parquet")
+    silver = spark.read.parquet(f"{odd_tables}/silver_events.parquet").unionByName(
+        spark.read.parquet(f"{odd_tables}/silver_events.parquet").limit(0)
+    )
+    batch = first_seen(clean_rows(bronze))
+    n = batch.count()
+    plain = sorted(r["event_id"] for r in batch.join(silver.select("event_id"), "event_id", "left_anti").collect())
+    got = insert_only(batch, silver, source_rows=n, broadcast_limit=n + limit if limit else 0)
+    assert sorted(r["event_id"] for r in got.collect()) == plain
+
+
+def test_hashed_null_safe_anti_join_matches_null_payloads(spark):
+    schema = "kafka_partition int, kafka_offset bigint, event_raw string"
+    target = spark.createDataFrame([(0, 1, None), (0, 2, "x"), (1, 1, "z")], schema)
+    source = spark.createDataFrame([(0, 1, None), (0, 2, "y"), (0, 3, None), (1, 1, "z")], schema)
+    keys = ("kafka_partition", "kafka_offset", "event_raw")
+    got = anti_join(source, target, keys, null_safe=True, locate_by=keys[:2], source_rows=4, broadcast_limit=0)
+    assert sorted(tuple(r) for r in got.collect()) == [(0, 2, "y"), (0, 3, None)]
+
+
+def test_hashed_merge_shuffles_only_hashes_of_the_target(spark):
+    target = spark.range(1000).selectExpr("CAST(id AS STRING) AS event_id")
+    source = spark.createDataFrame([("5",), ("x",)], "event_id string")
+    merged = insert_only(source, target, source_rows=2, broadcast_limit=1)
+    assert sorted(r[0] for r in merged.collect()) == ["x"]
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(event_id" not in plan
