@@ -4,7 +4,7 @@
     python -m eventflow refine   --bronze PATH --silver PATH --quarantine PATH --work PATH [--mode batch|streaming]
     python -m eventflow validate --silver PATH [--sample-fraction F] [--report-only]
     python -m eventflow gold     --silver PATH --sales PATH --funnel PATH [--gated]
-    python -m eventflow flow     --log PATH --root PATH [--report-only]
+    python -m eventflow flow     --log PATH --root PATH [--report-only] [--since DATE]
 
 ``validate`` exits with status 1 when a check fails (unless ``--report-only``),
 so a scheduler does not start the Gold refresh; ``gold --gated`` runs the same
@@ -97,7 +97,9 @@ def _gold(spark, args) -> int:
 
 def _flow(spark, args) -> int:
     try:
-        result = run_flow(spark, _log(args), FlowLayout(args.root), fail_on_gate=not args.report_only)
+        result = run_flow(
+            spark, _log(args), FlowLayout(args.root), fail_on_gate=not args.report_only, since=args.since
+        )
     except QualityGateFailed as failure:
         print(str(failure), file=sys.stderr)
         return 1
@@ -153,6 +155,7 @@ def parser() -> argparse.ArgumentParser:
     log_args(s)
     s.add_argument("--root", required=True)
     s.add_argument("--report-only", action="store_true")
+    s.add_argument("--since", type=dt.date.fromisoformat, help="refine Bronze loaded on or after this date")
     s.set_defaults(run=_flow)
     return p
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,7 +11,7 @@ from pyspark.sql import SparkSession
 from eventflow.operators.expectations import SILVER_SUITE, Check
 from eventflow.plans.gold import GateResult, GoldCounts, gate_from_report, refresh_gold, write_report
 from eventflow.plans.ingest import ingest_available
-from eventflow.plans.refine import RefineResult, refine_batch
+from eventflow.plans.refine import RefineResult, loaded_since, refine_batch
 from eventflow.sources.messages import MessageLog
 from eventflow.sources.lake import bronze_table, funnel_table, quarantine_table, sales_table, silver_table
 
@@ -67,17 +68,21 @@ def run_flow(
     quarantine_seed: Sequence[str] = (),
     checks: Sequence[Check] = SILVER_SUITE,
     fail_on_gate: bool = True,
+    since: dt.date | None = None,
 ) -> FlowResult:
     """Ingest, refine, validate and publish, in that order.
 
-    The validation report is written next to the tables. With
+    ``since`` limits the refine to Bronze loaded on or after that date (whole
+    partitions are pruned); by default all of Bronze is refined, which is
+    always correct because the refine is insert-only. The validation report
+    is written next to the tables. With
     ``fail_on_gate`` a failing check raises before any Gold write; report-only
     mode publishes Gold whatever the verdict.
     """
     ingested = ingest_available(spark, log, layout.bronze, layout.bronze_checkpoint)
     silver = silver_table(layout.silver, silver_seed)
     quarantine = quarantine_table(layout.quarantine, quarantine_seed)
-    bronze = bronze_table(layout.bronze).read(spark)
+    bronze = loaded_since(bronze_table(layout.bronze).read(spark), since)
     refined = refine_batch(spark, bronze, silver, quarantine)
     final_silver = silver.read(spark)
     write_report(final_silver, layout.validation_report, checks)
