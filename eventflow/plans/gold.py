@@ -14,6 +14,10 @@ from eventflow.schema import FUNNEL_COLUMNS
 from eventflow.sources.tables import Table
 
 
+# Gold holds one row per date and category, so a few hundred writers are plenty.
+MAX_GOLD_WRITERS = 256
+
+
 @dataclass(frozen=True)
 class GoldCounts:
     sales_rows: int
@@ -27,13 +31,16 @@ def refresh_gold(silver: DataFrame, sales: Table, funnel: Table) -> GoldCounts:
     tables and is kept (it is small) while they are written. If an executor
     holding it is lost, Spark recomputes the lost part from Silver. Sales are
     hash-partitioned by date before the write, so each date partition gets one
-    file; the funnel is one small file. Row counts are observed during the
+    file, written in parallel; the funnel is one small file. Row counts are observed during the
     writes.
     """
     activity = daily_category_activity(silver).persist()
     try:
         sales_obs, funnel_obs = Observation("gold_sales"), Observation("gold_funnel")
-        daily_sales = sales_from_activity(activity).repartition("event_date")
+        # An explicit partition count keeps AQE from coalescing this small
+        # shuffle into one task that would write every date folder in turn.
+        writers = min(activity.sparkSession.sparkContext.defaultParallelism, MAX_GOLD_WRITERS)
+        daily_sales = sales_from_activity(activity).repartition(writers, "event_date")
         sales.overwrite(daily_sales.observe(sales_obs, F.count(F.lit(1)).alias("rows")))
         daily_funnel = funnel_from_activity(activity).select(*FUNNEL_COLUMNS).coalesce(1)
         funnel.overwrite(daily_funnel.observe(funnel_obs, F.count(F.lit(1)).alias("rows")))
