@@ -54,7 +54,7 @@ def drain(queries: Sequence[StreamingQuery]) -> None:
 
 
 def stop_after_batches(query: StreamingQuery, batches: int, timeout_seconds: float = 600.0) -> None:
-    """Stop a running query once it has completed at least ``batches`` micro-batches."""
+    """Stop a running query once it has completed ``batches`` micro-batches, or run out of data."""
     deadline = time.monotonic() + timeout_seconds
     while time.monotonic() < deadline:
         progress = query.lastProgress
@@ -62,7 +62,9 @@ def stop_after_batches(query: StreamingQuery, batches: int, timeout_seconds: flo
             raise query.exception()
         if progress is not None and progress["batchId"] + 1 >= batches:
             break
-        if not query.isActive:
+        status = query.status
+        idle = progress is not None and not status["isDataAvailable"] and not status["isTriggerActive"]
+        if idle or not query.isActive:
             break
         time.sleep(0.2)
     query.stop()

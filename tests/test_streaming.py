@@ -244,3 +244,15 @@ def test_dedup_trace_on_the_recommended_state_store(spark, scratch_dir):
     finally:
         spark.conf.set(key, previous)
     assert emitted == [["a"], ["b"]]
+
+
+def test_stop_after_batches_returns_when_the_source_runs_dry(spark, scratch_dir):
+    source = f"{scratch_dir}/bronze"
+    _write_batches(spark, source, _bronze_batches()[:1], bronze_schema())
+    query = (
+        read_bronze_stream(spark, source).writeStream.format("noop")
+        .option("checkpointLocation", f"{scratch_dir}/_cp").trigger(processingTime="1 second").start()
+    )
+    started = time.monotonic()
+    stop_after_batches(query, 5, timeout_seconds=60)
+    assert time.monotonic() - started < 30 and not query.isActive
