@@ -13,7 +13,7 @@ from eventflow.operators.parse import encode_messages, malformed_messages, parse
 from eventflow.operators.rules import clean
 from eventflow.plans.ingest import ingest_available
 from eventflow.sources.lake import bronze_table
-from eventflow.plans.workspace import run_folder
+from eventflow.workspace import run_folder
 from eventflow.sources.messages import write_messages
 from eventflow.streaming.control import drain
 from eventflow.streaming.ingest import start_bronze_ingest

@@ -10,7 +10,7 @@ from eventflow.operators import metrics
 from eventflow.plans.flow import FlowLayout, run_flow
 from eventflow.plans.gold import gated_refresh, refresh_gold
 from eventflow.sources.lake import funnel_table, sales_table
-from eventflow.plans.workspace import run_folder
+from eventflow.workspace import run_folder
 from eventflow.schema import SALES_COLUMNS
 
 # Sampling used by the sampled validation job: the whole table unless a smaller fraction is asked for.

@@ -17,7 +17,7 @@ from eventflow.operators.metrics import quarantine_reason_trend as reasons_by_da
 from eventflow.operators.rules import REASONS_COLUMN, VALID_COLUMN, clean, first_rejects, reason_counts, strict_rules, tag_reasons
 from eventflow.plans.refine import QUARANTINE_LOCATE, QUARANTINE_MATCH
 from eventflow.plans.retention import expire
-from eventflow.plans.workspace import run_folder
+from eventflow.workspace import run_folder
 from eventflow.schema import BRONZE_COLUMNS, QUARANTINE_COLUMNS
 from eventflow.sources.lake import quarantine_table
 

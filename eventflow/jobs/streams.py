@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventflow.jobs.inputs import BRONZE, SILVER, stream_path, table_path
 from eventflow.operators.rules import REASONS_COLUMN, VALID_COLUMN, clean
-from eventflow.plans.workspace import run_folder
+from eventflow.workspace import run_folder
 from eventflow.schema import BRONZE_COLUMNS, struct_of
 from eventflow.streaming.control import await_all, drain
 from eventflow.sources.lake import quarantine_table, silver_table

@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.plans.workspace import shared_folder
+from eventflow.workspace import shared_folder
 
 # Batch rows whose keys may be broadcast. A row of keys costs tens of bytes,
 # so this bounds a broadcast to the low hundreds of megabytes.
