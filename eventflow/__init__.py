@@ -6,5 +6,3 @@ reject reason, validated as a table, and summarised into daily Gold tables.
 Every step is a DataFrame transformation, so the same code serves batch jobs
 and Structured Streaming queries.
 """
-
-__all__ = ["schema"]
