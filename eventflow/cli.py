@@ -36,13 +36,21 @@ from eventflow.streaming.refine import start_refine
 
 def _log(args) -> MessageLog:
     if args.kafka_servers:
-        return MessageLog.kafka(args.kafka_servers, args.topic)
+        limit = {"maxOffsetsPerTrigger": str(args.max_per_trigger)} if getattr(args, "max_per_trigger", None) else {}
+        return MessageLog.kafka(args.kafka_servers, args.topic, **limit)
     return MessageLog(path=args.log, format=args.log_format)
 
 
 def _ingest(spark, args) -> int:
+    files_per_trigger = None if args.kafka_servers else args.max_per_trigger
     query = start_bronze_ingest(
-        spark, _log(args), args.bronze, args.checkpoint, trigger_seconds=args.trigger_seconds, available_now=args.once
+        spark,
+        _log(args),
+        args.bronze,
+        args.checkpoint,
+        trigger_seconds=args.trigger_seconds,
+        available_now=args.once,
+        max_files_per_trigger=files_per_trigger,
     )
     await_all([query])
     return 0
@@ -66,6 +74,7 @@ def _refine(spark, args) -> int:
         watermark_minutes=args.watermark_minutes,
         trigger_seconds=args.trigger_seconds,
         available_now=args.once,
+        max_files_per_trigger=args.max_files_per_trigger,
     )
     await_all(queries.all())
     return 0
@@ -123,6 +132,7 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--trigger-seconds", type=int, default=10)
     s.add_argument("--once", action="store_true", help="drain what is available, then stop")
+    s.add_argument("--max-per-trigger", type=int, help="rate limit: offsets (Kafka) or files per micro-batch")
     s.set_defaults(run=_ingest)
 
     s = sub.add_parser("refine")
@@ -136,6 +146,7 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--watermark-minutes", type=int, default=60)
     s.add_argument("--trigger-seconds", type=int, default=15)
     s.add_argument("--once", action="store_true")
+    s.add_argument("--max-files-per-trigger", type=int, help="streaming mode: Bronze files per micro-batch")
     s.set_defaults(run=_refine)
 
     s = sub.add_parser("validate")
