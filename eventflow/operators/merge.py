@@ -53,7 +53,9 @@ def anti_join(
     is used only when it is given and within ``broadcast_limit``. ``probe``
     holds the ``locate_by`` columns to broadcast, by default those of
     ``source``; a cheaper superset (the batch's keys before dedup, say) saves
-    computing ``source`` twice.
+    computing ``source`` twice. When ``locate_by`` is all of ``keys``, the
+    target's keys are expected to be unique, which bounds the broadcast of
+    the target rows that match.
     """
     keys = list(keys)
     locate = list(locate_by or keys)
@@ -63,7 +65,8 @@ def anti_join(
         probe_keys = F.broadcast(probe_rows.alias("p"))
         candidates = candidates.alias("c").join(probe_keys, _match("c", "p", locate, null_safe), "left_semi")
         if locate == keys:
-            # At most source_rows keys can match, so this side is bounded too.
+            # With unique target keys (as Silver's are) at most source_rows
+            # target rows can match, so this side is bounded too.
             candidates = F.broadcast(candidates)
     elif source_rows is not None:
         candidates = _colliding_by_hash(candidates, probe_rows, keys, locate, broadcast_limit)

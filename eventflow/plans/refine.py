@@ -9,8 +9,9 @@ Plan of one run:
    that pre-aggregates before its shuffle) and merge them insert-only into
    Silver, as one job. Under the broadcast limit, Silver's key column is first
    narrowed by a broadcast semi join against the batch's keys, so Silver is
-   scanned once, column-pruned, and never shuffled. Candidate and inserted
-   counts are observed on that same job.
+   scanned once, column-pruned, and never shuffled; above it, only 8-byte
+   hashes of Silver's keys are shuffled (see ``operators.merge``). Candidate
+   and inserted counts are observed on that same job.
 3. Only if there are rejects, append those not already quarantined (matched
    null-safely on partition, offset and raw payload), so a rerun appends
    nothing.
