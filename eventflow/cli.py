@@ -24,7 +24,7 @@ from pyspark.sql import SparkSession
 
 from eventflow.operators.expectations import QualityGateFailed, sample_rows, validation_report
 from eventflow.plans.flow import FlowLayout, run_flow
-from eventflow.plans.gold import gated_refresh, refresh_gold, run_gate
+from eventflow.plans.gold import gated_refresh, refresh_gold
 from eventflow.operators.rules import DEFAULT_RULES, strict_rules
 from eventflow.plans.refine import loaded_since, refine_batch
 from eventflow.sources.messages import MessageLog
@@ -81,13 +81,16 @@ def _refine(spark, args) -> int:
 
 
 def _validate(spark, args) -> int:
+    if not 0 < args.sample_fraction <= 1:
+        print("--sample-fraction must be in (0, 1]", file=sys.stderr)
+        return 2
     silver = sample_rows(silver_table(args.silver).read(spark), args.sample_fraction)
-    for row in validation_report(silver).collect():
+    rows = validation_report(silver).collect()
+    for row in rows:
         print(json.dumps(row.asDict()))
-    try:
-        run_gate(silver, fail_on_error=not args.report_only)
-    except QualityGateFailed as failure:
-        print(str(failure), file=sys.stderr)
+    failed = [f"{r['expectation']}:{r['column']}" for r in rows if not r["success"]]
+    if failed and not args.report_only:
+        print(str(QualityGateFailed(failed)), file=sys.stderr)
         return 1
     return 0
 

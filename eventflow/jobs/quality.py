@@ -14,7 +14,16 @@ from eventflow.operators.metrics import daily_quarantine_rate as quarantine_rate
 from eventflow.operators.metrics import hot_keys, ingest_progress
 from eventflow.operators.metrics import late_event_profile as lateness_by_day
 from eventflow.operators.metrics import quarantine_reason_trend as reasons_by_day
-from eventflow.operators.rules import REASONS_COLUMN, VALID_COLUMN, clean, first_rejects, reason_counts, strict_rules, tag_reasons
+from eventflow.operators.rules import (
+    REASONS_COLUMN,
+    VALID_COLUMN,
+    clean,
+    first_rejects,
+    is_valid,
+    reason_counts,
+    strict_rules,
+    tag_reasons,
+)
 from eventflow.plans.refine import QUARANTINE_LOCATE, QUARANTINE_MATCH
 from eventflow.plans.retention import expire
 from eventflow.workspace import run_folder
@@ -115,9 +124,19 @@ def quarantine_append_evolving(spark: SparkSession, tables_dir: str) -> DataFram
     """
     table = quarantine_table(f"{run_folder(spark, 'quarantine-append')}/quarantine", [table_path(tables_dir, QUARANTINE)])
     bronze = load(spark, tables_dir, BRONZE)
-    new_rejects = anti_join(
-        as_quarantine(bronze), table.read(spark), QUARANTINE_MATCH, null_safe=True, locate_by=QUARANTINE_LOCATE
-    )
-    if not new_rejects.select("kafka_offset").isEmpty():
-        table.append(new_rejects)
+    rejected = bronze.filter(~is_valid()).count()
+    if rejected:
+        new_rejects = anti_join(
+            as_quarantine(bronze),
+            table.read(spark),
+            QUARANTINE_MATCH,
+            null_safe=True,
+            locate_by=QUARANTINE_LOCATE,
+            source_rows=rejected,
+        ).persist()
+        try:
+            if not new_rejects.isEmpty():
+                table.append(new_rejects)
+        finally:
+            new_rejects.unpersist()
     return table.read(spark).select(*QUARANTINE_COLUMNS)

@@ -176,7 +176,8 @@ FROM bronze_events"""
 # Exact revenue: decimal sum of finite terms; doubles when any term is NaN or infinite.
 _SALES_FROM = """
   SELECT {date} AS event_date, category, count(*) AS orders, count(DISTINCT user_id) AS distinct_buyers,
-         bool_or(price IS NOT NULL AND quantity IS NOT NULL AND NOT isfinite(price)) AS non_finite,
+         bool_or(price IS NOT NULL AND quantity IS NOT NULL AND (NOT isfinite(price)
+                 OR CAST(CAST(price AS DECIMAL(24, 6)) AS DOUBLE) <> price)) AS non_finite,
          sum(price * quantity) AS rev_double,
          sum(CAST(CASE WHEN isfinite(price) THEN price END AS DECIMAL(24, 6)) * quantity) AS rev_exact
   FROM ({source}) WHERE event_type = 'purchase' GROUP BY 1, 2"""

@@ -87,15 +87,19 @@ def _colliding_by_hash(
     hashes are checkpointed to the shared checkpoint folder (cutting the
     lineage, so the target is not shuffled again on reuse), counted, and
     within ``broadcast_limit`` broadcast to fetch the matching target keys
-    map-side.
+    map-side. Beyond it (a replay of mostly loaded rows) the target keys are
+    returned whole for a plain anti join.
     """
     batch_hashes = probe_rows.select(_key_hash(locate).alias("_h")).distinct()
     colliding = target_keys.select(_key_hash(locate).alias("_h")).join(batch_hashes, "_h", "left_semi").distinct()
     shared_folder(colliding.sparkSession)
     colliding = colliding.checkpoint(eager=True)
-    hits = colliding.count()
-    side = F.broadcast(colliding) if hits <= broadcast_limit else colliding
-    return target_keys.withColumn("_h", _key_hash(locate)).join(side, "_h", "left_semi").drop("_h")
+    if colliding.count() > broadcast_limit:
+        # Most of the batch is already loaded (a replay): one plain anti join
+        # on the keys is then cheaper than fetching the colliding keys.
+        return target_keys
+    fetched = target_keys.withColumn("_h", _key_hash(locate)).join(F.broadcast(colliding), "_h", "left_semi")
+    return fetched.drop("_h")
 
 
 def insert_only(

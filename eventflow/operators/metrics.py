@@ -37,9 +37,11 @@ def purchases(silver: DataFrame, event_type: str = PURCHASE) -> DataFrame:
 def _revenue_aggregates(only: Column | None = None) -> list[Column]:
     """Partial sums of revenue, over the rows where ``only`` holds (all rows when None)."""
     term = F.col("price") * F.col("quantity")
-    exact_term = F.col("price").try_cast(PRICE_DECIMAL) * F.col("quantity")
-    # A term is exact unless its price is NaN, infinite or too large for the decimal.
-    exact_ok = term.isNull() | exact_term.isNotNull()
+    exact_price = F.col("price").try_cast(PRICE_DECIMAL)
+    exact_term = exact_price * F.col("quantity")
+    # A term is exact when its price converts to the decimal and back without
+    # change: not NaN, infinite, too large, or finer than the decimal's scale.
+    exact_ok = term.isNull() | (exact_term.isNotNull() & (exact_price.cast("double") == F.col("price")))
     if only is not None:
         term, exact_term, exact_ok = F.when(only, term), F.when(only, exact_term), F.when(only, exact_ok)
     return [
@@ -50,11 +52,13 @@ def _revenue_aggregates(only: Column | None = None) -> list[Column]:
 
 
 def _revenue_columns() -> tuple[Column, Column]:
-    exact = F.col("_rev_ok") & F.col("_rev_exact").isNotNull()
+    # A revenue beyond decimal(30,6) (24 integral digits) falls back to doubles
+    # rather than failing the job under ANSI mode.
+    narrow = F.col("_rev_exact").try_cast("decimal(30,6)")
+    exact = F.col("_rev_ok") & narrow.isNotNull()
     revenue = F.when(exact, F.col("_rev_exact").cast("double")).otherwise(F.col("_rev_double"))
     per_order = F.when(
-        exact,
-        F.round(F.col("_rev_exact").cast("decimal(30,6)") / F.col("orders").cast("decimal(20,0)"), 2).cast("double"),
+        exact, F.round(narrow / F.col("orders").cast("decimal(20,0)"), 2).cast("double")
     ).otherwise(F.round(F.col("_rev_double") / F.col("orders"), 2))
     return revenue, per_order
 

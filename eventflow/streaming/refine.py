@@ -96,7 +96,8 @@ def silver_merge_batch(
 
 
 def _batch_folder_tag(checkpoint_path: str) -> str:
-    return hashlib.sha1(checkpoint_path.encode("utf-8")).hexdigest()[:10]
+    # The same checkpoint spelled differently (a trailing slash, say) gets the same tag.
+    return hashlib.sha1(checkpoint_path.rstrip("/").encode("utf-8")).hexdigest()[:10]
 
 
 def quarantine_batch_writer(quarantine: Table, checkpoint_path: str) -> Callable[[DataFrame, int], None]:

@@ -118,3 +118,9 @@ def test_read_messages_reads_a_log_folder_or_file(spark, small_tables):
     log = read_messages(spark, MessageLog(path=stream_path(small_tables, "topic_messages")))
     assert log.columns == message_schema().fieldNames()
     assert log.count() == spark.read.parquet(f"{small_tables}/topic_messages.parquet").count()
+
+
+def test_blank_payload_is_not_an_object(spark):
+    # Made-up payloads for the test.
+    kinds = {r["offset"]: r["kind"] for r in malformed_messages(_messages(spark, [b"   ", b"\n", b"{}"])).collect()}
+    assert kinds == {0: "not_an_object", 1: "not_an_object"}

@@ -331,3 +331,22 @@ def test_hashed_merge_shuffles_only_hashes_of_the_target(spark):
     assert sorted(r[0] for r in merged.collect()) == ["x"]
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning(event_id" not in plan
+
+
+def test_sales_fall_back_to_doubles_for_inexact_or_huge_revenue(spark):
+    day = JAN_1_2025_MS
+    rows = [
+        ("purchase", "fine", 9.9999996, 1_000_000, "u1", day),
+        ("purchase", "fine", 0.0000004, 1, "u1", day),
+        ("purchase", "huge", 1e17, 100_000_000, "u1", day),
+    ]
+    got = {r["category"]: r for r in sales_by_category_daily(spark.createDataFrame(rows, SALES_INPUT)).collect()}
+    assert got["fine"]["revenue"] == pytest.approx(9999999.6000004, rel=1e-15)
+    assert got["huge"]["revenue"] == pytest.approx(1e25) and got["huge"]["avg_order_value"] == pytest.approx(1e25)
+
+
+def test_half_up_ratio_beyond_double_precision(spark):
+    from eventflow.functions.numeric import half_up_ratio
+
+    df = spark.createDataFrame([(901708071586, 4783427276077)], "n long, d long")
+    assert df.select(half_up_ratio(F.col("n"), F.col("d"), 2, scale=100)).first()[0] == 18.85
