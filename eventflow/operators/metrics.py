@@ -72,29 +72,10 @@ def sales_by_category_daily(silver: DataFrame) -> DataFrame:
     in which partial sums meet. ``orders`` counts rows, ``distinct_buyers``
     counts distinct non-null users exactly, and ``avg_order_value`` is
     revenue / orders rounded half-up to 2 places. Null dates and categories
-    form their own groups.
+    form their own groups. The purchase filter is applied first, so it reaches
+    the Parquet scan.
     """
-    grouped = (
-        purchases(silver)
-        .select(
-            millis_to_date("event_ts").alias("event_date"), "category", "price", "quantity", "user_id"
-        )
-        .groupBy("event_date", "category")
-        .agg(
-            *_revenue_aggregates(),
-            F.count(F.lit(1)).alias("orders"),
-            F.count_distinct("user_id").alias("distinct_buyers"),
-        )
-    )
-    revenue, per_order = _revenue_columns()
-    return grouped.select(
-        "event_date",
-        "category",
-        revenue.alias("revenue"),
-        "orders",
-        "distinct_buyers",
-        per_order.alias("avg_order_value"),
-    ).select(*SALES_COLUMNS)
+    return sales_from_activity(daily_category_activity(purchases(silver)))
 
 
 def daily_category_activity(silver: DataFrame) -> DataFrame:
