@@ -256,3 +256,21 @@ def test_stop_after_batches_returns_when_the_source_runs_dry(spark, scratch_dir)
     started = time.monotonic()
     stop_after_batches(query, 5, timeout_seconds=60)
     assert time.monotonic() - started < 30 and not query.isActive
+
+
+def test_batch_folder_tag_ignores_a_trailing_slash():
+    from eventflow.streaming.refine import _batch_folder_tag
+
+    assert _batch_folder_tag("s3a://lake/_work/quarantine") == _batch_folder_tag("s3a://lake/_work/quarantine/")
+
+
+def test_ingest_reports_the_messages_it_read(spark, scratch_dir):
+    log_dir = f"{scratch_dir}/log"
+    batches = _message_batches()
+    _write_batches(spark, log_dir, batches[:2], message_schema())
+    log = MessageLog(path=log_dir)
+    bronze, checkpoint = f"{scratch_dir}/bronze", f"{scratch_dir}/_cp"
+    assert ingest_available(spark, log, bronze, checkpoint) == sum(len(b) for b in batches[:2])
+    for i, rows in enumerate(batches[2:], start=len(batches)):
+        spark.createDataFrame(rows, message_schema()).coalesce(1).write.parquet(f"{log_dir}/batch={i:03d}")
+    assert ingest_available(spark, log, bronze, checkpoint) == sum(len(b) for b in batches[2:])
