@@ -202,6 +202,9 @@ def train_task(weights: np.ndarray, contexts: np.ndarray, counts: np.ndarray, st
     used, places = np.unique(rows, return_inverse=True)
     places = places.reshape(rows.shape)
     own = weights[used].astype(np.float64)
+    # To add up rows by place quickly, put equal places side by side once.
+    orders = [np.argsort(place, kind="stable") for place in places]
+    starts = [np.flatnonzero(np.diff(place[order], prepend=-1)) for place, order in zip(places, orders, strict=True)]
     totals = counts.sum(1, keepdims=True)
     seen = np.full(own.shape, 1e-8)
     scale = 1 / totals.mean()
@@ -210,8 +213,8 @@ def train_task(weights: np.ndarray, contexts: np.ndarray, counts: np.ndarray, st
         scores = np.exp(scores - scores.max(1, keepdims=True))
         missing = (counts - totals * scores / scores.sum(1, keepdims=True)) * scale
         gradient = np.zeros(own.shape)
-        for place in places:
-            np.add.at(gradient, place, missing)
+        for place, order, start in zip(places, orders, starts, strict=True):
+            gradient[place[order[start]]] += np.add.reduceat(missing[order], start)
         gradient -= 1e-4 * own
         seen += gradient**2
         own += RATE * gradient / np.sqrt(seen)
@@ -251,13 +254,14 @@ def train(counts: DataFrame, rounds: int = ROUNDS, parts: int = 16) -> np.ndarra
             behind = np.zeros(FEATURE_ROWS)
             for row in rows:
                 np.add.at(behind, row, table.sum(1))
-            lists = pa.array(list(values.astype(np.float64)), pa.list_(pa.float64()))
+            lists = pa.ListArray.from_arrays(np.arange(0, values.size + 1, CLASSES, dtype=np.int32), values.astype(np.float64).ravel())
             yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(behind[used]), lists], names=UPDATES.names)
 
-        total, behind = np.zeros(weights.shape), np.zeros(len(weights))
-        for row, weight, values in grouped.mapInArrow(run, UPDATES).collect():
-            total[row] += weight * np.asarray(values)
-            behind[row] += weight
+        updates = grouped.mapInArrow(run, UPDATES).toArrow().combine_chunks()
+        rows, weight = updates["row"].to_numpy(), updates["weight"].to_numpy()
+        values = np.concatenate([chunk.flatten().to_numpy() for chunk in updates["values"].chunks] or [np.zeros(0)])
+        total, behind = np.zeros(weights.shape), np.bincount(rows, weight, len(weights))
+        np.add.at(total, rows, weight[:, None] * values.reshape(-1, CLASSES))
         weights = np.where(behind[:, None] > 0, total / np.maximum(behind, 1)[:, None], weights).astype(np.float32)
         shared.destroy()
     return weights

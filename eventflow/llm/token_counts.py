@@ -46,7 +46,7 @@ class Tokenizer:
             self.lengths = np.zeros(max(self.ranks.values()) + 1, np.int64)
             for token, rank in self.ranks.items():
                 self.lengths[rank] = len(token)
-        return np.cumsum(self.lengths[np.asarray(self.encoding.encode_ordinary(text), np.int64)])
+        return np.cumsum(self.lengths[self.encoding.encode_to_numpy(text, disallowed_special=())])
 
 
 def default_tokenizer() -> Tokenizer:
