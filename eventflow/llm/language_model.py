@@ -8,9 +8,9 @@ feature). The most frequent words are classes of their own; the others share
 classes by their last letters. So the contexts are few, their counts over all
 training texts are small, and the gradients cover the whole corpus.
 
-Word counts grow with the corpus. The most frequent million words are looked up
-in each task; the rest are joined, and none of them is frequent enough to make
-a hot key.
+Word counts grow with the corpus. The most frequent words are looked up in each
+task; the rest are joined, and none of them is frequent enough to make a hot
+key.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ FORM_CLASSES = CLASSES - WORD_CLASSES
 #: Rows of class weights that the features are hashed into.
 FEATURE_ROWS = 1 << 15
 
-#: Frequent words whose counts every task holds (12 MB).
-LOOKUP_WORDS = 1 << 20
+#: Frequent words whose counts every task holds (at most this many, 6 MB).
+LOOKUP_WORDS = 1 << 18
 
 #: Rounds of distributed training, and gradient steps of each task in a round.
 ROUNDS = 4
@@ -118,7 +118,14 @@ class Lexicon:
 
 def read_lexicon(vocabulary: DataFrame, lookup_words: int = LOOKUP_WORDS) -> Lexicon:
     """The lexicon of a table of word counts; at most ``lookup_words`` rows come to the driver."""
-    top = vocabulary.orderBy(F.desc("n"), "word").limit(lookup_words).select("word", "form", "n").toPandas()
+    # Words are counted by steps of their frequency, which says down to which
+    # step all fit; nothing is sorted.
+    step = F.floor(F.log2("n") * 64)
+    steps = vocabulary.groupBy(step.alias("step")).agg(F.count("*").alias("words")).toPandas().sort_values("step", ascending=False)
+    fitting = steps["step"][steps["words"].cumsum() <= lookup_words]
+    lowest = int(fitting.min()) if len(fitting) else 1 << 20
+    frequent = vocabulary.where((step >= lowest) | (F.col("word") == int(END)))
+    top = frequent.select("word", "form", "n").toPandas().sort_values(["n", "word"], ascending=[False, True])
     hashes, counts = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     forms = top["form"].to_numpy(np.int64)
     own = np.full(len(top), -1)
