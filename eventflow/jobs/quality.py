@@ -124,19 +124,12 @@ def quarantine_append_evolving(spark: SparkSession, tables_dir: str) -> DataFram
     """
     table = quarantine_table(f"{run_folder(spark, 'quarantine-append')}/quarantine", [table_path(tables_dir, QUARANTINE)])
     bronze = load(spark, tables_dir, BRONZE)
-    rejected = bronze.filter(~is_valid()).count()
-    if rejected:
-        new_rejects = anti_join(
-            as_quarantine(bronze),
-            table.read(spark),
-            QUARANTINE_MATCH,
-            null_safe=True,
-            locate_by=QUARANTINE_LOCATE,
-            source_rows=rejected,
-        ).persist()
-        try:
-            if not new_rejects.isEmpty():
-                table.append(new_rejects)
-        finally:
-            new_rejects.unpersist()
+    new_rejects = anti_join(
+        as_quarantine(bronze), table.read(spark), QUARANTINE_MATCH, null_safe=True, locate_by=QUARANTINE_LOCATE
+    ).persist()
+    try:
+        if not new_rejects.isEmpty():
+            table.append(new_rejects)
+    finally:
+        new_rejects.unpersist()
     return table.read(spark).select(*QUARANTINE_COLUMNS)

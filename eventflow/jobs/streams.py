@@ -14,7 +14,7 @@ from eventflow.jobs.inputs import BRONZE, SILVER, stream_path, table_path
 from eventflow.operators.rules import REASONS_COLUMN, VALID_COLUMN, clean
 from eventflow.workspace import run_folder
 from eventflow.schema import BRONZE_COLUMNS, struct_of
-from eventflow.streaming.control import await_all, drain
+from eventflow.streaming.control import await_all, drain, progress_log
 from eventflow.sources.lake import quarantine_table, silver_table
 from eventflow.streaming.refine import (
     read_bronze_stream,
@@ -100,19 +100,14 @@ def stream_fanout_two_queries(spark: SparkSession, tables_dir: str) -> DataFrame
     run = run_folder(spark, "fanout")
     silver = silver_table(f"{run}/silver", [table_path(tables_dir, SILVER)])
     quarantine = quarantine_table(f"{run}/quarantine")
-    queries = start_refine(
-        spark, stream_path(tables_dir, BRONZE), silver, quarantine, f"{run}/_checkpoints", available_now=True
-    )
-    await_all(queries.all())
-    rows = []
-    for branch, query, table in (("silver", queries.silver, silver), ("quarantine", queries.quarantine, quarantine)):
-        progress = query.recentProgress
-        rows.append(
-            (
-                branch,
-                len([p for p in progress if int(p.get("numInputRows") or 0) > 0]),
-                sum(int(p.get("numInputRows") or 0) for p in progress),
-                table.read(spark).count(),
-            )
+    with progress_log(spark) as log:
+        queries = start_refine(
+            spark, stream_path(tables_dir, BRONZE), silver, quarantine, f"{run}/_checkpoints", available_now=True
         )
+        await_all(queries.all())
+        reports = [log.of(query) for query in (queries.silver, queries.quarantine)]
+    rows = []
+    for branch, progress, table in zip(("silver", "quarantine"), reports, (silver, quarantine), strict=True):
+        read = [int(p.get("numInputRows") or 0) for p in progress]
+        rows.append((branch, sum(n > 0 for n in read), sum(read), table.read(spark).count()))
     return spark.createDataFrame(rows, "branch string, batches bigint, input_rows bigint, table_rows bigint")

@@ -24,6 +24,10 @@ def as_silver(rows: DataFrame, load_ts: Column | None = None) -> DataFrame:
 
 
 def as_quarantine(bronze: DataFrame, stamp: Column | None = None, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
-    """Rejected Bronze rows with reasons, validity, ``event_time`` and ``quarantined_ts``."""
+    """Rejected Bronze rows with reasons, validity, ``event_time`` and ``quarantined_ts``.
+
+    Columns that Bronze has beyond the known ones follow, so they are kept.
+    """
     ts = stamp if stamp is not None else F.current_timestamp()
-    return with_event_time(rejects(bronze, rules)).withColumn("quarantined_ts", ts).select(*QUARANTINE_COLUMNS)
+    rows = with_event_time(rejects(bronze, rules)).withColumn("quarantined_ts", ts)
+    return rows.select(*QUARANTINE_COLUMNS, *[c for c in rows.columns if c not in QUARANTINE_COLUMNS])

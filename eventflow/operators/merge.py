@@ -1,17 +1,10 @@
 """Insert-only merge: add rows whose key is not yet in the target; never update.
 
 Without a table format, a merge is an anti join followed by an append. The
-target is usually far larger than the batch, so the target is narrowed to the
-keys that can match before the anti join, in one of two ways:
-
-- Batch within ``broadcast_limit`` rows (a checked count): the batch keys are
-  broadcast and the target's key column is semi-joined against them. That
-  pass is map-only: the target is scanned once, column-pruned, never shuffled.
-- Larger batch: only 8-byte hashes of the target keys are shuffled, against
-  the batch's hashes; the few target keys whose hash collides with a batch
-  hash are then fetched exactly and, when their count is within the limit,
-  broadcast. The target's full keys are never shuffled, and hash collisions
-  are resolved by the final exact comparison.
+target is usually far larger than the batch, so its key column is first
+narrowed by a semi join to the keys that the batch has. Spark picks the join
+strategy from the sizes it sees: a small batch is broadcast and the target is
+scanned in place, a large one is shuffled.
 """
 
 from __future__ import annotations
@@ -22,12 +15,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.workspace import shared_folder
-
-# Batch rows whose keys may be broadcast. A row of keys costs tens of bytes,
-# so this bounds a broadcast to the low hundreds of megabytes.
-DEFAULT_BROADCAST_LIMIT = 2_000_000
-
 
 def _match(left: str, right: str, keys: Sequence[str], null_safe: bool):
     pairs = [(F.col(f"{left}.{k}"), F.col(f"{right}.{k}")) for k in keys]
@@ -41,81 +28,27 @@ def anti_join(
     *,
     null_safe: bool = False,
     locate_by: Sequence[str] | None = None,
-    source_rows: int | None = None,
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
     probe: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of ``source`` that no target row matches on ``keys``.
 
-    ``locate_by`` is a narrow subset of ``keys`` used for the broadcast
-    pre-filter (for example the message position when a key also holds a long
-    payload). ``source_rows`` bounds the number of probe rows; the pre-filter
-    is used only when it is given and within ``broadcast_limit``. ``probe``
-    holds the ``locate_by`` columns to broadcast, by default those of
-    ``source``; a cheaper superset (the batch's keys before dedup, say) saves
-    computing ``source`` twice. When ``locate_by`` is all of ``keys``, the
-    target's keys are expected to be unique, which bounds the broadcast of
-    the target rows that match.
+    ``locate_by`` is a narrow subset of ``keys`` that narrows the target (for
+    example the message position when a key also holds a long payload).
+    ``probe`` holds those columns, by default taken from ``source``; a cheaper
+    superset (the batch's keys before dedup, say) saves computing ``source``
+    twice.
     """
     keys = list(keys)
     locate = list(locate_by or keys)
-    candidates = target.select(*keys)
-    probe_rows = (probe if probe is not None else source).select(*locate)
-    if source_rows is not None and source_rows <= broadcast_limit:
-        probe_keys = F.broadcast(probe_rows.alias("p"))
-        candidates = candidates.alias("c").join(probe_keys, _match("c", "p", locate, null_safe), "left_semi")
-        if locate == keys:
-            # With unique target keys (as Silver's are) at most source_rows
-            # target rows can match, so this side is bounded too.
-            candidates = F.broadcast(candidates)
-    elif source_rows is not None:
-        candidates = _colliding_by_hash(candidates, probe_rows, keys, locate, broadcast_limit)
+    wanted = (probe if probe is not None else source).select(*locate)
+    candidates = target.select(*keys).alias("c").join(wanted.alias("p"), _match("c", "p", locate, null_safe), "left_semi")
     return source.alias("s").join(candidates.alias("t"), _match("s", "t", keys, null_safe), "left_anti")
 
 
-def _key_hash(columns: Sequence[str]):
-    # xxhash64 skips nulls consistently, so equal keys (nulls equal) hash equally.
-    return F.xxhash64(*[F.col(c) for c in columns])
-
-
-def _colliding_by_hash(
-    target_keys: DataFrame, probe_rows: DataFrame, keys: Sequence[str], locate: Sequence[str], broadcast_limit: int
-) -> DataFrame:
-    """Target keys whose ``locate`` hash equals that of some probe row.
-
-    The first join shuffles only the target's 8-byte hashes. The colliding
-    hashes are checkpointed to the shared checkpoint folder (cutting the
-    lineage, so the target is not shuffled again on reuse), counted, and
-    within ``broadcast_limit`` broadcast to fetch the matching target keys
-    map-side. Beyond it (a replay of mostly loaded rows) the target keys are
-    returned whole for a plain anti join.
-    """
-    batch_hashes = probe_rows.select(_key_hash(locate).alias("_h")).distinct()
-    colliding = target_keys.select(_key_hash(locate).alias("_h")).join(batch_hashes, "_h", "left_semi").distinct()
-    shared_folder(colliding.sparkSession)
-    colliding = colliding.checkpoint(eager=True)
-    if colliding.count() > broadcast_limit:
-        # Most of the batch is already loaded (a replay): one plain anti join
-        # on the keys is then cheaper than fetching the colliding keys.
-        return target_keys
-    fetched = target_keys.withColumn("_h", _key_hash(locate)).join(F.broadcast(colliding), "_h", "left_semi")
-    return fetched.drop("_h")
-
-
-def insert_only(
-    source: DataFrame,
-    target: DataFrame,
-    key: str = "event_id",
-    *,
-    source_rows: int | None = None,
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-    probe: DataFrame | None = None,
-) -> DataFrame:
+def insert_only(source: DataFrame, target: DataFrame, key: str = "event_id", *, probe: DataFrame | None = None) -> DataFrame:
     """Rows of a deduplicated ``source`` whose ``key`` is absent from ``target``.
 
     A key already loaded stays as it is, even when it arrives again with other
     values, so merging the same source twice inserts nothing the second time.
     """
-    return anti_join(
-        source, target, [key], source_rows=source_rows, broadcast_limit=broadcast_limit, probe=probe
-    )
+    return anti_join(source, target, [key], probe=probe)

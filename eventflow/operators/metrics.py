@@ -174,12 +174,12 @@ def funnel_mean_rates(funnel: DataFrame) -> DataFrame:
     """Unweighted mean of the daily view-to-cart and cart-to-purchase rates.
 
     Each day counts once whatever its volume; days with a null rate are
-    skipped. The 4-place rates are averaged as decimals, so the mean does not
-    depend on summation order.
+    skipped. The 4-place rates are added as decimals, so the sum does not
+    depend on the order of days, and divided as doubles.
     """
 
     def mean(c: str) -> Column:
-        return F.avg(F.col(c).cast("decimal(12,4)")).cast("double")
+        return F.try_divide(F.sum(F.col(c).cast("decimal(28,4)")).cast("double"), F.count(c).cast("double"))
 
     return funnel.agg(
         mean("view_to_cart_rate").alias("avg_view_to_cart"),
@@ -263,9 +263,10 @@ def quarantine_reason_trend(quarantine: DataFrame) -> DataFrame:
 
     Rows sharing partition, offset and raw payload (nulls equal) are one
     message, dated by its earliest ``quarantined_ts`` and carrying the reasons
-    it was first quarantined with. Grouping keys treat nulls as equal.
+    it was first quarantined with. Grouping keys treat nulls as equal, and
+    payloads, which may be long, are compared by their SHA-256.
     """
-    messages = quarantine.groupBy("kafka_partition", "kafka_offset", "event_raw").agg(
+    messages = quarantine.groupBy("kafka_partition", "kafka_offset", F.sha2("event_raw", 256).alias("payload")).agg(
         F.min("quarantined_ts").alias("first_ts"),
         F.min_by("_reject_reasons", "quarantined_ts").alias("reasons"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from eventflow.sources.messages import MessageLog
-from eventflow.streaming.control import await_all
+from eventflow.streaming.control import await_all, progress_log
 from eventflow.streaming.ingest import start_bronze_ingest
 
 
@@ -23,13 +23,14 @@ def ingest_available(
     the same checkpoint reads only messages that arrived since. Returns the
     number of messages read.
     """
-    query = start_bronze_ingest(
-        spark,
-        log,
-        bronze_path,
-        checkpoint_path,
-        available_now=True,
-        max_files_per_trigger=max_files_per_trigger,
-    )
-    await_all([query])
-    return sum(int(p.get("numInputRows") or 0) for p in query.recentProgress)
+    with progress_log(spark) as progress:
+        query = start_bronze_ingest(
+            spark,
+            log,
+            bronze_path,
+            checkpoint_path,
+            available_now=True,
+            max_files_per_trigger=max_files_per_trigger,
+        )
+        await_all([query])
+        return sum(int(p.get("numInputRows") or 0) for p in progress.of(query))

@@ -2,22 +2,16 @@
 
 Plan of one run:
 
-1. Count the batch: input rows and clean rows, from one narrow scan of the
-   rule columns (no shuffle). The clean count bounds the batch's keys, and so
-   decides whether the merge may broadcast them.
-2. Deduplicate the clean rows first-seen per ``event_id`` (a top-1 window
+1. Deduplicate the clean rows first-seen per ``event_id`` (a top-1 window
    that pre-aggregates before its shuffle) and merge them insert-only into
-   Silver, as one job. Under the broadcast limit, Silver's key column is first
-   narrowed by a broadcast semi join against the batch's keys, so Silver is
-   scanned once, column-pruned, and never shuffled; above it, only 8-byte
-   hashes of Silver's keys are shuffled (see ``operators.merge``). Candidate
-   and inserted counts are observed on that same job.
-3. Only if there are rejects, append those not already quarantined (matched
+   Silver, as one job. Input, clean, candidate and inserted counts are
+   observed on that same job.
+2. Only if there are rejects, append those not already quarantined (matched
    null-safely on partition, offset and raw payload), so a rerun appends
    nothing.
 
 Nothing is materialised in between, and every count comes from ``observe``
-on a write or from the first pass, so no table is scanned again to report.
+on a write, so no table is scanned again to report.
 A failed run can simply be rerun: Silver and quarantine appends are both
 insert-only against what is already there.
 """
@@ -32,7 +26,7 @@ from pyspark.sql import functions as F
 
 from eventflow.operators.dedup import first_seen
 from eventflow.operators.layers import as_quarantine, as_silver
-from eventflow.operators.merge import DEFAULT_BROADCAST_LIMIT, anti_join, insert_only
+from eventflow.operators.merge import anti_join, insert_only
 from eventflow.operators.rules import DEFAULT_RULES, Rule, clean, is_valid
 from eventflow.sources.tables import Table
 
@@ -86,28 +80,22 @@ def refine_batch(
     *,
     rules: Sequence[Rule] = DEFAULT_RULES,
     load_ts: Column | None = None,
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
 ) -> RefineResult:
     """Refine a Bronze batch into ``silver`` and ``quarantine`` and account for every row.
 
     Rerunning with the same Bronze inserts nothing and appends nothing.
     """
-    totals = bronze.agg(F.count(F.lit(1)).alias("input"), F.count_if(is_valid(rules)).alias("clean")).first()
-    input_rows, clean_rows = int(totals["input"]), int(totals["clean"])
-
+    read_obs = Observation("refine_read")
     merged = Observation("refine_merge")
     inserted_obs = Observation("refine_inserted")
-    clean_batch = clean(bronze, rules)
-    candidates = silver_candidates(bronze, rules, load_ts).observe(merged, F.count(F.lit(1)).alias("candidates"))
-    inserted = insert_only(
-        candidates,
-        silver.read(spark),
-        source_rows=clean_rows,
-        broadcast_limit=broadcast_limit,
-        probe=clean_batch.select("event_id"),
+    read = bronze.observe(
+        read_obs, F.count(F.lit(1)).alias("input"), F.count_if(is_valid(rules)).alias("clean")
     )
+    candidates = silver_candidates(read, rules, load_ts).observe(merged, F.count(F.lit(1)).alias("candidates"))
+    inserted = insert_only(candidates, silver.read(spark), probe=clean(bronze, rules).select("event_id"))
     silver.append(inserted.observe(inserted_obs, F.count(F.lit(1)).alias("inserted")))
 
+    input_rows, clean_rows = _observed(read_obs, "input"), _observed(read_obs, "clean")
     rejected = input_rows - clean_rows
     appended = 0
     if rejected > 0:
@@ -118,8 +106,6 @@ def refine_batch(
             QUARANTINE_MATCH,
             null_safe=True,
             locate_by=QUARANTINE_LOCATE,
-            source_rows=rejected,
-            broadcast_limit=broadcast_limit,
         )
         quarantine.append(new_rejects.observe(appended_obs, F.count(F.lit(1)).alias("appended")))
         appended = _observed(appended_obs, "appended")

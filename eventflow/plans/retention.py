@@ -7,14 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.functions.timecols import utc_date
 from eventflow.schema import QUARANTINE_COLUMNS
 
 
 def within_retention(quarantine: DataFrame, as_of: dt.date, days: int) -> DataFrame:
     """Rows whose UTC quarantine date ``d`` satisfies ``as_of - d < days``; no row is altered."""
-    age = F.datediff(F.lit(as_of), utc_date("quarantined_ts"))
-    return quarantine.filter(age < F.lit(days))
+    first_day = as_of - dt.timedelta(days=days - 1)
+    # A fixed instant, so that the scan can skip files and row groups.
+    return quarantine.filter(F.col("quarantined_ts") >= F.lit(dt.datetime.combine(first_day, dt.time(), dt.UTC)))
 
 
 def expire(quarantine: DataFrame, target_path: str, as_of: dt.date, days: int) -> None:

@@ -19,8 +19,12 @@ def silver_table(path: str, seed_paths: Sequence[str] = ()) -> Table:
 
 
 def quarantine_table(path: str, seed_paths: Sequence[str] = ()) -> Table:
-    """Quarantine: unpartitioned; streaming micro-batches live in subfolders, so it is read recursively."""
-    return Table(path, quarantine_schema(), seed_paths=tuple(seed_paths), read_options={"recursiveFileLookup": "true"})
+    """Quarantine: unpartitioned, and free to gain columns that producers add.
+
+    Streaming micro-batches live in subfolders, so it is read recursively.
+    """
+    options = {"recursiveFileLookup": "true"}
+    return Table(path, quarantine_schema(), seed_paths=tuple(seed_paths), read_options=options, evolving=True)
 
 
 def sales_table(path: str) -> Table:

@@ -39,14 +39,20 @@ class Table:
     seed_paths: tuple[str, ...] = ()
     format: str = "parquet"
     read_options: dict = field(default_factory=dict)
+    #: Whether appended rows may bring columns beyond ``schema``.
+    evolving: bool = False
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
     def _read_one(self, spark: SparkSession, path: str) -> DataFrame:
-        reader = spark.read.schema(self.schema).format(self.format).options(**self.read_options)
-        return reader.load(path).select(*self.columns)
+        reader = spark.read.format(self.format).options(**self.read_options)
+        schema = self.schema
+        if self.evolving:
+            found = reader.option("mergeSchema", "true").load(path).schema
+            schema = StructType(schema.fields + [f for f in found.fields if f.name not in self.columns])
+        return reader.schema(schema).load(path).select(*schema.fieldNames())
 
     def locations(self, spark: SparkSession) -> list[str]:
         return [p for p in (*self.seed_paths, self.path) if path_exists(spark, p)]
@@ -55,15 +61,20 @@ class Table:
         return bool(self.locations(spark))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All rows of the seeds and of the table's own path, in schema column order."""
+        """All rows of the seeds and of the table's own path, in schema column order.
+
+        The added columns of an evolving table follow; rows written before
+        them are null there.
+        """
         parts = [self._read_one(spark, p) for p in self.locations(spark)]
         if not parts:
             return spark.createDataFrame([], self.schema)
-        return reduce(DataFrame.unionByName, parts)
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
     def append(self, df: DataFrame) -> None:
         """Append rows; the table is created by its first append."""
-        writer = df.select(*self.columns).write.mode("append").format(self.format)
+        added = [c for c in df.columns if c not in self.columns] if self.evolving else []
+        writer = df.select(*self.columns, *added).write.mode("append").format(self.format)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.save(self.path)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
+import threading
 import time
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
@@ -70,6 +74,54 @@ def stop_after_batches(query: StreamingQuery, batches: int, timeout_seconds: flo
     query.stop()
 
 
+class ProgressLog(StreamingQueryListener):
+    """Every progress report of the queries that run while it listens.
+
+    A query itself keeps only its latest reports, so counts taken from it miss
+    the earlier micro-batches of a long run.
+    """
+
+    def __init__(self):
+        self._reports = defaultdict(list)
+        self._ended = set()
+        self._changed = threading.Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        report = json.loads(event.progress.json)
+        with self._changed:
+            self._reports[report["runId"]].append(report)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        with self._changed:
+            self._ended.add(str(event.runId))
+            self._changed.notify_all()
+
+    def of(self, query: StreamingQuery, timeout_seconds: float = 120.0) -> list[dict]:
+        """All reports of a query that has stopped; its end is reported after them."""
+        run = str(query.runId)
+        with self._changed:
+            if not self._changed.wait_for(lambda: run in self._ended, timeout_seconds):
+                raise TimeoutError(f"no end of query run {run} was reported")
+            return list(self._reports[run])
+
+
+@contextmanager
+def progress_log(spark: SparkSession) -> Iterator[ProgressLog]:
+    """Listen to all queries started inside the block."""
+    log = ProgressLog()
+    spark.streams.addListener(log)
+    try:
+        yield log
+    finally:
+        spark.streams.removeListener(log)
+
+
 PROGRESS_SCHEMA = StructType(
     [
         StructField("query", StringType()),
@@ -82,14 +134,14 @@ PROGRESS_SCHEMA = StructType(
 )
 
 
-def progress_report(spark: SparkSession, name: str, query: StreamingQuery) -> DataFrame:
-    """One row per micro-batch the query reported: input rows, watermark and late drops.
+def progress_report(spark: SparkSession, name: str, reports: Sequence[dict]) -> DataFrame:
+    """One row per micro-batch that a query reported: input rows, watermark and late drops.
 
     ``rows_dropped_by_watermark`` is Spark's own count of rows its stateful
     operators discarded as later than the watermark in that batch.
     """
     rows = []
-    for p in query.recentProgress:
+    for p in reports:
         ops = p.get("stateOperators") or []
         rows.append(
             (

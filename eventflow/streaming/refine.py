@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.operators.dedup import first_seen
 from eventflow.operators.layers import as_quarantine, as_silver, with_event_time
-from eventflow.operators.merge import DEFAULT_BROADCAST_LIMIT, insert_only
+from eventflow.operators.merge import insert_only
 from eventflow.operators.rules import DEFAULT_RULES, Rule, clean
 from eventflow.schema import BRONZE_COLUMNS, bronze_schema
 from eventflow.sources.tables import Table
@@ -58,9 +58,7 @@ def watermark_dedup(clean_rows: DataFrame, watermark_minutes: int = WATERMARK_MI
     )
 
 
-def silver_merge_batch(
-    silver: Table, key: str = "event_id", broadcast_limit: int = DEFAULT_BROADCAST_LIMIT
-) -> Callable[[DataFrame, int], None]:
+def silver_merge_batch(silver: Table, key: str = "event_id") -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function merging each micro-batch insert-only into Silver.
 
     Empty batches are skipped. The batch is persisted so the stateful plan
@@ -72,23 +70,13 @@ def silver_merge_batch(
         spark = batch.sparkSession
         rows = batch.persist()
         try:
-            n = rows.count()
-            if n == 0:
+            if rows.isEmpty():
                 return
             candidates = as_silver(first_seen(rows.select(*bronze_schema().fieldNames())))
             if not silver.exists(spark):
                 silver.append(candidates)
                 return
-            silver.append(
-                insert_only(
-                    candidates,
-                    silver.read(spark),
-                    key,
-                    source_rows=n,
-                    broadcast_limit=broadcast_limit,
-                    probe=rows.select(key),
-                )
-            )
+            silver.append(insert_only(candidates, silver.read(spark), key, probe=rows.select(key)))
         finally:
             rows.unpersist()
 
@@ -141,12 +129,11 @@ def start_silver_query(
     watermark_minutes: int = WATERMARK_MINUTES,
     trigger_seconds: int = REFINE_TRIGGER_SECONDS,
     available_now: bool = False,
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
 ) -> StreamingQuery:
     """Clean branch: rules, watermark dedup, per-batch insert-only merge into Silver."""
     deduped = watermark_dedup(clean(bronze_stream, rules), watermark_minutes)
     writer = (
-        deduped.writeStream.foreachBatch(silver_merge_batch(silver, broadcast_limit=broadcast_limit))
+        deduped.writeStream.foreachBatch(silver_merge_batch(silver))
         .option("checkpointLocation", checkpoint_path)
         .queryName(f"silver-{_batch_folder_tag(checkpoint_path)}")
     )
@@ -162,12 +149,11 @@ def start_merge_query(
     rules: Sequence[Rule] = DEFAULT_RULES,
     trigger_seconds: int = REFINE_TRIGGER_SECONDS,
     available_now: bool = False,
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
 ) -> StreamingQuery:
     """Clean rows merged batch by batch into Silver, with no watermark and so no late drops."""
     writer = (
         clean(bronze_stream, rules)
-        .writeStream.foreachBatch(silver_merge_batch(silver, broadcast_limit=broadcast_limit))
+        .writeStream.foreachBatch(silver_merge_batch(silver))
         .option("checkpointLocation", checkpoint_path)
     )
     return with_trigger(writer, trigger_seconds, available_now).start()
@@ -206,7 +192,6 @@ def start_refine(
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
     source_options: dict | None = None,
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
 ) -> RefineQueries:
     """Start both branches over one Bronze location, each with its own checkpoint."""
     silver_q = start_silver_query(
@@ -218,7 +203,6 @@ def start_refine(
         watermark_minutes=watermark_minutes,
         trigger_seconds=trigger_seconds,
         available_now=available_now,
-        broadcast_limit=broadcast_limit,
     )
     quarantine_q = start_quarantine_query(
         spark,

@@ -139,17 +139,16 @@ def test_duplicates_by_day_counts_every_extra_copy(spark):
 def test_insert_only_never_updates_and_is_idempotent(spark):
     target = spark.createDataFrame([("a", 1.0)], "event_id string, price double")
     source = spark.createDataFrame([("a", 99.0), ("b", 2.0)], "event_id string, price double")
-    for limit, rows in ((10, 2), (0, 2)):
-        inserted = insert_only(source, target, source_rows=rows, broadcast_limit=limit).collect()
-        assert [tuple(r) for r in inserted] == [("b", 2.0)]
-    merged = target.unionByName(insert_only(source, target, source_rows=2))
-    assert insert_only(source, merged, source_rows=2).count() == 0
+    assert [tuple(r) for r in insert_only(source, target).collect()] == [("b", 2.0)]
+    merged = target.unionByName(insert_only(source, target))
+    assert insert_only(source, merged).count() == 0
 
 
-def test_broadcast_merge_does_not_shuffle_the_target(spark):
+def test_merge_of_a_small_batch_does_not_shuffle_the_target(spark, scratch_dir):
     target = spark.range(1000).selectExpr("CAST(id AS STRING) AS event_id")
-    source = spark.createDataFrame([("5",), ("x",)], "event_id string")
-    plan = insert_only(source, target, source_rows=2)._jdf.queryExecution().executedPlan().toString()
+    spark.createDataFrame([("5",), ("x",)], "event_id string").write.parquet(f"{scratch_dir}/batch")
+    source = spark.read.parquet(f"{scratch_dir}/batch")
+    plan = insert_only(source, target)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
 
 
@@ -158,7 +157,7 @@ def test_null_safe_anti_join_matches_null_payloads(spark):
     target = spark.createDataFrame([(0, 1, None), (0, 2, "x")], schema)
     source = spark.createDataFrame([(0, 1, None), (0, 2, "y"), (0, 3, None)], schema)
     keys = ("kafka_partition", "kafka_offset", "event_raw")
-    got = sorted(tuple(r) for r in anti_join(source, target, keys, null_safe=True, locate_by=keys[:2], source_rows=3).collect())
+    got = sorted(tuple(r) for r in anti_join(source, target, keys, null_safe=True, locate_by=keys[:2]).collect())
     assert got == [(0, 2, "y"), (0, 3, None)]
 
 
@@ -299,8 +298,7 @@ def test_load_latency_percentiles_are_close_to_exact(spark, odd_tables):
             assert abs(rank / len(values) - q) <= 0.01 + 1 / len(values)
 
 
-@pytest.mark.parametrize("limit", [10, 0])
-def test_merge_paths_agree_with_a_plain_anti_join(spark, odd_tables, limit):
+def test_merge_agrees_with_a_plain_anti_join(spark, odd_tables):
     from eventflow.operators.dedup import first_seen
     from eventflow.operators.rules import clean as clean_rows
 
@@ -309,28 +307,40 @@ def test_merge_paths_agree_with_a_plain_anti_join(spark, odd_tables, limit):
         spark.read.parquet(f"{odd_tables}/silver_events.parquet").limit(0)
     )
     batch = first_seen(clean_rows(bronze))
-    n = batch.count()
     plain = sorted(r["event_id"] for r in batch.join(silver.select("event_id"), "event_id", "left_anti").collect())
-    got = insert_only(batch, silver, source_rows=n, broadcast_limit=n + limit if limit else 0)
+    got = insert_only(batch, silver)
     assert sorted(r["event_id"] for r in got.collect()) == plain
 
 
-def test_hashed_null_safe_anti_join_matches_null_payloads(spark):
+def test_null_safe_anti_join_over_partitions(spark):
     schema = "kafka_partition int, kafka_offset bigint, event_raw string"
     target = spark.createDataFrame([(0, 1, None), (0, 2, "x"), (1, 1, "z")], schema)
     source = spark.createDataFrame([(0, 1, None), (0, 2, "y"), (0, 3, None), (1, 1, "z")], schema)
     keys = ("kafka_partition", "kafka_offset", "event_raw")
-    got = anti_join(source, target, keys, null_safe=True, locate_by=keys[:2], source_rows=4, broadcast_limit=0)
+    got = anti_join(source, target, keys, null_safe=True, locate_by=keys[:2])
     assert sorted(tuple(r) for r in got.collect()) == [(0, 2, "y"), (0, 3, None)]
 
 
-def test_hashed_merge_shuffles_only_hashes_of_the_target(spark):
-    target = spark.range(1000).selectExpr("CAST(id AS STRING) AS event_id")
-    source = spark.createDataFrame([("5",), ("x",)], "event_id string")
-    merged = insert_only(source, target, source_rows=2, broadcast_limit=1)
-    assert sorted(r[0] for r in merged.collect()) == ["x"]
-    plan = merged._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "hashpartitioning(event_id" not in plan
+def test_mean_rates_are_exact(spark):
+    from eventflow.operators.metrics import funnel_mean_rates
+
+    rows = [(0.1, None), (0.25, None), (0.3333, None), (None, None)]
+    got = funnel_mean_rates(spark.createDataFrame(rows, "view_to_cart_rate double, cart_to_purchase_rate double")).first()
+    assert got["avg_view_to_cart"] == pytest.approx(0.6833 / 3, abs=1e-12)
+    assert got["avg_cart_to_purchase"] is None
+
+
+def test_quarantine_gains_columns(spark, scratch_dir, odd_tables):
+    from eventflow.operators.layers import as_quarantine
+    from eventflow.sources.lake import quarantine_table
+
+    table = quarantine_table(f"{scratch_dir}/quarantine", [f"{odd_tables}/quarantine_history.parquet"])
+    before = table.read(spark).count()
+    bronze = spark.read.parquet(f"{odd_tables}/bronze_events.parquet")
+    rejected = as_quarantine(bronze.withColumn("app_version", F.lit("2.1")))
+    table.append(rejected)
+    counts = {r["app_version"]: r["count"] for r in table.read(spark).groupBy("app_version").count().collect()}
+    assert counts == {None: before, "2.1": rejected.count()}
 
 
 def test_sales_fall_back_to_doubles_for_inexact_or_huge_revenue(spark):

@@ -71,7 +71,7 @@ def test_watermark_dedup_trace(spark, scratch_dir):
     ]
     emitted, query = _dedup_trace(spark, scratch_dir, batches)
     assert emitted == [["a"], ["b"], ["c"], ["ok"], ["a"]]
-    report = progress_report(spark, "dedup", query).collect()
+    report = progress_report(spark, "dedup", query.recentProgress).collect()
     assert sum(r["rows_dropped_by_watermark"] for r in report) == 1
 
 
@@ -274,3 +274,18 @@ def test_ingest_reports_the_messages_it_read(spark, scratch_dir):
     for i, rows in enumerate(batches[2:], start=len(batches)):
         spark.createDataFrame(rows, message_schema()).coalesce(1).write.parquet(f"{log_dir}/batch={i:03d}")
     assert ingest_available(spark, log, bronze, checkpoint) == sum(len(b) for b in batches[2:])
+
+
+def test_ingest_counts_every_micro_batch(spark, scratch_dir, small_tables):
+    messages = spark.read.parquet(f"{small_tables}/topic_messages.parquet")
+    log_dir = f"{scratch_dir}/log"
+    messages.repartition(8).write.parquet(log_dir)
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(kept, "2")
+    try:
+        read = ingest_available(
+            spark, MessageLog(path=log_dir), f"{scratch_dir}/bronze", f"{scratch_dir}/_cp", max_files_per_trigger=1
+        )
+    finally:
+        spark.conf.unset(kept)
+    assert read == messages.count()
