@@ -25,23 +25,31 @@ def _reasons(spark, row):
     return r["_reject_reasons"], r["_is_valid"]
 
 
-def test_valid_row_has_empty_reason_list(spark):
-    assert _reasons(spark, ("e1", "purchase", "u1", 19.99, 2)) == ([], True)
+@pytest.mark.parametrize(
+    "row",
+    [
+        ("view-7", "page_view", "ann", None, None),
+        ("cart-7", "add_to_cart", "ann", 0.0, 1),
+        ("untyped", None, "bo", 3.75, 12),
+    ],
+)
+def test_rows_within_the_rules_have_no_reasons(spark, row):
+    assert _reasons(spark, row) == ([], True)
 
 
 @pytest.mark.parametrize(
     "row, expected",
     [
-        ((None, "purchase", "u1", 19.99, 1), ["missing_event_id"]),
-        (("e2", "purchase", "u1", -10.0, 1), ["negative_price"]),
-        (("e3", "not_a_real_event", "u1", 5.0, 1), ["invalid_event_type"]),
+        (("no-user", "page_view", None, None, None), ["missing_user_id"]),
+        (("returned", "purchase", "ann", 8.4, -3), ["non_positive_quantity"]),
+        (("padded", "add_to_cart ", "ann", 8.4, 1), ["invalid_event_type"]),
+        (("cased", "Page_View", "ann", None, None), ["invalid_event_type"]),
+        (("blank", "", "ann", None, None), ["invalid_event_type"]),
+        ((None, "add_to_cart", "bo", -0.01, 2), ["missing_event_id", "negative_price"]),
         (
-            (None, "bogus", None, -5.0, 0),
+            (None, "refund", None, -62.5, -1),
             ["missing_event_id", "missing_user_id", "invalid_event_type", "negative_price", "non_positive_quantity"],
         ),
-        (("e4", " purchase", "u1", 1.0, 1), ["invalid_event_type"]),
-        (("e5", "PURCHASE", "u1", 1.0, 1), ["invalid_event_type"]),
-        (("e6", "", "u1", 1.0, 1), ["invalid_event_type"]),
     ],
 )
 def test_rule_reasons_in_order(spark, row, expected):
@@ -164,14 +172,20 @@ def test_null_safe_anti_join_matches_null_payloads(spark):
 SALES_INPUT = "event_type string, category string, price double, quantity bigint, user_id string, event_ts bigint"
 
 
-def test_sales_for_two_buyers_and_a_page_view(spark):
+MARCH_9_2026 = int(dt.datetime(2026, 3, 9, 14, 30, tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+
+def test_sales_of_a_repeat_buyer_in_two_categories(spark):
     rows = [
-        ("purchase", "books", 10.0, 2, "u1", JAN_1_2025_MS),
-        ("purchase", "books", 5.0, 1, "u2", JAN_1_2025_MS),
-        ("page_view", "books", None, None, "u3", JAN_1_2025_MS),
+        ("purchase", "garden", 7.25, 3, "ann", MARCH_9_2026),
+        ("purchase", "garden", 4.5, 2, "ann", MARCH_9_2026),
+        ("purchase", "garden", 12.3, 1, "bo", MARCH_9_2026),
+        ("add_to_cart", "garden", 99.0, 1, "cy", MARCH_9_2026),
+        ("purchase", "toys", 0.8, 4, "ann", MARCH_9_2026),
     ]
-    got = sales_by_category_daily(spark.createDataFrame(rows, SALES_INPUT)).collect()
-    assert [tuple(r) for r in got] == [(dt.date(2025, 1, 1), "books", 25.0, 2, 2, 12.5)]
+    got = {r["category"]: tuple(r)[2:] for r in sales_by_category_daily(spark.createDataFrame(rows, SALES_INPUT)).collect()}
+    # 21.75 + 9.00 + 12.30 = 43.05 over three orders.
+    assert got == {"garden": (43.05, 3, 2, 14.35), "toys": (3.2, 1, 1, 3.2)}
 
 
 def test_sales_null_terms_nan_and_null_keys(spark):
@@ -195,11 +209,10 @@ def test_sales_null_terms_nan_and_null_keys(spark):
 FUNNEL_INPUT = "event_type string, user_id string, event_ts bigint"
 
 
-def test_funnel_rates_for_one_day(spark):
-    rows = [("page_view", "u", JAN_1_2025_MS)] * 100 + [("add_to_cart", "u", JAN_1_2025_MS)] * 20
-    rows += [("purchase", "u", JAN_1_2025_MS)] * 5
-    r = funnel_daily(spark.createDataFrame(rows, FUNNEL_INPUT)).first()
-    assert (r["view_to_cart_rate"], r["cart_to_purchase_rate"], r["overall_conversion_rate"]) == (0.2, 0.25, 0.05)
+def test_funnel_rates_are_rounded_to_four_places(spark):
+    stages = ["page_view"] * 8 + ["add_to_cart"] * 3 + ["purchase"] * 2
+    r = funnel_daily(spark.createDataFrame([(stage, "ann", MARCH_9_2026) for stage in stages], FUNNEL_INPUT)).first()
+    assert (r["view_to_cart_rate"], r["cart_to_purchase_rate"], r["overall_conversion_rate"]) == (0.375, 0.6667, 0.25)
 
 
 def test_funnel_zero_divisors_and_uncapped_rates(spark):
