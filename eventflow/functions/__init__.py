@@ -1,7 +1,7 @@
 """Column expressions built only from Spark built-ins: no Python runs per row."""
 
 from eventflow.functions.numeric import half_up_ratio
-from eventflow.functions.payload import decode_payload, parse_payload, payload_problem
+from eventflow.functions.payload import decode_payload, event_fields, parsed_payload, payload_problem
 from eventflow.functions.timecols import (
     floor_div,
     floor_millis,
@@ -12,7 +12,8 @@ from eventflow.functions.timecols import (
 
 __all__ = [
     "decode_payload",
-    "parse_payload",
+    "event_fields",
+    "parsed_payload",
     "payload_problem",
     "floor_div",
     "floor_millis",

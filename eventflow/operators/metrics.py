@@ -7,7 +7,6 @@ category) is pre-combined in each map task before it is shuffled.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -288,28 +287,25 @@ def hot_keys(df: DataFrame, total_rows: int, dimensions=SKEW_DIMENSIONS, top: in
     """The ``top`` values of each dimension by row count, with their share of all rows.
 
     Shows which keys (a crawler account, a promoted product) would make a
-    shuffle on that column skewed. Each dimension is a partial aggregation
-    followed by a top-k (each task keeps its best ``top`` groups), so the
-    distinct values of a dimension never meet in one task. Columns:
-    ``dimension``, ``rank``, ``value`` (as text; null is a value), ``rows`` and
-    ``share_pct`` (of ``total_rows``, half-up to 2 places).
+    shuffle on that column skewed. One scan counts the values of all
+    dimensions, pre-aggregated in each task, and each task keeps its best
+    ``top`` per dimension, so the distinct values of a dimension never meet in
+    one task. Columns: ``dimension``, ``rank``, ``value`` (as text; null is a
+    value), ``rows`` and ``share_pct`` (of ``total_rows``, half-up to 2 places).
     """
-    parts = [
-        df.groupBy(F.col(d).cast("string").alias("value"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .orderBy(F.desc("rows"), F.asc_nulls_first("value"))
-        .limit(top)
-        .withColumn("dimension", F.lit(d))
-        for d in dimensions
-    ]
-    ranked = reduce(DataFrame.unionByName, parts)
+    values = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dimensions])
+    counts = df.select(F.inline(values)).groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("rows"))
     order = Window.partitionBy("dimension").orderBy(F.desc("rows"), F.asc_nulls_first("value"))
-    return ranked.select(
-        "dimension",
-        F.row_number().over(order).alias("rank"),
-        "value",
-        "rows",
-        half_up_ratio(F.col("rows"), F.lit(total_rows), 2, scale=100).alias("share_pct"),
+    return (
+        counts.withColumn("rank", F.row_number().over(order))
+        .filter(F.col("rank") <= top)
+        .select(
+            "dimension",
+            "rank",
+            "value",
+            "rows",
+            half_up_ratio(F.col("rows"), F.lit(total_rows), 2, scale=100).alias("share_pct"),
+        )
     )
 
 

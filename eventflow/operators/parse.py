@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.functions.payload import decode_payload, parse_payload, payload_problem
+from eventflow.functions.payload import decode_payload, event_fields, parsed_payload, payload_problem
 from eventflow.functions.timecols import utc_date
-from eventflow.schema import BRONZE_COLUMNS, EVENT_FIELDS, event_schema
+from eventflow.schema import BRONZE_COLUMNS, EVENT_FIELDS
+
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Broker messages as typed event columns plus the raw payload and its position.
@@ -26,13 +27,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
     )
-    # The parse is wrapped in a one-row generator. A filter on the parsed
-    # fields (the row rules, say) then stays above it; pushed through a plain
-    # projection, Catalyst would repeat from_json once per referenced field,
-    # and JSON parsing is the dearest step of the whole pipeline.
-    parsed = F.inline_outer(F.array(parse_payload(F.col("event_raw"), event_schema())))
-    return raw.select("event_raw", "kafka_ingest_ts", "kafka_partition", "kafka_offset", parsed).select(
-        *EVENT_FIELDS, "event_raw", "kafka_ingest_ts", "kafka_partition", "kafka_offset"
+    return raw.select("*", parsed_payload(F.col("event_raw"))).select(
+        *event_fields(), "event_raw", "kafka_ingest_ts", "kafka_partition", "kafka_offset"
     )
 
 
@@ -60,16 +56,9 @@ def malformed_messages(messages: DataFrame) -> DataFrame:
     input rows give repeated output rows.
     """
     raw = messages.select("partition", "offset", "value", decode_payload(F.col("value")).alias("event_raw"))
-    # Computed inside a one-row generator so the filter below cannot copy the
-    # parse into itself (see parse_messages).
-    kind = F.inline_outer(
-        F.array(F.struct(payload_problem(F.col("value"), F.col("event_raw"), event_schema()).alias("kind")))
-    )
-    return (
-        raw.select("partition", "offset", "event_raw", kind)
-        .filter(F.col("kind").isNotNull())
-        .select("partition", "offset", "kind", "event_raw")
-    )
+    kind = payload_problem(F.col("value")).alias("kind")
+    parsed = raw.select("*", parsed_payload(F.col("event_raw")))
+    return parsed.select("partition", "offset", kind, "event_raw").filter(F.col("kind").isNotNull())
 
 
 def encode_messages(

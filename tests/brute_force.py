@@ -15,8 +15,6 @@ FIELDS = (
     "event_id", "event_type", "user_id", "session_id", "product_id", "category",
     "price", "quantity", "country", "device", "event_ts",
 )
-NON_FINITE = {"NaN": math.nan, "+NaN": math.nan, "-NaN": math.nan, "Infinity": math.inf, "+Infinity": math.inf,
-              "+INF": math.inf, "-Infinity": -math.inf, "-INF": -math.inf}
 
 
 def decode(value: bytes | None) -> str | None:
@@ -33,9 +31,9 @@ def _typed(name, v):
         if isinstance(v, bool):
             return None, False
         if isinstance(v, (int, float)):
-            return float(v), True
-        if isinstance(v, str) and v in NON_FINITE:
-            return NON_FINITE[v], True
+            return (None, False) if math.isinf(v) else (float(v), True)
+        if v == "NaN":
+            return math.nan, True
         return None, False
     if name == "quantity":
         if isinstance(v, int) and not isinstance(v, bool) and -(2**31) <= v < 2**31:

@@ -6,7 +6,7 @@ import json
 import math
 
 import pytest
-from brute_force import flow_sales, malformed, parsed_events, revenue_by_day
+from brute_force import FIELDS, flow_sales, malformed, parse, parsed_events, revenue_by_day
 from compare import diff, spark_rows
 
 from eventflow.jobs import bronze, gold
@@ -124,3 +124,33 @@ def test_blank_payload_is_not_an_object(spark):
     # Made-up payloads for the test.
     kinds = {r["offset"]: r["kind"] for r in malformed_messages(_messages(spark, [b"   ", b"\n", b"{}"])).collect()}
     assert kinds == {0: "not_an_object", 1: "not_an_object"}
+
+
+def test_wrongly_typed_fields_and_trailing_text(spark):
+    # Made-up payloads for the test, most of them wrong on purpose.
+    payloads = [
+        '{"event_id":123,"user_id":"u","quantity":1}',
+        '{"event_id":"123","user_id":"-4.5e3","category":"true","country":"{x","device":"[1]"}',
+        '{"event_id":"a","category":true,"country":false}',
+        '{"event_id":{"x":1},"device":["d"],"product_id":-2.50}',
+        '{"event_id":"3f0e-11","user_id":1e3}',
+        '{"event_id":"a"} trailing',
+        '{"event_id":"a"}} trailing',
+        '{"event_id":"a"}{"event_id":"b"}',
+        '{"event_id":"a"},{"event_id":"b"}',
+        "{'event_id':'a'}",
+        '{"event_id":"a","price":"Infinity"}',
+        '{"event_id":"a","price":1e999}',
+        '{"event_id":"a","price":"NaN"}',
+        ' {"event_id":"a"} \n',
+        "null",
+        "7",
+        '"text"',
+    ]
+    messages = _messages(spark, [p.encode() for p in payloads])
+    kinds = {r["offset"]: r["kind"] for r in malformed_messages(messages).collect()}
+    for row in parse_messages(messages).collect():
+        offset = row["kafka_offset"]
+        fields, kind = parse(payloads[offset])
+        assert repr([row[f] for f in FIELDS]) == repr([fields[f] for f in FIELDS]), payloads[offset]
+        assert kinds.get(offset) == kind, payloads[offset]
