@@ -6,7 +6,9 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from eventflow.operators.expectations import SILVER_SUITE, Check
 from eventflow.plans.gold import GateResult, GoldCounts, gate_from_report, refresh_gold, write_report
@@ -14,6 +16,7 @@ from eventflow.plans.ingest import ingest_available
 from eventflow.plans.refine import RefineResult, loaded_since, refine_batch
 from eventflow.sources.messages import MessageLog
 from eventflow.sources.lake import bronze_table, funnel_table, quarantine_table, sales_table, silver_table
+from eventflow.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -30,6 +33,11 @@ class FlowLayout:
     def bronze_checkpoint(self) -> str:
         return f"{self.root}/_checkpoints/bronze"
 
+    @property
+    def refined(self) -> str:
+        """How far successful refines got in Bronze: one small row per run."""
+        return f"{self.root}/_progress/refined"
+
     @property
     def silver(self) -> str:
         return f"{self.root}/silver"
@@ -59,6 +67,14 @@ class FlowResult:
     gold: GoldCounts | None
 
 
+def _progress_table(path: str) -> Table:
+    return Table(path, StructType([StructField("loaded_until", DateType())]))
+
+
+def _last_load(table: DataFrame, column: str) -> dt.date | None:
+    return table.agg(F.max(column)).first()[0]
+
+
 def run_flow(
     spark: SparkSession,
     log: MessageLog,
@@ -72,9 +88,11 @@ def run_flow(
 ) -> FlowResult:
     """Ingest, refine, validate and publish, in that order.
 
-    ``since`` limits the refine to Bronze loaded on or after that date (whole
-    partitions are pruned); by default all of Bronze is refined, which is
-    always correct because the refine is insert-only. The validation report
+    The refine reads Bronze loaded on or after ``since``, and other partitions
+    are pruned. By default it starts with the last load date that a successful
+    refine has seen. That day is read again, as it may have grown; the refine
+    is insert-only, so nothing is loaded twice. After a failed refine, or one
+    with ``since``, the next run starts where this one would. The validation report
     is written next to the tables. With
     ``fail_on_gate`` a failing check raises before any Gold write; report-only
     mode publishes Gold whatever the verdict.
@@ -82,8 +100,13 @@ def run_flow(
     ingested = ingest_available(spark, log, layout.bronze, layout.bronze_checkpoint)
     silver = silver_table(layout.silver, silver_seed)
     quarantine = quarantine_table(layout.quarantine, quarantine_seed)
-    bronze = loaded_since(bronze_table(layout.bronze).read(spark), since)
+    progress = _progress_table(layout.refined)
+    bronze = loaded_since(bronze_table(layout.bronze).read(spark), since or _last_load(progress.read(spark), "loaded_until"))
+    # Taken before the refine, so what is loaded meanwhile is read next time.
+    loaded_until = _last_load(bronze, "ingest_date")
     refined = refine_batch(spark, bronze, silver, quarantine)
+    if loaded_until and since is None:
+        progress.append(spark.createDataFrame([(loaded_until,)], progress.schema))
     final_silver = silver.read(spark)
     write_report(final_silver, layout.validation_report, checks)
     gate = gate_from_report(spark.read.parquet(layout.validation_report), fail_on_error=fail_on_gate)

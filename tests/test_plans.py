@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventflow.cli import main
@@ -141,8 +142,6 @@ def test_refine_since_prunes_bronze_partitions(spark, scratch_dir):
 
 
 def test_flow_writes_report_and_gates_before_gold(spark, scratch_dir, small_tables):
-    import pytest
-
     from eventflow.jobs.inputs import message_log
     from eventflow.operators.expectations import QualityGateFailed
     from eventflow.plans.flow import FlowLayout, run_flow
@@ -156,6 +155,32 @@ def test_flow_writes_report_and_gates_before_gold(spark, scratch_dir, small_tabl
     assert not path_exists(spark, layout.gold_sales)
 
 
+def test_flow_refines_only_what_is_new(spark, scratch_dir, small_tables, monkeypatch):
+    from eventflow.jobs.inputs import message_log
+    from eventflow.plans import flow
+
+    layout, log = flow.FlowLayout(f"{scratch_dir}/lake"), message_log(small_tables)
+    messages = spark.read.parquet(f"{small_tables}/topic_messages.parquet").count()
+    progress = flow._progress_table(layout.refined)
+
+    def fail(*args, **options):
+        raise RuntimeError("made-up failure for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(flow, "refine_batch", fail)
+        with pytest.raises(RuntimeError):
+            flow.run_flow(spark, log, layout, fail_on_gate=False)
+    assert not progress.exists(spark)
+    # The failed run had ingested the messages; this one refines them.
+    second = flow.run_flow(spark, log, layout, fail_on_gate=False)
+    assert (second.ingested, second.refine.input_rows) == (0, messages)
+    (loaded_until,) = progress.read(spark).first()
+    # As if a later run had seen the next day: this day is not read again.
+    progress.append(spark.createDataFrame([(loaded_until + dt.timedelta(days=1),)], progress.schema))
+    assert flow.run_flow(spark, log, layout, fail_on_gate=False).refine.input_rows == 0
+    assert flow.run_flow(spark, log, layout, fail_on_gate=False, since=loaded_until).refine.input_rows == messages
+
+
 def test_commands_ingest_refine_and_gated_gold(spark, scratch_dir, small_tables):
     from eventflow.jobs.inputs import stream_path
     from eventflow.sources.lake import bronze_table
