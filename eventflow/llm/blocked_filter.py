@@ -58,16 +58,18 @@ def without_keys(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     join, so wide rows mostly stay where they are.
     """
     flag = fresh_name(df, "possible")
-    keys = keys.select(F.col(keys.columns[0]).alias("excluded_key"))
-    marked = with_possible(df, F.col(key), build_filter(keys, F.col("excluded_key")), flag)
+    excluded = fresh_name(df, "excluded_key")
+    keys = keys.select(F.col(keys.columns[0]).alias(excluded))
+    marked = with_possible(df, F.col(key), build_filter(keys, F.col(excluded)), flag)
     cleared = marked.where(~F.col(flag))
-    checked = marked.where(flag).join(keys, F.col(key) == F.col("excluded_key"), "left_anti")
+    checked = marked.where(flag).join(keys, F.col(key) == F.col(excluded), "left_anti")
     return cleared.unionByName(checked).drop(flag)
 
 
 def with_keys(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """The rows of ``df`` whose key is among ``keys``; only possible hits are shuffled."""
     flag = fresh_name(df, "possible")
-    keys = keys.select(F.col(keys.columns[0]).alias("wanted_key"))
-    marked = with_possible(df, F.col(key), build_filter(keys, F.col("wanted_key")), flag)
-    return marked.where(flag).drop(flag).join(keys, F.col(key) == F.col("wanted_key"), "left_semi")
+    wanted = fresh_name(df, "wanted_key")
+    keys = keys.select(F.col(keys.columns[0]).alias(wanted))
+    marked = with_possible(df, F.col(key), build_filter(keys, F.col(wanted)), flag)
+    return marked.where(flag).drop(flag).join(keys, F.col(key) == F.col(wanted), "left_semi")

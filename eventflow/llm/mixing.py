@@ -145,15 +145,15 @@ def _taken(doc_id: Column, rank: Column) -> Column:
     return below | F.coalesce(F.array_contains("fillers", doc_id), F.lit(False))
 
 
-def mix_sources(docs: DataFrame, seed: int = 0, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``mix``: ``size``, ``source_size``, ``target`` and ``copies``.
+def mix_sources(docs: DataFrame, seed: int = 0, doc_id: str = "doc_id", source: str = "source", text: str = "text", into: str = "mix") -> DataFrame:
+    """``docs`` with a struct column ``into``: ``size``, ``source_size``, ``target`` and ``copies``.
 
     ``copies`` says how often the mix takes the document, 0 to 3 times. Null,
     empty and blank texts have size 0; a null source is a source of its own;
-    rows that repeat an id are taken alike. An existing ``mix`` column is
+    rows that repeat an id are taken alike. An existing column ``into`` is
     replaced.
     """
-    docs = docs.drop("mix")
+    docs = docs.drop(into)
     plan = plan_mix(docs, seed, doc_id, source, text).withColumnRenamed("source", "plan_source")
     packed = docs.select(
         F.struct("*").alias("doc"), F.col(source).alias("source"), F.col(doc_id).alias("id"), word_count(F.col(text)).alias("size"), seeded_key(seed, doc_id).alias("key")
@@ -161,11 +161,13 @@ def mix_sources(docs: DataFrame, seed: int = 0, doc_id: str = "doc_id", source:
     rank = _rank(F.col("key"), F.col("size"), F.col("scale"))
     copies = F.least(F.lit(MAX_COPIES), F.col("whole") + _taken(F.col("id"), rank).cast("int")).cast("int")
     return packed.join(plan, F.col("source").eqNullSafe(F.col("plan_source"))).select(
-        "doc.*", F.struct("size", "source_size", "target", copies.alias("copies")).alias("mix")
+        "doc.*", F.struct("size", "source_size", "target", copies.alias("copies")).alias(into)
     )
 
 
 def take_mix(docs: DataFrame) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as ``mix_sources`` takes it."""
-    mixed = mix_sources(docs).where("mix.copies > 0")
-    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("mix.copies"))).alias(fresh_name(docs, "copy")))
+    mix = fresh_name(docs, "mix")
+    copies = F.col(mix).getField("copies")
+    mixed = mix_sources(docs, into=mix).where(copies > 0)
+    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), copies)).alias(fresh_name(docs, "copy")))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from eventflow.llm.frames import fields
+from eventflow.llm.frames import fields, fresh_name
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -233,20 +233,20 @@ def _findings(text: str | None) -> dict:
     return counts | {"base_sha256": digest, "spans": as_text(spans), "n_disguised": len(hidden), "clean_text": redact(text, spans) if spans else None}
 
 
-def find_personal_data(docs: DataFrame, text: str = "text", findings: tuple[str, ...] = tuple(FINDINGS.names)) -> DataFrame:
-    """``docs`` with a struct column ``personal``, or the chosen ``findings`` in it.
+def find_personal_data(docs: DataFrame, text: str = "text", findings: tuple[str, ...] = tuple(FINDINGS.names), into: str = "personal") -> DataFrame:
+    """``docs`` with a struct column ``into``, or the chosen ``findings`` in it.
 
     ``n_email``, ``n_ip``, ``n_card`` and ``n_phone`` count what is written
     plainly and ``base_sha256`` is the digest of those spans; ``n_disguised``
     counts the rest; ``spans`` lists all; ``clean_text`` is the text with
     every span replaced, null where nothing was found. Offsets count
     characters from 0, ends excluded. A null text is empty. An existing
-    ``personal`` column is replaced.
+    column ``into`` is replaced.
     """
-    docs = docs.drop("personal")
+    docs = docs.drop(into)
     own = StructType([FINDINGS[name] for name in findings])
     arrow = to_arrow_schema(own)
-    schema = StructType([*docs.schema.fields, StructField("personal", own)])
+    schema = StructType([*docs.schema.fields, StructField(into, own)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -255,16 +255,17 @@ def find_personal_data(docs: DataFrame, text: str = "text", findings: tuple[str,
                 part = batch.slice(first, 500)
                 rows = [_findings(t) for t in texts.slice(first, 500).to_pylist()]
                 found = pa.array([{name: row[name] for name in findings} for row in rows], pa.struct(arrow))
-                yield pa.RecordBatch.from_arrays([*part.columns, found], names=[*part.schema.names, "personal"])
+                yield pa.RecordBatch.from_arrays([*part.columns, found], names=[*part.schema.names, into])
 
     return docs.mapInArrow(run, schema)
 
 
 def remove_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind, and ``n_chars`` brought up to date."""
-    found = find_personal_data(docs, findings=("clean_text",))
-    changed = F.col("personal.clean_text").isNotNull()
-    new = {"text": F.coalesce("personal.clean_text", "text")}
+    personal = fresh_name(docs, "personal")
+    found = find_personal_data(docs, findings=("clean_text",), into=personal)
+    clean_text = F.col(personal).getField("clean_text")
+    new = {"text": F.coalesce(clean_text, "text")}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(changed, F.char_length("personal.clean_text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(clean_text.isNotNull(), F.char_length(clean_text)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
     return found.withColumns(new).select(*docs.columns)
