@@ -154,3 +154,17 @@ def test_wrongly_typed_fields_and_trailing_text(spark):
         fields, kind = parse(payloads[offset])
         assert repr([row[f] for f in FIELDS]) == repr([fields[f] for f in FIELDS]), payloads[offset]
         assert kinds.get(offset) == kind, payloads[offset]
+
+
+def test_kafka_log_options():
+    from eventflow.sources.messages import MessageLog
+
+    log = MessageLog.kafka("broker:9092", "clicks", startingOffsets="latest")
+    assert log.is_kafka and log.path is None
+    assert log.options == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "clicks",
+        "startingOffsets": "latest",
+        "failOnDataLoss": "false",
+    }
+    assert MessageLog.kafka("broker:9092", "clicks").options["startingOffsets"] == "earliest"

@@ -220,3 +220,16 @@ def test_gold_tables_equal_the_standalone_metrics(spark, scratch_dir, odd_tables
     assert not diff(spark_rows(sales.read(spark)), spark_rows(sales_by_category_daily(silver)))
     assert not diff(spark_rows(funnel.read(spark)), spark_rows(funnel_daily(silver)))
     assert (counts.sales_rows, counts.funnel_rows) == (sales.read(spark).count(), funnel.read(spark).count())
+
+
+def test_report_on_a_row_sample_stays_near_the_whole_table(spark, small_tables):
+    from eventflow.operators.expectations import sample_rows, validation_report
+
+    silver, fraction = spark.read.parquet(f"{small_tables}/silver_events.parquet"), 0.3
+    rows = silver.count()
+    whole = {(r["expectation"], r["column"]): r for r in validation_report(silver).collect()}
+    for r in validation_report(sample_rows(silver, fraction)).collect():
+        sampled = r["element_count"]
+        assert abs(sampled - fraction * rows) <= 4 * (rows * fraction * (1 - fraction)) ** 0.5
+        share = whole[r["expectation"], r["column"]]["unexpected_percent"] / 100
+        assert abs(r["unexpected_percent"] / 100 - share) <= 4 * (share * (1 - share) / sampled) ** 0.5 + 1e-4
