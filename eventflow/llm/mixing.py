@@ -4,28 +4,40 @@ Each source gets a share of all words by its weight, at most three times its
 own words. A source's documents are first taken whole as often as the target
 allows; the rest of the target is filled by a sample with unequal chances. A
 document with chance p and a random number u gets the rank
-(u / (1 - u)) / (p / (1 - p)), and the lowest ranks are taken until the words
-are reached. Longer documents have higher chances (``LENGTH_POWER``).
-
-The plan is one small row per source, so applying it moves no text. The cut in
-the ranks is found from a histogram and one slice of ranks, never by sorting a
-whole source in one task. All chances depend only on the seed and the
-document's id, so reruns agree.
+(u / (1 - u)) / (p / (1 - p)). In the order of ranks, each document is taken
+that still fits the rest of the target; one that is too long is passed over.
+Longer documents have higher chances (``LENGTH_POWER``).
+
+The plan is one small row per source, so applying it moves no text. A histogram
+of the ranks says how far all documents fit, and only the slice of ranks after
+that is gone through one by one, so no task sorts a whole source. This repeats
+with the documents that fit what is left, until there are none. All chances
+depend only on the seed and the document's id, so reruns agree.
 """
 
 from __future__ import annotations
 
+import math
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from pyspark.sql.window import Window
 
-from eventflow.llm.frames import fresh_name, seeded_key, stored
+from eventflow.llm.frames import fields, fresh_name, seeded_key, stored
 
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
 LENGTH_POWER = 0.5
 RANK_STEPS = 4096
-FILLERS = 3
+#: Documents of a source that one task goes through at a time, besides those of one rank step.
+SLICE_DOCS = 10_000
+
+#: Ranks from ``first`` to before ``end``, of which documents of up to ``longest`` words are taken.
+RANGE = fields(first=DoubleType(), end=DoubleType(), longest=DoubleType())
 
 
 def word_count(text: Column) -> Column:
@@ -72,7 +84,7 @@ def plan_mix(docs: DataFrame, seed: int = 0, doc_id: str = "doc_id", source: str
     """One row per source: its size and target, and which of its documents are taken how often."""
     spark = docs.sparkSession
     slim = docs.select(
-        F.col(source).alias("source"), F.col(doc_id).alias("id"), word_count(F.col(text)).alias("size"), seeded_key(seed, doc_id).alias("key")
+        F.col(source).alias("source"), word_count(F.col(text)).alias("size"), seeded_key(seed, doc_id).alias("key")
     )
     slim = stored(spark, slim, "sizes")
     spread = F.round(F.pow(F.col("size").cast("double"), 1 + LENGTH_POWER)).cast("decimal(38,0)")
@@ -82,67 +94,74 @@ def plan_mix(docs: DataFrame, seed: int = 0, doc_id: str = "doc_id", source: str
     targets = targets.withColumn("rest", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size")))
     targets = stored(spark, targets.withColumn("scale", F.coalesce(F.try_divide("rest", "spread"), F.lit(0.0))).drop("spread"), "targets")
 
-    ranked = slim.join(targets.withColumnRenamed("source", "target_source"), F.col("source").eqNullSafe(F.col("target_source"))).select(
-        "source", "id", "size", "rest", _rank(F.col("key"), F.col("size"), F.col("scale")).alias("rank")
+    start = [F.col("rest").alias("gap"), F.lit(-math.inf).alias("next"), F.array().cast(ArrayType(RANGE)).alias("ranges")]
+    plan = stored(spark, targets.select("source", "source_size", "target", "whole", "scale", *start), "plan")
+    while True:
+        taken = stored(spark, _next_ranges(slim, plan), "ranges")
+        if taken.isEmpty():
+            return plan.drop("gap", "next")
+        taken = taken.select(F.col("source").alias("taken_source"), F.struct("gap", "next", "ranges").alias("taken"))
+        plan = plan.join(taken, F.col("source").eqNullSafe(F.col("taken_source")), "left").select(
+            *[c for c in plan.columns if c not in ("gap", "next", "ranges")],
+            F.coalesce("taken.gap", "gap").alias("gap"),
+            F.coalesce("taken.next", "next").alias("next"),
+            F.when(F.col("taken").isNull(), F.col("ranges")).otherwise(F.concat("ranges", "taken.ranges")).alias("ranges"),
+        )
+        plan = stored(spark, plan, "plan")
+
+
+def _next_ranges(slim: DataFrame, plan: DataFrame) -> DataFrame:
+    """For each source with documents that fit its gap: the next ``ranges`` to take, the ``gap`` after them and the ``next`` rank."""
+    state = plan.select(F.col("source").alias("plan_source"), "scale", "gap", "next")
+    ranked = slim.join(state, F.col("source").eqNullSafe(F.col("plan_source"))).select(
+        "source", "size", "gap", "next", _rank(F.col("key"), F.col("size"), F.col("scale")).alias("rank")
     )
-    ranked = ranked.withColumn("step", F.floor(F.col("rank") * RANK_STEPS))
-    steps = ranked.groupBy("source", "step", "rest").agg(F.sum("size").alias("words"))
-    before = F.sum("words").over(Window.partitionBy("source").orderBy("step")) - F.col("words")
-    cut_step = (
-        steps.withColumn("before", before)
-        .where("before <= rest")
-        .groupBy(F.col("source").alias("cut_source"))
-        .agg(F.max(F.struct("step", "before")).alias("cut"))
+    waiting = ranked.where("size > 0 and size <= gap and rank >= next").withColumn("step", F.floor(F.col("rank") * RANK_STEPS))
+    steps = waiting.groupBy("source", "step", "gap").agg(F.sum("size").alias("words"), F.count("*").alias("n"))
+    upto = Window.partitionBy("source").orderBy("step")
+    before = steps.select(
+        "source", "step", "gap", (F.sum("words").over(upto) - F.col("words")).alias("before"), (F.sum("n").over(upto) - F.col("n")).alias("earlier")
     )
-    at_cut = ranked.join(cut_step, F.col("source").eqNullSafe(F.col("cut_source")) & (F.col("step") == F.col("cut.step")))
-    upto = F.col("cut.before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank", "id").rowsBetween(Window.unboundedPreceding, 0))
-    last = (
-        at_cut.withColumn("upto", upto)
-        .groupBy(F.col("source").alias("last_source"))
-        .agg(
-            F.max(F.when(F.col("upto") <= F.col("rest"), F.struct("rank", "id", "upto"))).alias("last"),
-            F.first("cut").alias("cut"),
-        )
+    # All documents before this step fit.
+    cut = F.max(F.when(F.col("before") <= F.col("gap"), F.struct("step", "before", "earlier"))).over(Window.partitionBy("source"))
+    slices = (
+        before.withColumn("cut", cut)
+        .where((F.col("step") >= F.col("cut.step")) & (F.col("earlier") < F.col("cut.earlier") + SLICE_DOCS))
+        .groupBy(F.col("source").alias("slice_source"))
+        .agg(F.min("step").alias("first_step"), F.max("step").alias("last_step"), F.first("cut.before").alias("before"))
     )
-    plan = targets.join(last, F.col("source").eqNullSafe(F.col("last_source")), "left").select(
-        "source",
-        "source_size",
-        "target",
-        "whole",
-        "scale",
-        F.col("cut.step").alias("cut_step"),
-        F.col("last.rank").alias("last_rank"),
-        F.col("last.id").alias("last_id"),
-        (F.col("rest") - F.coalesce("last.upto", "cut.before", F.lit(0))).alias("gap"),
+    in_slice = F.col("source").eqNullSafe(F.col("slice_source")) & F.col("step").between(F.col("first_step"), F.col("last_step"))
+    state_type = StructType([slim.schema["source"], StructField("gap", DoubleType()), StructField("next", DoubleType()), StructField("ranges", ArrayType(RANGE))])
+    return (
+        waiting.join(slices, in_slice)
+        .select("source", "rank", F.col("size").cast("double").alias("size"), "gap", "next", F.col("before").cast("double").alias("before"), "last_step")
+        .groupBy("source")
+        .applyInArrow(_take_in_order, state_type)
     )
-    plan = stored(spark, plan.withColumn("fillers", F.array().cast("array<bigint>")), "plan")
-    # The cut stops at the first document that is too long. The longest that
-    # still fits is added, a few times over, so that little of the gap is left.
-    for _ in range(FILLERS):
-        untaken = ~_taken(F.col("id"), _rank(F.col("key"), F.col("size"), F.col("scale")))
-        filler = (
-            slim.join(plan.withColumnRenamed("source", "plan_source"), F.col("source").eqNullSafe(F.col("plan_source")))
-            .where(untaken & (F.col("size") > 0) & (F.col("size") <= F.col("gap")))
-            .groupBy(F.col("source").alias("filler_source"))
-            .agg(F.max(F.struct("size", "id")).alias("filler"))
-        )
-        plan = plan.join(filler, F.col("source").eqNullSafe(F.col("filler_source")), "left").select(
-            *[c for c in plan.columns if c not in ("gap", "fillers")],
-            (F.col("gap") - F.coalesce("filler.size", F.lit(0))).alias("gap"),
-            F.array_compact(F.array_append("fillers", F.col("filler.id"))).alias("fillers"),
-        )
-        plan = stored(spark, plan, "plan")
-    return plan
 
 
-def _taken(doc_id: Column, rank: Column) -> Column:
-    """Whether the sample takes a document, by the plan's columns beside it."""
-    step = F.floor(rank * RANK_STEPS)
-    in_step = (step == F.col("cut_step")) & F.coalesce(
-        (rank < F.col("last_rank")) | ((rank == F.col("last_rank")) & (doc_id <= F.col("last_id"))), F.lit(False)
-    )
-    below = F.coalesce((step < F.col("cut_step")) | in_step, F.lit(False))
-    return below | F.coalesce(F.array_contains("fillers", doc_id), F.lit(False))
+def _take_in_order(slice_rows: pa.Table) -> pa.Table:
+    """Go through one source's slice by rank and take what fits; equal ranks are taken together or not at all."""
+    one = slice_rows.slice(0, 1).to_pylist()[0]
+    longest, gap, first = one["gap"], one["gap"] - one["before"], one["next"]
+    end = (one["last_step"] + 1) / RANK_STEPS
+    ranges = []
+    rows = slice_rows.select(["rank", "size"]).sort_by("rank")
+    for rank, same in groupby(zip(rows["rank"].to_pylist(), rows["size"].to_pylist(), strict=True), lambda row: row[0]):
+        size = sum(size for _, size in same if size <= longest)
+        if size <= gap:
+            gap -= size
+        else:
+            ranges.append({"first": first, "end": rank, "longest": longest})
+            first, longest = math.nextafter(rank, math.inf), gap
+    ranges.append({"first": first, "end": end, "longest": longest})
+    columns = [slice_rows["source"].slice(0, 1), pa.array([gap]), pa.array([end]), pa.array([ranges], pa.list_(pa.struct(to_arrow_schema(RANGE))))]
+    return pa.table(columns, names=["source", "gap", "next", "ranges"])
+
+
+def _taken(size: Column, rank: Column) -> Column:
+    """Whether the sample takes a document, by the plan's ``ranges`` beside it."""
+    return (size > 0) & F.exists("ranges", lambda r: (rank >= r["first"]) & (rank < r["end"]) & (size <= r["longest"]))
 
 
 def mix_sources(docs: DataFrame, seed: int = 0, doc_id: str = "doc_id", source: str = "source", text: str = "text", into: str = "mix") -> DataFrame:
@@ -156,13 +175,12 @@ def mix_sources(docs: DataFrame, seed: int = 0, doc_id: str = "doc_id", source:
     docs = docs.drop(into)
     plan = plan_mix(docs, seed, doc_id, source, text).withColumnRenamed("source", "plan_source")
     packed = docs.select(
-        F.struct("*").alias("doc"), F.col(source).alias("source"), F.col(doc_id).alias("id"), word_count(F.col(text)).alias("size"), seeded_key(seed, doc_id).alias("key")
+        F.struct("*").alias("doc"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), seeded_key(seed, doc_id).alias("key")
     )
     rank = _rank(F.col("key"), F.col("size"), F.col("scale"))
-    copies = F.least(F.lit(MAX_COPIES), F.col("whole") + _taken(F.col("id"), rank).cast("int")).cast("int")
-    return packed.join(plan, F.col("source").eqNullSafe(F.col("plan_source"))).select(
-        "doc.*", F.struct("size", "source_size", "target", copies.alias("copies")).alias(into)
-    )
+    copies = F.least(F.lit(MAX_COPIES), F.col("whole") + _taken(F.col("size"), rank).cast("int")).cast("int")
+    mix = F.struct("size", "source_size", "target", copies.alias("copies")).alias("mix")
+    return packed.join(plan, F.col("source").eqNullSafe(F.col("plan_source"))).select("doc", mix).select("doc.*", F.col("mix").alias(into))
 
 
 def take_mix(docs: DataFrame) -> DataFrame:
