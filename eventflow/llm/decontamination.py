@@ -3,9 +3,9 @@
 A mask names six words of a short window and ignores the others, so a window
 with some words replaced still gives the same hash under a mask that ignores
 them. Hashes of the benchmark's windows and of the documents' windows are
-joined. All hits of one document and item at the same shift are then put
-together: the words they name are equal one by one, and their number says how
-much of the item the document holds.
+joined. A hit only says where in a document an item may begin. There the item
+is compared with the document word by word, and the number of equal words says
+how much of the item the document holds.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import ArrayType, LongType
 
-from eventflow.llm.blocked_filter import without_keys
+from eventflow.llm.blocked_filter import with_keys, without_keys
 from eventflow.llm.frames import fields, stored
 from eventflow.llm.textarrays import text_slices, whole_windows, windows, words_of
 
@@ -31,6 +31,10 @@ SPAN = 8
 LEAK_WORDS = 13
 LEAK_SHARE = 0.8
 
+#: In longer items single common words agree by chance, so there only equal
+#: words beside another equal word count. All words of a hit are such words.
+LONG_ITEM = 64
+
 #: Bits of the filter that keeps most windows of documents out of the join.
 FILTER_BITS = 1 << 24
 
@@ -87,6 +91,35 @@ def _filter_bits(item_seeds: DataFrame) -> np.ndarray:
     return bits
 
 
+def _own_key(key: str, text: str) -> Column:
+    """The row's id, or a hash of its text if it has none."""
+    return F.coalesce(F.col(key).cast("long"), F.xxhash64(text))
+
+
+def word_lists(table: DataFrame) -> DataFrame:
+    """``key`` and ``id`` of ``table(key, id, text)`` with the hashes of the text's ``words`` in order."""
+    schema = fields(key=LongType(), id=LongType(), words=ArrayType(LongType()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch.column(2)):
+                words = words_of(texts, lower=True)
+                lists = pa.ListArray.from_arrays(pa.array(words.first, pa.int32()), pa.array(words.hashes.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([*(c.slice(texts.rows.start, len(texts)) for c in batch.columns[:2]), lists], names=schema.names)
+
+    return table.select("key", "id", "text").mapInArrow(run, schema)
+
+
+def _equal_words(words: DataFrame) -> DataFrame:
+    """``words(doc_words, item_words, first_word, ...)`` with the number of ``equal_words`` when the item begins at ``first_word``."""
+    doc = F.slice("doc_words", F.greatest(F.col("first_word"), F.lit(0)).cast("int") + 1, F.size("item_words"))
+    item = F.slice("item_words", F.greatest(-F.col("first_word"), F.lit(0)).cast("int") + 1, F.size("item_words"))
+    compared = words.withColumn("equal", F.zip_with(doc, item, lambda a, b: F.coalesce(a == b, F.lit(False))))
+    beside = F.filter("equal", lambda e, i: e & (F.coalesce(F.get("equal", i - 1), F.lit(False)) | F.coalesce(F.get("equal", i + 1), F.lit(False))))
+    alone = F.filter("equal", lambda e: e)
+    return compared.withColumn("equal_words", F.size(F.when(F.size("item_words") > LONG_ITEM, beside).otherwise(alone)).cast("long"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text") -> DataFrame:
     """Which documents hold which benchmark items: ``doc_id``, ``item_id``, ``equal_words``, ``item_words``, ``first_word``.
 
@@ -95,23 +128,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", it
     where in the document the item would begin.
     """
     spark = docs.sparkSession
-    items = stored(spark, seeds(benchmark, item_id, text), "seeds").select(
-        "mask", "seed", F.col("id").alias("item_id"), F.col("place").alias("item_place"), F.col("words").alias("item_words")
+    docs, benchmark = (
+        table.select(_own_key(key, text).alias("key"), F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+        for table, key in ((docs, doc_id), (benchmark, item_id))
     )
-    hits = seeds(docs, doc_id, text, _filter_bits(items)).select("seed", F.col("id").alias("doc_id"), "place")
-    named = F.element_at(F.array(*[F.array(*map(F.lit, mask)) for mask in MASKS]), (F.col("mask") + 1).cast("int"))
-    equal = (
-        hits.join(items, "seed")
-        .select("doc_id", "item_id", "item_words", (F.col("place") - F.col("item_place")).alias("first_word"), "item_place", F.explode(named).alias("named"))
-        .groupBy("doc_id", "item_id", "item_words", "first_word", (F.col("item_place") + F.col("named")).alias("word"))
-        .agg(F.lit(1).alias("one"))
+    items = stored(spark, seeds(benchmark, "key", "text"), "seeds")
+    hits = seeds(docs, "key", "text", _filter_bits(items)).select("seed", F.col("id").alias("doc_key"), "place")
+    places = hits.join(items.select("seed", F.col("id").alias("item_key"), F.col("place").alias("item_place")), "seed")
+    places = stored(spark, places.select("doc_key", "item_key", (F.col("place") - F.col("item_place")).alias("first_word")).distinct(), "places")
+    item_words = word_lists(benchmark).select(F.col("key").alias("item_key"), F.col("id").alias("item_id"), F.col("words").alias("item_words"))
+    found_docs = with_keys(docs, "key", places.select("doc_key").distinct())
+    doc_words = word_lists(found_docs).select(F.col("key").alias("doc_key"), F.col("id").alias("doc_id"), F.col("words").alias("doc_words"))
+    compared = _equal_words(places.join(item_words, "item_key").join(doc_words, "doc_key")).select(
+        "doc_key", "doc_id", "item_key", "item_id", "equal_words", F.size("item_words").cast("long").alias("item_words"), "first_word"
     )
-    shifts = equal.groupBy("doc_id", "item_id", "item_words", "first_word").agg(F.count("*").alias("equal_words"))
     enough = F.least(F.lit(LEAK_WORDS), F.ceil(LEAK_SHARE * F.col("item_words")))
     best = F.max(F.struct("equal_words", -F.col("first_word"))).alias("best")
     return (
-        shifts.where(F.col("equal_words") >= enough)
-        .groupBy("doc_id", "item_id", "item_words")
+        compared.where(F.col("equal_words") >= enough)
+        .groupBy("doc_key", "doc_id", "item_key", "item_id", "item_words")
         .agg(best)
         .select("doc_id", "item_id", F.col("best.equal_words"), "item_words", (-F.col("best.col2")).alias("first_word"))
     )
