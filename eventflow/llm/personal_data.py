@@ -153,9 +153,6 @@ def _sign(match: re.Match) -> str:
     return "." if match[1].strip().lower() == "dot" else "@"
 
 
-_RARE_DIGIT_WORDS = [word for word in DIGIT_WORDS if word not in ("oh", "one")]
-
-
 def _transducers(text: str) -> Iterator[tuple[re.Pattern, object]]:
     """The rewritings that this text may need; a few plain searches rule most out."""
     if not text.isascii():
@@ -165,7 +162,7 @@ def _transducers(text: str) -> Iterator[tuple[re.Pattern, object]]:
 
 def _may_apply(pattern: re.Pattern, text: str, lower: str) -> bool:
     if pattern is _SPELLED:
-        return any(word in lower for word in _RARE_DIGIT_WORDS) and sum(lower.count(word) for word in DIGIT_WORDS) >= 3
+        return any(word in lower for word in DIGIT_WORDS)
     if pattern is _BARE_AT or pattern is _BARE_DOT:
         return " dot " in lower
     if pattern is _SPACED_AT:
