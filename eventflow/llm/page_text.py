@@ -39,6 +39,8 @@ BLOCK_TAGS = frozenset(
     td tfoot th thead title tr ul""".split()
 )
 RAW_TAGS = frozenset("script style textarea noscript template iframe svg object".split())
+#: Of these, the ones that run to the end of the page if they are never closed.
+ENDLESS_TAGS = frozenset("script style textarea".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 LEFT_OUT_TAGS = frozenset("nav menu footer aside form head dialog button select".split())
 #: Words of class names, ids and roles that mark what is not main text.
@@ -70,7 +72,7 @@ def page_lines(source: str) -> list[tuple[str, int]]:
     White space inside a block is one space. Elements that are never closed
     end with the element around them.
     """
-    lines, pieces = [], []
+    lines, pieces, unclosed = [], [], set()
     stack = [("", PLAIN)]
     at, end = 0, len(source)
 
@@ -97,8 +99,15 @@ def page_lines(source: str) -> list[tuple[str, int]]:
         at = match.end()
         tag = (match["tag"] or "").lower()
         if tag in RAW_TAGS and not match["close"]:
+            if tag in unclosed or (tag == "svg" and match["rest"].endswith("/")):
+                continue
             closing = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(source, at)
-            at = closing.end() if closing else end
+            if closing:
+                at = closing.end()
+            elif tag in ENDLESS_TAGS:
+                at = end
+            else:
+                unclosed.add(tag)
         elif tag == "br":
             pieces.append(" ")
         elif tag in BLOCK_TAGS:
