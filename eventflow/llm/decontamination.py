@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from eventflow.llm.blocked_filter import with_keys, without_keys
-from eventflow.llm.frames import fields, stored
+from eventflow.llm.frames import fields, fresh_name, stored
 from eventflow.llm.textarrays import text_slices, whole_windows, windows, words_of
 
 #: Word positions that each mask compares. The first still hits when every
@@ -153,6 +153,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", it
 
 
 def remove_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    leaks = stored(docs.sparkSession, find_leaks(docs, benchmark).select("doc_id").distinct(), "leaks")
-    return without_keys(docs, "doc_id", leaks)
+    """``docs`` without the documents that hold a benchmark item, also those without an id."""
+    key = fresh_name(docs, "own_key")
+    keyed = docs.withColumn(key, _own_key("doc_id", "text"))
+    leaks = stored(docs.sparkSession, find_leaks(keyed, benchmark, doc_id=key).select("doc_id").distinct(), "leaks")
+    return without_keys(keyed, key, leaks).drop(key)
