@@ -134,17 +134,17 @@ def shingle_sets(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(F.col(doc_id).cast("long").alias("id"), text).mapInArrow(run, schema)
 
 
-def links_within(ids: np.ndarray, items: np.ndarray, begins: np.ndarray, asks: np.ndarray) -> tuple[list, np.ndarray]:
+def links_within(ids: np.ndarray, items: np.ndarray, begins: np.ndarray, asks: np.ndarray, joined: np.ndarray) -> tuple[list, np.ndarray]:
     """Links that connect what is similar in one group of sets, and which members are connected with the first.
 
     ``items[begins[i]:begins[i + 1]]`` is the set of ``ids[i]``. Members that
-    ask are compared with all others. Members that don't ask come first and
-    are known to be connected. Whoever is connected with the first member need
-    not ask: its other links are found from their far side.
+    ask are compared with all others. The first member is the bucket's leader,
+    and those ``joined`` are known to be connected with it. Whoever is connected
+    with the leader need not ask: its other links are found from their far side.
     """
     _, codes = np.unique(items, return_inverse=True)
     sizes = np.diff(begins)
-    own = np.where(asks, np.arange(len(ids)), 0)
+    own = np.where(joined, 0, np.arange(len(ids)))
     flag = np.zeros(len(items), np.int64)
     links = []
     for i in np.flatnonzero(asks):
@@ -167,7 +167,7 @@ FOUND = fields(a=LongType(), b=LongType(), bucket=LongType())
 
 
 def _compare_groups(members: DataFrame) -> DataFrame:
-    """Compare the sets of each group of ``members(group, asks, id, items, bucket, parts)`` inside one task.
+    """Compare the sets of each group of ``members(group, asks, joined, id, items, bucket, parts)`` inside one task.
 
     Returns links ``a``, ``b``; and for a bucket dealt over several parts also
     its members that have no connection with the first, as ``a`` with a null ``b``.
@@ -188,21 +188,21 @@ def _compare_groups(members: DataFrame) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.RecordBatch:
         table = table.combine_chunks()
-        groups, ids, asks, parts, bucket = (table[c].to_numpy() for c in ("group", "id", "asks", "parts", "bucket"))
+        groups, ids, asks, joins, parts, bucket = (table[c].to_numpy() for c in ("group", "id", "asks", "joined", "parts", "bucket"))
         lists = table["items"].chunk(0)
         items, begins = lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
         borders = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1], [True]]))
         out = []
         for first, last in zip(borders[:-1], borders[1:], strict=True):
             own = begins[first : last + 1]
-            links, joined = links_within(ids[first:last], items[own[0] : own[-1]], own - own[0], asks[first:last])
+            links, joined = links_within(ids[first:last], items[own[0] : own[-1]], own - own[0], asks[first:last], joins[first:last])
             out += [(a, b, bucket[first]) for a, b in links]
             if parts[first] > 1:
                 out += [(a, None, bucket[first]) for a in ids[first:last][~joined]]
         columns = zip(*out, strict=True) if out else ([], [], [])
         return pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64()) for c in columns], names=FOUND.names)
 
-    columns = ["group", "asks", "id", "items", "bucket", "parts"]
+    columns = ["group", "asks", "joined", "id", "items", "bucket", "parts"]
     return members.select(columns).repartition("group").sortWithinPartitions("group", "asks", "id").mapInArrow(run, FOUND)
 
 
@@ -213,14 +213,14 @@ def _bucket_links(spark: SparkSession, members: DataFrame, sets: DataFrame, grou
     bucket's smallest id) and ``total`` (its shingles). A bucket of more than
     ``group_shingles`` is dealt over parts. Each part is first compared in
     itself and with the bucket's leader; then only the members without a
-    connection to the leader are compared with every part. So a large group of
-    copies costs in proportion to its size.
+    connection to the leader are compared with every part, each other included.
+    So a large group of copies of the leader costs in proportion to its size.
     """
     dealt = members.withColumn("parts", F.ceil(F.col("total") / group_shingles).cast("long"))
     part = F.pmod(F.xxhash64("id"), F.col("parts"))
     everywhere = F.when(F.col("id") == F.col("leader"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(part))
     rows = dealt.select("*", F.explode(everywhere).alias("part"))
-    rows = rows.select(F.xxhash64("bucket", "part").alias("group"), F.lit(True).alias("asks"), "id", "bucket", "parts")
+    rows = rows.select(F.xxhash64("bucket", "part").alias("group"), F.lit(True).alias("asks"), F.lit(False).alias("joined"), "id", "bucket", "parts")
     found = stored(spark, _compare_groups(rows.join(sets, "id")), "links")
     links = found.where("b is not null").select("a", "b")
     unjoined = found.where("b is null").select("bucket", F.col("a").alias("id")).distinct()
@@ -228,24 +228,26 @@ def _bucket_links(spark: SparkSession, members: DataFrame, sets: DataFrame, grou
         return links
     unjoined = unjoined.join(dealt, ["bucket", "id"])
     asked = unjoined.groupBy("bucket").agg(F.ceil(F.sum("n") / group_shingles).cast("long").alias("ask_parts"))
+    ask_part = F.pmod(F.xxhash64("id"), F.col("ask_parts"))
     asking = unjoined.join(asked, "bucket").select(
         "bucket",
         "id",
-        "parts",
         F.lit(True).alias("asks"),
-        F.pmod(F.xxhash64("id"), F.col("ask_parts")).alias("ask_part"),
+        F.lit(False).alias("joined"),
+        ask_part.alias("ask_part"),
         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
     )
-    answering = dealt.join(asked, "bucket").join(unjoined.select("bucket", "id"), ["bucket", "id"], "left_anti").select(
-        "bucket",
-        "id",
-        "parts",
-        F.lit(False).alias("asks"),
-        F.explode(F.sequence(F.lit(0), F.col("ask_parts") - 1)).alias("ask_part"),
-        part.alias("part"),
+    apart = unjoined.select("bucket", "id", F.lit(True).alias("apart"))
+    answering = (
+        dealt.join(asked, "bucket")
+        .join(apart, ["bucket", "id"], "left")
+        .select("bucket", "id", "apart", everywhere.alias("places"), ask_part.alias("own_ask_part"), F.explode(F.sequence(F.lit(0), F.col("ask_parts") - 1)).alias("ask_part"))
+        # Where a member asks, it is already there.
+        .where("apart is null or ask_part <> own_ask_part")
+        .select("bucket", "id", F.lit(False).alias("asks"), F.col("apart").isNull().alias("joined"), "ask_part", F.explode("places").alias("part"))
     )
     rows = asking.unionByName(answering).select(
-        F.xxhash64("bucket", "part", "ask_part").alias("group"), "asks", "id", "bucket", F.lit(1).cast("long").alias("parts")
+        F.xxhash64("bucket", "part", "ask_part").alias("group"), "asks", "joined", "id", "bucket", F.lit(1).cast("long").alias("parts")
     )
     return links.unionByName(_compare_groups(rows.join(sets, "id")).select("a", "b"))
 
