@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of tables: ``documents``, ``pages`` and ``benchmark``, one Parquet table each.
+"""Corpus jobs over a folder of tables: ``documents``, ``pages``, ``benchmark`` and ``embeddings``, one Parquet table each.
 
 Every job takes a session and the folder and returns one result DataFrame.
 """
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from eventflow.llm import language_model, near_duplicates, page_text, perplexity, warc
 from eventflow.llm.decontamination import find_leaks
 from eventflow.llm.mixing import mix_sources
+from eventflow.llm.nearest_vectors import nearest_vectors
 from eventflow.llm.personal_data import FINDINGS, find_personal_data
 from eventflow.llm.token_counts import count_section_tokens, default_tokenizer
 from eventflow.workspace import run_folder
@@ -70,3 +71,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def section_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens each line of each document has."""
     return count_section_tokens(_table(spark, folder, "documents"), default_tokenizer())
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors most like each vector whose id is a multiple of 100, searched among all."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 100 == 0))
