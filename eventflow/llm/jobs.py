@@ -13,6 +13,7 @@ from eventflow.llm.decontamination import find_leaks
 from eventflow.llm.mixing import mix_sources
 from eventflow.llm.nearest_vectors import nearest_vectors
 from eventflow.llm.personal_data import FINDINGS, find_personal_data
+from eventflow.llm.token_alignment import link_tokens
 from eventflow.llm.token_counts import count_section_tokens, default_tokenizer
 from eventflow.workspace import run_folder
 
@@ -77,3 +78,8 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten vectors most like each vector whose id is a multiple of 100, searched among all."""
     vectors = _table(spark, folder, "embeddings")
     return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def linked_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are."""
+    return link_tokens(_table(spark, folder, "documents"))
