@@ -17,6 +17,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -127,7 +128,7 @@ class Alignment:
 
     def align(self, first: list[list[int]], second: list[list[int]]) -> Aligned:
         """Align each document's tokens; both lists of a document cover the same bytes."""
-        a, b = (np.fromiter((i for ids in side for i in ids), np.int64, sum(map(len, side))) for side in (first, second))
+        a, b = (np.fromiter(chain.from_iterable(side), np.int64, sum(map(len, side))) for side in (first, second))
         a_document, b_document = (np.repeat(np.arange(len(side)), [len(ids) for ids in side]) for side in (first, second))
         a_group, b_group = token_groups(self.lengths[0][a], self.lengths[1][b])
         n = int(a_group[-1]) + 1 if len(a) else 0
