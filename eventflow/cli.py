@@ -31,7 +31,7 @@ from eventflow.sources.messages import MessageLog
 from eventflow.streaming.control import await_all
 from eventflow.streaming.ingest import start_bronze_ingest
 from eventflow.sources.lake import bronze_table, funnel_table, quarantine_table, sales_table, silver_table
-from eventflow.streaming.refine import start_refine
+from eventflow.streaming.refine import MERGE_TRIGGER_SECONDS, StreamRefine
 
 
 def _log(args) -> MessageLog:
@@ -64,19 +64,13 @@ def _refine(spark, args) -> int:
         result = refine_batch(spark, bronze, silver, quarantine, rules=rules)
         print(json.dumps(result.as_dict()))
         return 0
-    queries = start_refine(
-        spark,
-        args.bronze,
-        silver,
-        quarantine,
-        f"{args.work}/_checkpoints",
-        rules=rules,
-        watermark_minutes=args.watermark_minutes,
-        trigger_seconds=args.trigger_seconds,
-        available_now=args.once,
-        max_files_per_trigger=args.max_files_per_trigger,
+    refine = StreamRefine(
+        args.bronze, silver, quarantine, args.work, rules, args.watermark_minutes, args.max_files_per_trigger
     )
-    await_all(queries.all())
+    if args.once:
+        refine.run_available(spark)
+    else:
+        await_all(refine.start(spark, args.trigger_seconds, args.merge_seconds).all())
     return 0
 
 
@@ -142,12 +136,13 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--bronze", required=True)
     s.add_argument("--silver", required=True)
     s.add_argument("--quarantine", required=True)
-    s.add_argument("--work", required=True, help="folder for the streaming checkpoints")
+    s.add_argument("--work", required=True, help="folder for the streaming checkpoints and pending rows")
     s.add_argument("--mode", choices=["batch", "streaming"], default="batch")
     s.add_argument("--since", type=dt.date.fromisoformat, help="batch mode: refine Bronze loaded on or after this date")
     s.add_argument("--strict", action="store_true", help="also reject missing required fields, bad payloads and clocks")
     s.add_argument("--watermark-minutes", type=int, default=60)
     s.add_argument("--trigger-seconds", type=int, default=15)
+    s.add_argument("--merge-seconds", type=int, default=MERGE_TRIGGER_SECONDS, help="streaming mode: time between merges into Silver")
     s.add_argument("--once", action="store_true")
     s.add_argument("--max-files-per-trigger", type=int, help="streaming mode: Bronze files per micro-batch")
     s.set_defaults(run=_refine)

@@ -11,72 +11,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventflow.jobs.inputs import BRONZE, SILVER, stream_path, table_path
+from eventflow.operators.dedup import first_seen
+from eventflow.operators.layers import with_event_time
 from eventflow.operators.rules import REASONS_COLUMN, VALID_COLUMN, clean
 from eventflow.workspace import run_folder
-from eventflow.schema import BRONZE_COLUMNS, struct_of
+from eventflow.schema import BRONZE_COLUMNS
 from eventflow.streaming.control import await_all, drain, progress_log
 from eventflow.sources.lake import quarantine_table, silver_table
 from eventflow.streaming.refine import (
+    StreamRefine,
+    pending_table,
     read_bronze_stream,
+    start_collect_query,
     start_merge_query,
     start_quarantine_query,
-    start_refine,
     watermark_dedup,
 )
 
 
+def _refine(tables_dir: str, run: str) -> StreamRefine:
+    silver = silver_table(f"{run}/silver", [table_path(tables_dir, SILVER)])
+    return StreamRefine(stream_path(tables_dir, BRONZE), silver, quarantine_table(f"{run}/quarantine"), f"{run}/_work")
+
+
 def refine_silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming refine of Bronze into Silver (seeded with the given Silver) and quarantine.
 
     Returns the final Silver table.
     """
-    run = run_folder(spark, "refine-stream")
-    silver = silver_table(f"{run}/silver", [table_path(tables_dir, SILVER)])
-    queries = start_refine(
-        spark,
-        stream_path(tables_dir, BRONZE),
-        silver,
-        quarantine_table(f"{run}/quarantine"),
-        f"{run}/_checkpoints",
-        available_now=True,
-    )
-    await_all(queries.all())
-    return silver.read(spark)
+    refine = _refine(tables_dir, run_folder(spark, "refine-stream"))
+    refine.run_available(spark)
+    return refine.silver.read(spark)
 
 
 def stream_dedup_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean Bronze rows deduplicated on ``event_id`` within a 60-minute event-time watermark.
 
-    The deduplicated stream is written by the Parquet file sink (append mode)
-    and returned with ``event_time``.
+    Returns the stream's rows with ``event_time``, one per id.
     """
     run = run_folder(spark, "stream-dedup")
     deduped = watermark_dedup(clean(read_bronze_stream(spark, stream_path(tables_dir, BRONZE))))
-    out = f"{run}/deduped"
-    query = (
-        deduped.select(*BRONZE_COLUMNS, "event_time")
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{run}/_checkpoints/dedup")
-        .trigger(availableNow=True)
-        .start(out)
-    )
-    await_all([query])
-    return spark.read.schema(struct_of(BRONZE_COLUMNS + ["event_time"])).parquet(out)
+    pending = pending_table(f"{run}/deduped")
+    await_all([start_collect_query(deduped, pending, f"{run}/_checkpoints/dedup", available_now=True)])
+    return with_event_time(first_seen(pending.read(spark)))
 
 
 def stream_merge_microbatch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean Bronze rows merged batch by batch into Silver by ``event_id``; final Silver ids."""
+    """Clean Bronze rows collected and merged batch by batch into Silver by ``event_id``; final Silver ids."""
     run = run_folder(spark, "stream-merge")
     silver = silver_table(f"{run}/silver", [table_path(tables_dir, SILVER)])
-    query = start_merge_query(
-        spark,
-        read_bronze_stream(spark, stream_path(tables_dir, BRONZE)),
-        silver,
-        f"{run}/_checkpoints/merge",
-        available_now=True,
-    )
-    await_all([query])
+    pending = pending_table(f"{run}/pending")
+    rows = clean(read_bronze_stream(spark, stream_path(tables_dir, BRONZE)))
+    await_all([start_collect_query(rows, pending, f"{run}/_checkpoints/collect", available_now=True)])
+    await_all([start_merge_query(spark, pending, silver, f"{run}/_checkpoints/merge", available_now=True)])
     return silver.read(spark).select("event_id", "event_type", "user_id")
 
 
@@ -84,10 +71,8 @@ def stream_quarantine_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected Bronze rows streamed to a new quarantine table; the final table."""
     run = run_folder(spark, "stream-quarantine")
     quarantine = quarantine_table(f"{run}/quarantine")
-    query = start_quarantine_query(
-        spark, read_bronze_stream(spark, stream_path(tables_dir, BRONZE)), quarantine, f"{run}/_checkpoints/quarantine"
-    )
-    drain([query])
+    bronze = read_bronze_stream(spark, stream_path(tables_dir, BRONZE))
+    drain([start_quarantine_query(bronze, quarantine, f"{run}/_checkpoints/quarantine")])
     return quarantine.read(spark).select(*BRONZE_COLUMNS, REASONS_COLUMN, VALID_COLUMN, "event_time", "quarantined_ts")
 
 
@@ -97,17 +82,12 @@ def stream_fanout_two_queries(spark: SparkSession, tables_dir: str) -> DataFrame
     One row per branch: micro-batches run, input rows read, and rows in its
     table at the end (Silver includes the given Silver).
     """
-    run = run_folder(spark, "fanout")
-    silver = silver_table(f"{run}/silver", [table_path(tables_dir, SILVER)])
-    quarantine = quarantine_table(f"{run}/quarantine")
+    refine = _refine(tables_dir, run_folder(spark, "fanout"))
     with progress_log(spark) as log:
-        queries = start_refine(
-            spark, stream_path(tables_dir, BRONZE), silver, quarantine, f"{run}/_checkpoints", available_now=True
-        )
-        await_all(queries.all())
-        reports = [log.of(query) for query in (queries.silver, queries.quarantine)]
+        queries = refine.run_available(spark)
+        reports = [log.of(query) for query in (queries.clean, queries.quarantine)]
     rows = []
-    for branch, progress, table in zip(("silver", "quarantine"), reports, (silver, quarantine), strict=True):
+    for branch, progress, table in zip(("silver", "quarantine"), reports, (refine.silver, refine.quarantine), strict=True):
         read = [int(p.get("numInputRows") or 0) for p in progress]
         rows.append((branch, sum(n > 0 for n in read), sum(read), table.read(spark).count()))
     return spark.createDataFrame(rows, "branch string, batches bigint, input_rows bigint, table_rows bigint")

@@ -21,12 +21,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def _located(spark: SparkSession, path: str):
+    """``path`` and the file system that holds it (local, HDFS or an object store)."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    conf = spark._jsparkSession.sessionState().newHadoopConf()
-    return bool(hadoop_path.getFileSystem(conf).exists(hadoop_path))
+    hadoop_path, files = _located(spark, path)
+    return bool(files.exists(hadoop_path))
+
+
+def find_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern with ``*`` in it."""
+    hadoop_path, files = _located(spark, pattern)
+    return [str(found.getPath()) for found in files.globStatus(hadoop_path) or []]
+
+
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right below ``path``."""
+    hadoop_path, files = _located(spark, path)
+    return [found.getPath().getName() for found in files.listStatus(hadoop_path) if found.isDirectory()]
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, making the folders above the new place."""
+    (old, files), (new, _) = _located(spark, source), _located(spark, target)
+    files.mkdirs(new.getParent())
+    if not files.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself in this run."""
+    hadoop_path, files = _located(spark, path)
+    files.delete(hadoop_path, True)
 
 
 @dataclass(frozen=True)
@@ -73,11 +102,15 @@ class Table:
 
     def append(self, df: DataFrame) -> None:
         """Append rows; the table is created by its first append."""
+        self.write(df, self.path)
+
+    def write(self, df: DataFrame, path: str) -> None:
+        """Add rows to ``path`` in the table's layout; an evolving table keeps columns that are new to it."""
         added = [c for c in df.columns if c not in self.columns] if self.evolving else []
         writer = df.select(*self.columns, *added).write.mode("append").format(self.format)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.save(self.path)
+        writer.save(path)
 
     def overwrite(self, df: DataFrame) -> None:
         """Replace every row and the stored schema (static partition overwrite)."""

@@ -9,16 +9,18 @@ import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from eventflow.operators.layers import as_silver
+from eventflow.operators.layers import as_quarantine, as_silver
 from eventflow.operators.rules import clean
 from eventflow.plans.ingest import ingest_available
 from eventflow.sources.lake import bronze_table, quarantine_table, silver_table
 from eventflow.schema import BRONZE_COLUMNS, bronze_schema, message_schema
 from eventflow.sources.messages import MessageLog
+from eventflow.streaming.batches import BatchAppender, batch_name
 from eventflow.streaming.control import await_all, progress_report, stop_after_batches
 from eventflow.streaming.ingest import start_bronze_ingest
-from eventflow.streaming.refine import read_bronze_stream, start_refine, watermark_dedup
+from eventflow.streaming.refine import StreamRefine, dedup_part, read_bronze_stream, watermark_dedup
 
 BASE = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 BASE_MS = int(BASE.timestamp() * 1000)
@@ -166,20 +168,17 @@ EXPECTED_REJECTS = [(2, ("missing_event_id",)), (5, ("invalid_event_type",)), (7
 
 def test_refine_stream_fans_out_to_silver_and_quarantine(spark, scratch_dir):
     source, silver, quarantine = _refine(spark, scratch_dir)
-    queries = start_refine(spark, source, silver, quarantine, f"{scratch_dir}/_cp", available_now=True, max_files_per_trigger=1)
-    await_all(queries.all())
+    StreamRefine(source, silver, quarantine, f"{scratch_dir}/_work", max_files_per_trigger=1).run_available(spark)
     assert _final(spark, silver, quarantine) == (EXPECTED_IDS, EXPECTED_REJECTS)
     assert silver.read(spark).filter("event_id = 'seeded'").first()["kafka_offset"] == 99
 
 
 def test_refine_stream_resume_loses_and_repeats_nothing(spark, scratch_dir):
     source, silver, quarantine = _refine(spark, scratch_dir)
-    cp = f"{scratch_dir}/_cp"
-    first = start_refine(spark, source, silver, quarantine, cp, trigger_seconds=1, max_files_per_trigger=1)
-    for q in first.all():
+    refine = StreamRefine(source, silver, quarantine, f"{scratch_dir}/_work", max_files_per_trigger=1)
+    for q in refine.start(spark, trigger_seconds=1, merge_seconds=1).all():
         stop_after_batches(q, 1)
-    second = start_refine(spark, source, silver, quarantine, cp, available_now=True, max_files_per_trigger=1)
-    await_all(second.all())
+    refine.run_available(spark)
     assert _final(spark, silver, quarantine) == (EXPECTED_IDS, EXPECTED_REJECTS)
 
 
@@ -187,8 +186,7 @@ def test_stream_and_batch_refine_agree(spark, scratch_dir):
     from eventflow.plans.refine import refine_batch
 
     source, silver, quarantine = _refine(spark, scratch_dir)
-    queries = start_refine(spark, source, silver, quarantine, f"{scratch_dir}/_cp", available_now=True)
-    await_all(queries.all())
+    StreamRefine(source, silver, quarantine, f"{scratch_dir}/_work").run_available(spark)
     streamed = _final(spark, silver, quarantine)
     batch_silver = silver_table(f"{scratch_dir}/silver-batch", silver.seed_paths)
     batch_quarantine = quarantine_table(f"{scratch_dir}/quarantine-batch")
@@ -203,10 +201,10 @@ def test_a_failing_branch_stops_the_other_and_raises(spark, scratch_dir):
     with open(blocked, "w") as f:
         f.write("x")
     broken = quarantine_table(f"{blocked}/quarantine")
-    queries = start_refine(spark, source, silver, broken, f"{scratch_dir}/_cp", trigger_seconds=1)
+    queries = StreamRefine(source, silver, broken, f"{scratch_dir}/_work").start(spark, trigger_seconds=1)
     with pytest.raises(StreamingQueryException):
         await_all(queries.all())
-    assert not queries.silver.isActive and not queries.quarantine.isActive
+    assert not any(query.isActive for query in queries.all())
 
 
 def test_bronze_columns_survive_the_stream(spark, scratch_dir):
@@ -224,8 +222,7 @@ def test_batch_refine_recovers_rows_the_watermark_dropped(spark, scratch_dir):
     _write_batches(spark, source, batches, bronze_schema())
     silver = silver_table(f"{scratch_dir}/silver")
     quarantine = quarantine_table(f"{scratch_dir}/quarantine")
-    queries = start_refine(spark, source, silver, quarantine, f"{scratch_dir}/_cp", available_now=True, max_files_per_trigger=1)
-    await_all(queries.all())
+    StreamRefine(source, silver, quarantine, f"{scratch_dir}/_work", max_files_per_trigger=1).run_available(spark)
     assert sorted(r["event_id"] for r in silver.read(spark).collect()) == ["a", "b", "c", "ok"]
     result = refine_batch(spark, bronze_table(source).read(spark), silver, quarantine)
     assert result.inserted_rows == 1
@@ -258,10 +255,73 @@ def test_stop_after_batches_returns_when_the_source_runs_dry(spark, scratch_dir)
     assert time.monotonic() - started < 30 and not query.isActive
 
 
-def test_batch_folder_tag_ignores_a_trailing_slash():
-    from eventflow.streaming.refine import _batch_folder_tag
+def test_batch_names_ignore_a_trailing_slash():
+    assert batch_name("s3a://lake/_work/quarantine", 3) == batch_name("s3a://lake/_work/quarantine/", 3)
 
-    assert _batch_folder_tag("s3a://lake/_work/quarantine") == _batch_folder_tag("s3a://lake/_work/quarantine/")
+
+def test_micro_batches_leave_silver_to_the_merge(spark, scratch_dir):
+    source, silver, quarantine = _refine(spark, scratch_dir)
+    refine = StreamRefine(source, silver, quarantine, f"{scratch_dir}/_work", max_files_per_trigger=1)
+    # A table that can't be read shows that the branches never try to.
+    blind = StreamRefine(source, silver_table(f"{scratch_dir}/silver", [__file__]), quarantine, refine.work, max_files_per_trigger=1)
+    await_all(blind.start_branches(spark, available_now=True).all())
+    assert not os.path.exists(silver.path)
+    assert sorted(r["event_id"] for r in refine.pending.read(spark).collect()) == ["a", "b", "c", "e", "seeded"]
+    await_all([refine.start_merge(spark, available_now=True)])
+    assert _final(spark, silver, quarantine) == (EXPECTED_IDS, EXPECTED_REJECTS)
+    refine.run_available(spark)
+    assert _final(spark, silver, quarantine) == (EXPECTED_IDS, EXPECTED_REJECTS)
+
+
+def test_a_repeated_batch_is_appended_once(spark, scratch_dir):
+    rows = spark.createDataFrame(_bronze_batches()[0], bronze_schema())
+    for table in (bronze_table(f"{scratch_dir}/dated"), quarantine_table(f"{scratch_dir}/flat")):
+        batch = rows if table.partition_by else as_quarantine(rows)
+        for _ in range(2):  # A new appender is what a restarted query has.
+            append = BatchAppender(table, f"{scratch_dir}/_cp")
+            append(batch, 7)
+            append(batch.limit(0), 8)
+        append(batch, 9)
+        assert table.read(spark).count() == 2 * batch.count()
+        assert [name for name in os.listdir(table.path) if name.startswith("_unfinished")] == []
+
+
+def test_ingest_restarted_on_a_later_day_keeps_no_list_of_files(spark, scratch_dir):
+    log_dir, bronze = f"{scratch_dir}/log", f"{scratch_dir}/bronze"
+    batches = _message_batches()
+    _write_batches(spark, log_dir, batches, message_schema())
+    days = [BASE, BASE + dt.timedelta(days=1)]
+    for day, batch_count in zip(days, (2, 4)):
+        query = start_bronze_ingest(
+            spark, MessageLog(path=log_dir), bronze, f"{scratch_dir}/_cp", trigger_seconds=1, max_files_per_trigger=1, load_ts=F.lit(day)
+        )
+        stop_after_batches(query, batch_count)
+    table = bronze_table(bronze).read(spark)
+    landed = sorted((r["kafka_partition"], r["kafka_offset"]) for r in table.collect())
+    assert landed == sorted((m[3], m[4]) for batch in batches for m in batch)
+    assert sorted(os.listdir(bronze)) == [f"ingest_date={day.date()}" for day in days]
+    one_day = table.filter(F.col("ingest_date") == days[1].date())
+    assert "PartitionFilters: [isnotnull(ingest_date" in one_day._jdf.queryExecution().executedPlan().toString()
+    # The refine's stream finds the rows below the load dates.
+    refine = StreamRefine(bronze, silver_table(f"{scratch_dir}/silver"), quarantine_table(f"{scratch_dir}/quarantine"), f"{scratch_dir}/_work")
+    refine.run_available(spark)
+    assert refine.silver.read(spark).count() == 20 and refine.quarantine.read(spark).count() == 4
+
+
+def test_rows_of_the_empty_id_spread_over_the_state(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 2 = 0, '', uuid()) AS event_id", "id AS kafka_offset", "0 AS kafka_partition")
+    state = F.pmod(F.hash("event_id", dedup_part()), F.lit(8))
+    sizes = [r["count"] for r in rows.groupBy(state.alias("state")).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.3 * 20_000 / 8
+
+
+def test_copies_of_the_empty_id_reach_silver_once(spark, scratch_dir):
+    source = f"{scratch_dir}/bronze"
+    _write_batches(spark, source, [[_bronze_row("", i, 100 * b + i) for i in range(50)] + [_bronze_row(f"e{b}", 1, 99)] for b in range(2)], bronze_schema())
+    refine = StreamRefine(source, silver_table(f"{scratch_dir}/silver"), quarantine_table(f"{scratch_dir}/quarantine"), f"{scratch_dir}/_work", max_files_per_trigger=1)
+    refine.run_available(spark)
+    assert refine.pending.read(spark).filter("event_id = ''").count() > 1
+    assert sorted(r["event_id"] for r in refine.silver.read(spark).collect()) == ["", "e0", "e1"]
 
 
 def test_ingest_reports_the_messages_it_read(spark, scratch_dir):
