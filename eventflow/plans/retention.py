@@ -7,8 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.schema import QUARANTINE_COLUMNS
-
 
 def within_retention(quarantine: DataFrame, as_of: dt.date, days: int) -> DataFrame:
     """Rows whose UTC quarantine date ``d`` satisfies ``as_of - d < days``; no row is altered."""
@@ -18,7 +16,5 @@ def within_retention(quarantine: DataFrame, as_of: dt.date, days: int) -> DataFr
 
 
 def expire(quarantine: DataFrame, target_path: str, as_of: dt.date, days: int) -> None:
-    """Write the rows still within retention to ``target_path``; the source is left as it is."""
-    within_retention(quarantine, as_of, days).select(*QUARANTINE_COLUMNS).write.mode("errorifexists").parquet(
-        target_path
-    )
+    """Write the rows still within retention to ``target_path`` with all their columns; the source is left as it is."""
+    within_retention(quarantine, as_of, days).write.mode("errorifexists").parquet(target_path)

@@ -6,6 +6,8 @@ Schemas are built fresh by functions so that no caller can mutate a shared
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -99,8 +101,9 @@ def struct_of(columns: list[str]) -> StructType:
     return StructType([StructField(c, _TYPES[c], True) for c in columns])
 
 
-def event_schema() -> StructType:
-    return struct_of(EVENT_FIELDS)
+def event_schema(added_fields: Sequence[str] = ()) -> StructType:
+    """The payload's fields, and further text fields that producers have added."""
+    return StructType(struct_of(EVENT_FIELDS).fields + [StructField(name, StringType(), True) for name in added_fields])
 
 
 def bronze_schema() -> StructType:

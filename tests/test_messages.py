@@ -81,6 +81,37 @@ def test_permissive_parse_edge_cases(spark):
     }
 
 
+def test_text_that_only_looks_like_a_payload(spark):
+    # Made-up payloads for the test: almost JSON, or with values of other types.
+    payloads = {
+        b'{"event_id":"a"},"b":2': "not_an_object",
+        b'{"event_id":"a"}, {"event_id":"b"}': "not_an_object",
+        b'{"event_id":"a"} x': "not_an_object",
+        b'{"event_id":"a"}]': "not_an_object",
+        b'{"event_id":"a","price":NaN}': "not_an_object",
+        b'{"event_id":"a","other":-Infinity}': "not_an_object",
+        b'null': "not_an_object",
+        b'{"event_id":5,"user_id":"7","event_type":true}': "type_mismatch",
+        b'{"event_id":"a","event_id":5}': "type_mismatch",
+        b'{"event_id":"NaN","price":"NaN","note":"\\"INF"}': None,
+        b' {"event_id":"5","user_id":null} ': None,
+    }
+    kinds = {r["offset"]: r["kind"] for r in malformed_messages(_messages(spark, payloads)).collect()}
+    assert kinds == {i: kind for i, kind in enumerate(payloads.values()) if kind}
+    rows = {r["kafka_offset"]: (r["event_id"], r["user_id"], r["event_type"]) for r in parse_messages(_messages(spark, payloads)).collect()}
+    found = {7: (None, "7", None), 9: ("NaN", None, None), 10: ("5", None, None)}
+    assert rows == {i: found.get(i, (None, None, None)) for i in range(len(payloads))}
+
+
+def test_added_fields_become_columns(spark):
+    payloads = [b'{"event_id":"a","campaign":" S\xc3\xa9 ","app_version":"1.0"}', b'{"event_id":"b","campaign":7}', b"x"]
+    rows = parse_messages(_messages(spark, payloads), ["app_version", "campaign"])
+    assert rows.columns[-2:] == ["app_version", "campaign"]
+    assert [tuple(r) for r in rows.select("event_id", "app_version", "campaign").orderBy("kafka_offset").collect()] == [
+        ("a", "1.0", " Sé "), ("b", None, None), (None, None, None)
+    ]
+
+
 def test_encode_messages_round_trips(spark, small_tables):
     silver = spark.read.parquet(f"{small_tables}/silver_events.parquet")
     fields = [f for f in silver.columns][:11]
