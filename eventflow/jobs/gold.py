@@ -1,15 +1,18 @@
-"""Jobs over Silver: Gold metrics, audits, expectations and the gated publish."""
+"""Jobs over Silver: Gold metrics, audits, expectations and the publish."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventflow.jobs.inputs import BRONZE, SILVER, load, message_log, table_path
 from eventflow.operators import expectations as ex
-from eventflow.operators import metrics
+from eventflow.operators import journeys, metrics
 from eventflow.plans.flow import FlowLayout, run_flow
-from eventflow.plans.gold import gated_refresh, refresh_gold
-from eventflow.sources.lake import funnel_table, sales_table
+from eventflow.plans.gold import refresh_gold, refresh_table
+from eventflow.sources.lake import campaigns_table, funnel_table, retention_table, sales_table, sessions_table
+from eventflow.sources.tables import Table
 from eventflow.workspace import run_folder
 from eventflow.schema import SALES_COLUMNS
 
@@ -105,16 +108,26 @@ def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.sorted_sales(sales.read(spark).select(*SALES_COLUMNS))
 
 
-def gated_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate Silver, then rebuild Gold only if every check passes; report what happened."""
-    run = run_folder(spark, "gold-gated")
-    outcome = gated_refresh(
-        spark, load(spark, tables_dir, SILVER), sales_table(f"{run}/sales"), funnel_table(f"{run}/funnel")
-    )
-    return spark.createDataFrame(
-        [(outcome.gate_passed, outcome.gold_refreshed, outcome.sales_rows, outcome.funnel_rows)],
-        "gate_passed boolean, gold_refreshed boolean, sales_rows bigint, funnel_rows bigint",
-    )
+def _rebuilt(spark: SparkSession, tables_dir: str, aggregate: Callable[[DataFrame], DataFrame], table: Callable[[str], Table]) -> DataFrame:
+    """A Gold table made from Silver in a new folder, read back."""
+    gold = table(f"{run_folder(spark, 'gold')}/{aggregate.__name__}")
+    refresh_table(aggregate(load(spark, tables_dir, SILVER)), gold)
+    return gold.read(spark)
+
+
+def gold_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the Gold table of shopping sessions, with their events, revenue and abandoned carts."""
+    return _rebuilt(spark, tables_dir, journeys.sessions, sessions_table)
+
+
+def gold_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the Gold table of weekly retention: how many new users of a week come back later."""
+    return _rebuilt(spark, tables_dir, journeys.retention_cohorts, retention_table)
+
+
+def gold_campaign_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the Gold table of sales per campaign that the buyers last came through."""
+    return _rebuilt(spark, tables_dir, journeys.campaign_sales, campaigns_table)
 
 
 def end_to_end_flow(spark: SparkSession, tables_dir: str) -> DataFrame:

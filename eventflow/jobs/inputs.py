@@ -12,6 +12,9 @@ BRONZE = "bronze_events"
 SILVER = "silver_events"
 QUARANTINE = "quarantine_history"
 
+# Text fields that producers have added to their payloads since the tables were laid out.
+ADDED_FIELDS = ("app_version", "campaign")
+
 _SCHEMAS = {
     TOPIC: message_schema,
     BRONZE: bronze_schema,

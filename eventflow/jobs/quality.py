@@ -5,15 +5,19 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventflow.jobs.inputs import BRONZE, QUARANTINE, load, table_path
-from eventflow.operators.dedup import duplicates_by_day, first_seen
+from eventflow.jobs.inputs import ADDED_FIELDS, BRONZE, QUARANTINE, SILVER, TOPIC, load, table_path
+from eventflow.operators.dedup import conflicting_versions, duplicates_by_day, first_seen
+from eventflow.operators.drift import drift_report
 from eventflow.operators.layers import as_quarantine
-from eventflow.operators.merge import anti_join
 from eventflow.operators.metrics import daily_quarantine_rate as quarantine_rate_by_day
-from eventflow.operators.metrics import hot_keys, ingest_progress
+from eventflow.operators.metrics import PAGE_VIEW, hot_keys, ingest_progress
 from eventflow.operators.metrics import late_event_profile as lateness_by_day
+from eventflow.operators.metrics import purchases
 from eventflow.operators.metrics import quarantine_reason_trend as reasons_by_day
+from eventflow.operators.parse import to_bronze
+from eventflow.operators.references import Reference, reference_report
 from eventflow.operators.rules import (
     REASONS_COLUMN,
     VALID_COLUMN,
@@ -24,11 +28,12 @@ from eventflow.operators.rules import (
     strict_rules,
     tag_reasons,
 )
-from eventflow.plans.refine import QUARANTINE_LOCATE, QUARANTINE_MATCH
+from eventflow.plans.refine import refine_batch, unquarantined
 from eventflow.plans.retention import expire
 from eventflow.workspace import run_folder
 from eventflow.schema import BRONZE_COLUMNS, QUARANTINE_COLUMNS
-from eventflow.sources.lake import quarantine_table
+from eventflow.sources.lake import quarantine_table, silver_table
+from eventflow.sources.tables import Table
 
 # The day a retention run is pinned to, and how long rejects are kept.
 RETENTION_AS_OF = dt.date(2026, 3, 31)
@@ -123,13 +128,58 @@ def quarantine_append_evolving(spark: SparkSession, tables_dir: str) -> DataFram
     columns an older writer lacked read as null.
     """
     table = quarantine_table(f"{run_folder(spark, 'quarantine-append')}/quarantine", [table_path(tables_dir, QUARANTINE)])
-    bronze = load(spark, tables_dir, BRONZE)
-    new_rejects = anti_join(
-        as_quarantine(bronze), table.read(spark), QUARANTINE_MATCH, null_safe=True, locate_by=QUARANTINE_LOCATE
-    ).persist()
+    return _appended(spark, table, load(spark, tables_dir, BRONZE)).select(*QUARANTINE_COLUMNS)
+
+
+def _appended(spark: SparkSession, table: Table, bronze: DataFrame) -> DataFrame:
+    """The quarantine table after the rejects of ``bronze`` that it lacks were appended, if there are any."""
+    new_rejects = unquarantined(as_quarantine(bronze), table.read(spark, added=False)).persist()
     try:
         if not new_rejects.isEmpty():
             table.append(new_rejects)
     finally:
         new_rejects.unpersist()
-    return table.read(spark).select(*QUARANTINE_COLUMNS)
+    return table.read(spark, added=False)
+
+
+def quarantine_new_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append rejected messages, parsed with the fields that producers have added, to the quarantine history.
+
+    The table gains the new columns, which older rows hold as null.
+    """
+    run = run_folder(spark, "quarantine-fields")
+    table = quarantine_table(f"{run}/quarantine", [table_path(tables_dir, QUARANTINE)], ADDED_FIELDS)
+    return _appended(spark, table, to_bronze(load(spark, tables_dir, TOPIC), added_fields=ADDED_FIELDS))
+
+
+def batch_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the values of the new Bronze batch are distributed unlike those in Silver."""
+    batch = first_seen(clean(load(spark, tables_dir, BRONZE)))
+    return drift_report(batch, load(spark, tables_dir, SILVER), ["event_type", "category", "country", "device"], ["price", "quantity"])
+
+
+def conflicting_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows that bring other content under an id that is already taken, with the fields that differ."""
+    return conflicting_versions(clean(load(spark, tables_dir, BRONZE)), load(spark, tables_dir, SILVER))
+
+
+def referential_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refine Bronze, then look for events lost between the tables and purchases of products nobody viewed."""
+    run = run_folder(spark, "references")
+    silver_out = silver_table(f"{run}/silver", [table_path(tables_dir, SILVER)])
+    quarantine_out = quarantine_table(f"{run}/quarantine", [table_path(tables_dir, QUARANTINE)])
+    bronze = load(spark, tables_dir, BRONZE)
+    refine_batch(spark, bronze, silver_out, quarantine_out)
+    silver, quarantine = silver_out.read(spark), quarantine_out.read(spark, added=False)
+    message = ["kafka_partition", "kafka_offset"]
+    # Payloads are compared by digest, which is shorter to shuffle.
+    rejected, held = (df.select(*message, F.sha2("event_raw", 256).alias("payload")) for df in (bronze.where(~is_valid()), quarantine))
+    bought = purchases(silver).where(F.col("product_id").isNotNull())
+    return reference_report(
+        [
+            Reference("valid_in_silver", clean(bronze), silver, ["event_id"]),
+            Reference("rejected_in_quarantine", rejected, held, [*message, "payload"]),
+            Reference("silver_in_bronze", silver, bronze, message),
+            Reference("purchase_of_known_product", bought, purchases(silver, PAGE_VIEW), ["product_id"]),
+        ]
+    )

@@ -314,13 +314,6 @@ SELECT bool_and(success) AS passed,
        coalesce(list(expectation || ':' || "column" ORDER BY k) FILTER (NOT success), []) AS failed_checks
 FROM ({_suite('silver_events')})"""
 
-GATED_GOLD_REFRESH_SQL = f"""
-WITH gate AS ({SILVER_QUALITY_GATE_SQL})
-SELECT passed AS gate_passed, passed AS gold_refreshed,
-       CAST(CASE WHEN passed THEN (SELECT count(*) FROM ({SALES_BY_CATEGORY_DAILY_SQL})) ELSE 0 END AS BIGINT) AS sales_rows,
-       CAST(CASE WHEN passed THEN (SELECT count(*) FROM ({FUNNEL_DAILY_SQL})) ELSE 0 END AS BIGINT) AS funnel_rows
-FROM gate"""
-
 GOLD_REFRESH_SQL = SALES_BY_CATEGORY_DAILY_SQL
 
 
@@ -360,3 +353,86 @@ REFINED_SILVER_SQL = f"""
 SELECT {_BRONZE_COLUMNS}, event_time FROM silver_events
 UNION ALL
 SELECT {_BRONZE_COLUMNS}, {_EVENT_TIME} AS event_time FROM ({MERGE_INSERTED_SQL})"""
+
+
+# Checks between tables, and the way back from quarantine.
+
+_TEXT_COLUMNS = ("event_type", "category", "country", "device")
+
+
+def _text_distance(column: str, place: int) -> str:
+    return f"""
+SELECT {place} AS k, '{column}' AS "column", (SELECT count(*) FROM batch) AS a, (SELECT count(*) FROM silver_events) AS b,
+       (SELECT sum(abs(x / (SELECT count(*) FROM batch) - y / (SELECT count(*) FROM silver_events))) / 2 FROM (
+          SELECT sum(x) AS x, sum(y) AS y FROM (
+            SELECT {column} AS v, 1 AS x, 0 AS y FROM batch UNION ALL SELECT {column}, 0, 1 FROM silver_events) GROUP BY v)) AS d"""
+
+
+def _number_distance(column: str, place: int) -> str:
+    return f"""
+SELECT {place}, '{column}', max(na), max(nb), max(abs(x / na - y / nb)) FROM (
+  SELECT sum(x) OVER up_to AS x, sum(y) OVER up_to AS y, sum(x) OVER () AS na, sum(y) OVER () AS nb FROM (
+    SELECT CAST({column} AS DOUBLE) AS v, 1 AS x, 0 AS y FROM batch UNION ALL SELECT {column}, 0, 1 FROM silver_events
+  ) WHERE v IS NOT NULL AND NOT isnan(v) WINDOW up_to AS (ORDER BY v RANGE UNBOUNDED PRECEDING))"""
+
+
+BATCH_DRIFT_SQL = f"""
+WITH batch AS ({_FIRST_SEEN}), distances AS ({" UNION ALL ".join(
+    [_text_distance(c, i) for i, c in enumerate(_TEXT_COLUMNS)] + [_number_distance(c, 4 + i) for i, c in enumerate(("price", "quantity"))])})
+SELECT "column", CAST(a AS BIGINT), CAST(b AS BIGINT), d FROM distances ORDER BY k"""
+
+_COMPARED = ("event_type", "user_id", "session_id", "product_id", "category", "price", "quantity", "country", "device", "event_ts")
+
+CONFLICTING_REDELIVERIES_SQL = f"""
+WITH kept AS (
+  SELECT * FROM (SELECT event_id, {", ".join(_COMPARED)} FROM silver_events)
+  UNION ALL SELECT event_id, {", ".join(_COMPARED)} FROM ({MERGE_INSERTED_SQL})
+), compared AS (
+  SELECT b.kafka_partition, b.kafka_offset, b.event_id, list_filter([{", ".join(
+      f"CASE WHEN b.{c} IS DISTINCT FROM k.{c} THEN '{c}' END" for c in _COMPARED)}], lambda x: x IS NOT NULL) AS changed_fields
+  FROM ({CLEAN_BRONZE_SQL}) b JOIN kept k USING (event_id)
+)
+SELECT * FROM compared WHERE len(changed_fields) > 0"""
+
+
+def _reference(name: str, rows: str, partner: str) -> str:
+    return f"""
+SELECT '{name}' AS reference, count(*) AS n, count(*) FILTER (NOT EXISTS ({partner})) AS missing FROM {rows} r"""
+
+
+REFERENTIAL_COMPLETENESS_SQL = f"""
+WITH silver AS ({REFINED_SILVER_SQL}), quarantine AS ({QUARANTINE_APPENDED_SQL}), checks AS ({" UNION ALL ".join((
+    _reference("valid_in_silver", f"({CLEAN_BRONZE_SQL})", "SELECT 1 FROM silver s WHERE s.event_id = r.event_id"),
+    _reference("rejected_in_quarantine", f"({REJECTED_BRONZE_SQL})", """
+      SELECT 1 FROM quarantine q WHERE q.kafka_partition = r.kafka_partition AND q.kafka_offset = r.kafka_offset
+      AND q.event_raw IS NOT DISTINCT FROM r.event_raw"""),
+    _reference("silver_in_bronze", "silver", """
+      SELECT 1 FROM bronze_events b WHERE b.kafka_partition = r.kafka_partition AND b.kafka_offset = r.kafka_offset"""),
+    _reference("purchase_of_known_product", "(SELECT * FROM silver WHERE event_type = 'purchase' AND product_id IS NOT NULL)",
+               "SELECT 1 FROM silver s WHERE s.event_type = 'page_view' AND s.product_id = r.product_id"),
+))})
+SELECT reference, CAST(n AS BIGINT), CAST(missing AS BIGINT), CASE WHEN n > 0 THEN 100.0 * missing / n END, missing = 0 FROM checks"""
+
+QUARANTINE_REPLAYED_SQL = f"""
+SELECT {_BRONZE_COLUMNS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY kafka_offset, kafka_partition, quarantined_ts) AS _rn
+  FROM (SELECT * REPLACE (lower(trim(event_type)) AS event_type) FROM quarantine_history) WHERE {_VALID}
+) c WHERE _rn = 1 AND NOT EXISTS (SELECT 1 FROM silver_events s WHERE s.event_id = c.event_id)"""
+
+# Gold tables that follow users.
+
+GOLD_SESSIONS_SQL = f"""
+SELECT user_id, session_id, min({_EVENT_TIME}), max({_EVENT_TIME}), count(*),
+       count(*) FILTER (event_type = 'page_view'), count(*) FILTER (event_type = 'add_to_cart'),
+       count(*) FILTER (event_type = 'purchase'), sum(price * quantity) FILTER (event_type = 'purchase'),
+       count(*) FILTER (event_type = 'add_to_cart') > 0 AND count(*) FILTER (event_type = 'purchase') = 0
+FROM silver_events WHERE session_id IS NOT NULL GROUP BY user_id, session_id"""
+
+RETENTION_COHORTS_SQL = f"""
+WITH weeks AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', {_EVENT_DATE}) AS DATE) AS week FROM silver_events WHERE {_IN_RANGE}
+), cohorts AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM cohorts GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER), CAST(cohort_users AS BIGINT), CAST(count(*) AS BIGINT),
+       {_half_up("count(*)", "cohort_users", 4)}
+FROM weeks JOIN cohorts USING (user_id) JOIN sizes USING (cohort_week) GROUP BY cohort_week, week, cohort_users"""

@@ -49,3 +49,27 @@ def duplicates_by_day(clean_rows: DataFrame, day_column: str = "ingest_date") ->
         (F.col("clean_rows") - F.col("_kept")).alias("duplicate_rows"),
         half_up_ratio(F.col("clean_rows") - F.col("_kept"), F.col("clean_rows"), 2, scale=100).alias("duplicate_pct"),
     )
+
+
+# The fields in which two versions of an event may differ; raw text may differ by white space alone.
+COMPARED_FIELDS = ("event_type", "user_id", "session_id", "product_id", "category", "price", "quantity", "country", "device", "event_ts")
+
+
+def conflicting_versions(clean_rows: DataFrame, silver: DataFrame, fields: Sequence[str] = COMPARED_FIELDS) -> DataFrame:
+    """Rows whose content differs from the version of their event that is kept, with the fields that differ.
+
+    Kept is the version in Silver, or else the first-seen row. An insert-only
+    merge drops the others without a word, so a correction sent under the same
+    id is lost. Nulls are equal to each other, and so are NaN.
+    """
+    content = F.struct(*fields)
+    first = first_seen(clean_rows).select("event_id", content.alias("_first"))
+    loaded = silver.select("event_id", content.alias("_loaded"))
+    # One row per id, so a join with all of an id's rows can be split where they are many.
+    kept = first.join(loaded, "event_id", "left").select("event_id", F.coalesce("_loaded", "_first").alias("_kept"))
+    differs = [F.when(~F.col(f).eqNullSafe(F.col("_kept")[f]), F.lit(f)) for f in fields]
+    return (
+        clean_rows.join(kept, "event_id")
+        .select("kafka_partition", "kafka_offset", "event_id", F.array_compact(F.array(*differs)).alias("changed_fields"))
+        .where(F.size("changed_fields") > 0)
+    )

@@ -33,7 +33,7 @@ def purchases(silver: DataFrame, event_type: str = PURCHASE) -> DataFrame:
     return silver.filter(F.col("event_type") == F.lit(event_type))
 
 
-def _revenue_aggregates(only: Column | None = None) -> list[Column]:
+def revenue_aggregates(only: Column | None = None) -> list[Column]:
     """Partial sums of revenue, over the rows where ``only`` holds (all rows when None)."""
     term = F.col("price") * F.col("quantity")
     exact_price = F.col("price").try_cast(PRICE_DECIMAL)
@@ -50,16 +50,24 @@ def _revenue_aggregates(only: Column | None = None) -> list[Column]:
     ]
 
 
-def _revenue_columns() -> tuple[Column, Column]:
+def _exact_revenue() -> tuple[Column, Column]:
     # A revenue beyond decimal(30,6) (24 integral digits) falls back to doubles
     # rather than failing the job under ANSI mode.
     narrow = F.col("_rev_exact").try_cast("decimal(30,6)")
-    exact = F.col("_rev_ok") & narrow.isNotNull()
-    revenue = F.when(exact, F.col("_rev_exact").cast("double")).otherwise(F.col("_rev_double"))
+    return narrow, F.col("_rev_ok") & narrow.isNotNull()
+
+
+def revenue_sum() -> Column:
+    """The revenue that ``revenue_aggregates`` have summed; null without any term."""
+    return F.when(_exact_revenue()[1], F.col("_rev_exact").cast("double")).otherwise(F.col("_rev_double"))
+
+
+def _revenue_columns() -> tuple[Column, Column]:
+    narrow, exact = _exact_revenue()
     per_order = F.when(
         exact, F.round(narrow / F.col("orders").cast("decimal(20,0)"), 2).cast("double")
     ).otherwise(F.round(F.col("_rev_double") / F.col("orders"), 2))
-    return revenue, per_order
+    return revenue_sum(), per_order
 
 
 def sales_by_category_daily(silver: DataFrame) -> DataFrame:
@@ -95,7 +103,7 @@ def daily_category_activity(silver: DataFrame) -> DataFrame:
             F.count_if(F.col("event_type") == PAGE_VIEW).alias("page_views"),
             F.count_if(F.col("event_type") == ADD_TO_CART).alias("add_to_carts"),
             F.count_if(is_purchase).alias("purchases"),
-            *_revenue_aggregates(is_purchase),
+            *revenue_aggregates(is_purchase),
             F.count_distinct(F.when(is_purchase, F.col("user_id"))).alias("distinct_buyers"),
         )
     )

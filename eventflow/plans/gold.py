@@ -49,6 +49,11 @@ def refresh_gold(silver: DataFrame, sales: Table, funnel: Table) -> GoldCounts:
     return GoldCounts(int(sales_obs.get["rows"]), int(funnel_obs.get["rows"]))
 
 
+def refresh_table(rows: DataFrame, table: Table) -> None:
+    """Replace a Gold table that no other one shares its aggregation with."""
+    table.overwrite(rows.select(*table.columns))
+
+
 @dataclass(frozen=True)
 class GateResult:
     passed: bool

@@ -63,6 +63,11 @@ def loaded_since(bronze: DataFrame, since=None) -> DataFrame:
     return bronze if since is None else bronze.filter(F.col("ingest_date") >= F.lit(since))
 
 
+def unquarantined(rejected: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Rejected rows whose message is not in quarantine yet, by position and payload, nulls equal."""
+    return anti_join(rejected, quarantine, QUARANTINE_MATCH, null_safe=True, locate_by=QUARANTINE_LOCATE)
+
+
 def _observed(obs: Observation, key: str) -> int:
     return int(obs.get.get(key) or 0)
 
@@ -100,13 +105,7 @@ def refine_batch(
     appended = 0
     if rejected > 0:
         appended_obs = Observation("refine_quarantined")
-        new_rejects = anti_join(
-            as_quarantine(bronze, load_ts, rules),
-            quarantine.read(spark),
-            QUARANTINE_MATCH,
-            null_safe=True,
-            locate_by=QUARANTINE_LOCATE,
-        )
+        new_rejects = unquarantined(as_quarantine(bronze, load_ts, rules), quarantine.read(spark, added=False))
         quarantine.append(new_rejects.observe(appended_obs, F.count(F.lit(1)).alias("appended")))
         appended = _observed(appended_obs, "appended")
 

@@ -56,6 +56,22 @@ FUNNEL_COLUMNS = [
     "overall_conversion_rate",
 ]
 
+SESSION_COLUMNS = [
+    "user_id",
+    "session_id",
+    "first_event_time",
+    "last_event_time",
+    "events",
+    "page_views",
+    "add_to_carts",
+    "purchases",
+    "revenue",
+    "cart_abandoned",
+]
+
+RETENTION_COLUMNS = ["cohort_week", "weeks_later", "cohort_users", "active_users", "retention_rate"]
+CAMPAIGN_COLUMNS = ["campaign", "orders", "distinct_buyers", "revenue"]
+
 # The event types a clickstream producer may send.
 VALID_EVENT_TYPES = ("page_view", "add_to_cart", "purchase")
 
@@ -87,6 +103,16 @@ _TYPES = {
     "orders": LongType(),
     "distinct_buyers": LongType(),
     "avg_order_value": DoubleType(),
+    "cohort_week": DateType(),
+    "weeks_later": IntegerType(),
+    "cohort_users": LongType(),
+    "active_users": LongType(),
+    "retention_rate": DoubleType(),
+    "campaign": StringType(),
+    "first_event_time": TimestampType(),
+    "last_event_time": TimestampType(),
+    "events": LongType(),
+    "cart_abandoned": BooleanType(),
     "page_views": LongType(),
     "add_to_carts": LongType(),
     "purchases": LongType(),
@@ -126,6 +152,18 @@ def funnel_schema() -> StructType:
     return struct_of(FUNNEL_COLUMNS)
 
 
+def sessions_schema() -> StructType:
+    return struct_of(SESSION_COLUMNS)
+
+
+def retention_schema() -> StructType:
+    return struct_of(RETENTION_COLUMNS)
+
+
+def campaigns_schema() -> StructType:
+    return struct_of(CAMPAIGN_COLUMNS)
+
+
 def message_schema() -> StructType:
     """Columns of a message-broker source, as a Kafka source delivers them."""
     return StructType(

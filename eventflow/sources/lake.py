@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from eventflow.schema import bronze_schema, funnel_schema, quarantine_schema, sales_schema, silver_schema
+from pyspark.sql.types import StringType, StructField, StructType
+
+from eventflow.schema import (
+    bronze_schema,
+    campaigns_schema,
+    funnel_schema,
+    quarantine_schema,
+    retention_schema,
+    sales_schema,
+    sessions_schema,
+    silver_schema,
+)
 from eventflow.sources.tables import Table
 
 
@@ -18,13 +29,16 @@ def silver_table(path: str, seed_paths: Sequence[str] = ()) -> Table:
     return Table(path, silver_schema(), partition_by=("ingest_date",), seed_paths=tuple(seed_paths))
 
 
-def quarantine_table(path: str, seed_paths: Sequence[str] = ()) -> Table:
+def quarantine_table(path: str, seed_paths: Sequence[str] = (), added_fields: Sequence[str] = ()) -> Table:
     """Quarantine: unpartitioned, and free to gain columns that producers add.
 
+    ``added_fields`` are text fields that the table is known to have by now.
+
     Streaming micro-batches live in subfolders, so it is read recursively.
     """
     options = {"recursiveFileLookup": "true"}
-    return Table(path, quarantine_schema(), seed_paths=tuple(seed_paths), read_options=options, evolving=True)
+    schema = StructType(quarantine_schema().fields + [StructField(name, StringType()) for name in added_fields])
+    return Table(path, schema, seed_paths=tuple(seed_paths), read_options=options, evolving=True)
 
 
 def sales_table(path: str) -> Table:
@@ -35,3 +49,18 @@ def sales_table(path: str) -> Table:
 def funnel_table(path: str) -> Table:
     """Gold daily funnel, unpartitioned."""
     return Table(path, funnel_schema())
+
+
+def sessions_table(path: str) -> Table:
+    """Gold shopping sessions, unpartitioned."""
+    return Table(path, sessions_schema())
+
+
+def retention_table(path: str) -> Table:
+    """Gold weekly retention, unpartitioned."""
+    return Table(path, retention_schema())
+
+
+def campaigns_table(path: str) -> Table:
+    """Gold sales per campaign, unpartitioned."""
+    return Table(path, campaigns_schema())

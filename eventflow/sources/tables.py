@@ -75,10 +75,10 @@ class Table:
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
-    def _read_one(self, spark: SparkSession, path: str) -> DataFrame:
+    def _read_one(self, spark: SparkSession, path: str, added: bool) -> DataFrame:
         reader = spark.read.format(self.format).options(**self.read_options)
         schema = self.schema
-        if self.evolving:
+        if self.evolving and added:
             found = reader.option("mergeSchema", "true").load(path).schema
             schema = StructType(schema.fields + [f for f in found.fields if f.name not in self.columns])
         return reader.schema(schema).load(path).select(*schema.fieldNames())
@@ -89,13 +89,14 @@ class Table:
     def exists(self, spark: SparkSession) -> bool:
         return bool(self.locations(spark))
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, added: bool = True) -> DataFrame:
         """All rows of the seeds and of the table's own path, in schema column order.
 
         The added columns of an evolving table follow; rows written before
-        them are null there.
+        them are null there. Finding them means looking into every file, so
+        pass ``added=False`` where only known columns are needed.
         """
-        parts = [self._read_one(spark, p) for p in self.locations(spark)]
+        parts = [self._read_one(spark, p, added) for p in self.locations(spark)]
         if not parts:
             return spark.createDataFrame([], self.schema)
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

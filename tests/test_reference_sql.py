@@ -39,8 +39,13 @@ CASES = {
     "validation_report": (gold.validation_report, R.VALIDATION_REPORT_SQL),
     "validation_sampled": (gold.validation_sampled, R.VALIDATION_SAMPLED_SQL),
     "silver_quality_gate": (gold.silver_quality_gate, R.SILVER_QUALITY_GATE_SQL),
-    "gated_gold_refresh": (gold.gated_gold_refresh, R.GATED_GOLD_REFRESH_SQL),
     "gold_refresh": (gold.gold_refresh, R.GOLD_REFRESH_SQL),
+    "batch_drift_report": (quality.batch_drift_report, R.BATCH_DRIFT_SQL),
+    "conflicting_redeliveries": (quality.conflicting_redeliveries, R.CONFLICTING_REDELIVERIES_SQL),
+    "referential_completeness": (quality.referential_completeness, R.REFERENTIAL_COMPLETENESS_SQL),
+    "quarantine_replay": (silver.quarantine_replay, R.QUARANTINE_REPLAYED_SQL),
+    "gold_sessions": (gold.gold_sessions, R.GOLD_SESSIONS_SQL),
+    "gold_retention_cohorts": (gold.gold_retention_cohorts, R.RETENTION_COHORTS_SQL),
 }
 
 
