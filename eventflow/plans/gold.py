@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.functions.timecols import millis_to_date
 from eventflow.operators.expectations import SILVER_SUITE, Check, enforce, gate_verdict, suite_rows, with_verdict
-from eventflow.operators.metrics import daily_category_activity, funnel_from_activity, sales_from_activity
+from eventflow.operators.metrics import daily_category_activity, funnel_from_activity, purchases, sales_from_activity
 from eventflow.schema import FUNNEL_COLUMNS
 from eventflow.sources.tables import Table
 
@@ -49,6 +50,38 @@ def refresh_gold(silver: DataFrame, sales: Table, funnel: Table) -> GoldCounts:
     return GoldCounts(int(sales_obs.get["rows"]), int(funnel_obs.get["rows"]))
 
 
+def renew_gold_days(silver: DataFrame, inserted: DataFrame, sales: Table, funnel: Table, report_path: str) -> None:
+    """Renew Gold only for the event dates of newly ``inserted`` Silver rows, and report what changed.
+
+    Both Gold tables must be partitioned by ``event_date``; partitions of other
+    dates are not written. The report is written first, while the earlier
+    figures still stand: one row per date and category with new purchases,
+    with revenue and orders before and after.
+    """
+    day = millis_to_date("event_ts")
+    touched = inserted.select(day.alias("day")).distinct()
+    activity = daily_category_activity(silver.join(touched, day.eqNullSafe(F.col("day")), "left_semi")).persist()
+    try:
+        renewed = sales_from_activity(activity)
+        groups = purchases(inserted).select(day.alias("event_date"), "category").distinct()
+        earlier = sales.read(silver.sparkSession).select("event_date", "category", *[F.col(c).alias(f"{c}_before") for c in ("revenue", "orders")])
+        report = _with_group(_with_group(groups, renewed, "inner"), earlier, "left")
+        columns = ["event_date", "category", "revenue_before", "revenue", "orders_before", "orders", "distinct_buyers"]
+        report.select(*columns).write.mode("errorifexists").parquet(report_path)
+        writers = min(silver.sparkSession.sparkContext.defaultParallelism, MAX_GOLD_WRITERS)
+        sales.overwrite(renewed.repartition(writers, "event_date"), only_touched=True)
+        funnel.overwrite(funnel_from_activity(activity).select(*FUNNEL_COLUMNS).repartition(writers, "event_date"), only_touched=True)
+    finally:
+        activity.unpersist()
+
+
+def _with_group(groups: DataFrame, figures: DataFrame, how: str) -> DataFrame:
+    """Join Gold figures to their date and category, of which either may be null."""
+    g, f = groups.alias("g"), figures.alias("f")
+    same = [F.col(f"g.{c}").eqNullSafe(F.col(f"f.{c}")) for c in ("event_date", "category")]
+    return g.join(f, same[0] & same[1], how).select("g.*", *[f"f.{c}" for c in figures.columns if c not in ("event_date", "category")])
+
+
 def refresh_table(rows: DataFrame, table: Table) -> None:
     """Replace a Gold table that no other one shares its aggregation with."""
     table.overwrite(rows.select(*table.columns))

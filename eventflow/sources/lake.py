@@ -46,9 +46,9 @@ def sales_table(path: str) -> Table:
     return Table(path, sales_schema(), partition_by=("event_date",))
 
 
-def funnel_table(path: str) -> Table:
-    """Gold daily funnel, unpartitioned."""
-    return Table(path, funnel_schema())
+def funnel_table(path: str, by_date: bool = False) -> Table:
+    """Gold daily funnel: one small file, or a partition per ``event_date`` where single days are renewed."""
+    return Table(path, funnel_schema(), partition_by=("event_date",) if by_date else ())
 
 
 def sessions_table(path: str) -> Table:

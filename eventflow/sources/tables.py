@@ -113,12 +113,12 @@ class Table:
             writer = writer.partitionBy(*self.partition_by)
         writer.save(path)
 
-    def overwrite(self, df: DataFrame) -> None:
-        """Replace every row and the stored schema (static partition overwrite)."""
+    def overwrite(self, df: DataFrame, only_touched: bool = False) -> None:
+        """Replace every row and the stored schema, or just the partitions that ``df`` has rows for."""
         writer = (
             df.write.mode("overwrite")
             .format(self.format)
-            .option("partitionOverwriteMode", "static")
+            .option("partitionOverwriteMode", "dynamic" if only_touched else "static")
         )
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)

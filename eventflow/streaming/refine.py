@@ -27,8 +27,10 @@ from pyspark.sql.streaming import StreamingQuery
 from eventflow.operators.dedup import first_seen
 from eventflow.operators.layers import as_quarantine, as_silver, with_event_time
 from eventflow.operators.merge import insert_only
+from eventflow.operators.parse import to_bronze
 from eventflow.operators.rules import DEFAULT_RULES, Rule, clean
 from eventflow.schema import BRONZE_COLUMNS, bronze_schema
+from eventflow.sources.messages import MessageLog, read_message_stream
 from eventflow.sources.tables import Table
 from eventflow.streaming.batches import BatchAppender
 from eventflow.streaming.control import await_all, with_trigger
@@ -156,6 +158,18 @@ def start_quarantine_query(
     return with_trigger(writer, trigger_seconds, available_now).start()
 
 
+def start_message_quarantine(
+    spark: SparkSession, log: MessageLog, quarantine: Table, checkpoint_path: str, added_fields: Sequence[str] = (), **settings
+) -> StreamingQuery:
+    """Quarantine bad messages straight from the log, for deployments that watch producers before Bronze.
+
+    A query restarted from its checkpoint may be given ``added_fields``: the
+    table gains them as columns, and rows from before hold nulls there.
+    """
+    bronze = to_bronze(read_message_stream(spark, log), added_fields=added_fields)
+    return start_quarantine_query(bronze, quarantine, checkpoint_path, **settings)
+
+
 @dataclass(frozen=True)
 class RefineQueries:
     """The queries of a running refine; ``merge`` is missing where the caller merges after the others have ended."""
