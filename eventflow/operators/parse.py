@@ -58,7 +58,7 @@ def malformed_messages(messages: DataFrame) -> DataFrame:
     input rows give repeated output rows.
     """
     raw = messages.select("partition", "offset", "value", decode_payload(F.col("value")).alias("event_raw"))
-    kind = payload_problem(F.col("value")).alias("kind")
+    kind = payload_problem(F.col("value"), F.col("event_raw")).alias("kind")
     parsed = raw.select("*", parsed_payload(F.col("event_raw")))
     return parsed.select("partition", "offset", kind, "event_raw").filter(F.col("kind").isNotNull())
 

@@ -105,8 +105,13 @@ def refine_batch(
     appended = 0
     if rejected > 0:
         appended_obs = Observation("refine_quarantined")
-        new_rejects = unquarantined(as_quarantine(bronze, load_ts, rules), quarantine.read(spark, added=False))
-        quarantine.append(new_rejects.observe(appended_obs, F.count(F.lit(1)).alias("appended")))
+        # A few percent of the batch, needed for their positions and again for their rows.
+        rejects = as_quarantine(bronze, load_ts, rules).persist()
+        try:
+            new_rejects = unquarantined(rejects, quarantine.read(spark, added=False))
+            quarantine.append(new_rejects.observe(appended_obs, F.count(F.lit(1)).alias("appended")))
+        finally:
+            rejects.unpersist()
         appended = _observed(appended_obs, "appended")
 
     return RefineResult(

@@ -95,6 +95,9 @@ def test_text_that_only_looks_like_a_payload(spark):
         b'{"event_id":"a","event_id":5}': "type_mismatch",
         b'{"event_id":"NaN","price":"NaN","note":"\\"INF"}': None,
         b' {"event_id":"5","user_id":null} ': None,
+        b'{"price":"NaN","quantity":"2"}': "type_mismatch",
+        b'{"price":1e999}': "type_mismatch",
+        b'{"price":"Infinity"}': "type_mismatch",
     }
     kinds = {r["offset"]: r["kind"] for r in malformed_messages(_messages(spark, payloads)).collect()}
     assert kinds == {i: kind for i, kind in enumerate(payloads.values()) if kind}
