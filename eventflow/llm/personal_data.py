@@ -137,8 +137,10 @@ _SPELLED = re.compile(rf"(?i)(?<![A-Za-z0-9])(?:\+ ?|plus )?{_DIGIT}(?:(?:[ ,-]{
 _SPELLED_PART = re.compile(r"(?i)[a-z]+|[0-9+]+")
 _SIGNS = {"dot": ".", "point": ".", "plus": "+"}
 _BRACKETED = re.compile(r"(?i)\s*[\[({<]\s*(at|dot)\s*[\])}>]\s*")
-_BARE_AT = re.compile(r"(?i)(?<=[a-z0-9])( at )(?=[a-z0-9-]+(?: dot [a-z0-9-]+)+)")
-_BARE_DOT = re.compile(r"(?i)(?<=[a-z0-9])( dot )(?=[a-z0-9])")
+_NAME, _HOST = r"[a-z0-9](?:[a-z0-9._%+-]*[a-z0-9])?(?: dot [a-z0-9]+)*", r"[a-z0-9-]+(?: dot [a-z0-9-]+)+"
+_BARE_ADDRESS = re.compile(rf"(?i)(?<![a-z0-9])({_NAME}) at ({_HOST})")
+_BARE_DOTS = re.compile(rf"(?i)(?<=[a-z0-9]@){_HOST}|(?<![a-z0-9])[0-9]+(?: dot [0-9]+){{3}}(?![a-z0-9])")
+_DOT = re.compile(r"(?i) dot ")
 _SPACED_AT = re.compile(r"(?i)(?<=[a-z0-9])( ?@ ?)(?=[a-z0-9-]+ ?\.)")
 
 
@@ -153,17 +155,32 @@ def _sign(match: re.Match) -> str:
     return "." if match[1].strip().lower() == "dot" else "@"
 
 
+def _address(match: re.Match) -> str:
+    """An address written with bare words, which prose also has: "look at this dot com".
+
+    So something else must speak for it: a name with a digit, dot or other
+    mark in it, a host of three parts or more, or "mail" shortly before.
+    """
+    name, host = _DOT.sub(".", match[1]), _DOT.sub(".", match[2])
+    told = "mail" in match.string[max(0, match.start() - 30) : match.start()].lower()
+    return f"{name}@{host}" if told or not name.isalpha() or host.count(".") > 1 else match[0]
+
+
+def _dotted(match: re.Match) -> str:
+    return _DOT.sub(".", match[0])
+
+
 def _transducers(text: str) -> Iterator[tuple[re.Pattern, object]]:
     """The rewritings that this text may need; a few plain searches rule most out."""
     if not text.isascii():
         yield _FOREIGN, _plain_character
-    yield from ((_SPELLED, _spelled_number), (_BRACKETED, _sign), (_BARE_AT, _sign), (_BARE_DOT, _sign), (_SPACED_AT, _sign))
+    yield from ((_SPELLED, _spelled_number), (_BRACKETED, _sign), (_BARE_ADDRESS, _address), (_BARE_DOTS, _dotted), (_SPACED_AT, _sign))
 
 
 def _may_apply(pattern: re.Pattern, text: str, lower: str) -> bool:
     if pattern is _SPELLED:
         return any(word in lower for word in DIGIT_WORDS)
-    if pattern is _BARE_AT or pattern is _BARE_DOT:
+    if pattern is _BARE_ADDRESS or pattern is _BARE_DOTS:
         return " dot " in lower
     if pattern is _SPACED_AT:
         return " @" in text or "@ " in text
@@ -184,12 +201,17 @@ def disguised_spans(text: str, known: list[Span]) -> list[Span]:
             current = steps[-1].text
     if not steps:
         return []
-    found = []
+    # Spans of one kind never overlap and stay in order, so only a neighbour can hold a new one.
+    found, last = [], {}
+    plain = {kind: [span[:2] for span in known if span[2] == kind] for kind in KINDS}
     for start, end, kind in plain_spans(current):
         for step in reversed(steps):
             start, end = step.source_span(start, end)
-        if not any(k == kind and a <= start and end <= b for a, b, k in [*known, *found]):
+        at = bisect.bisect_right(plain[kind], (start, len(text))) - 1
+        around = max(plain[kind][at][1] if at >= 0 else 0, last.get(kind, 0))
+        if end > around:
             found.append((start, end, kind))
+            last[kind] = end
     return found
 
 

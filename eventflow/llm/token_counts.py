@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,9 @@ from eventflow.llm.frames import fields
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
+#: White space of this length is encoded apart, as the split pattern can't search through runs of any length.
+LONG_SPACE = 10_000
+
 
 class Tokenizer:
     """A byte-level tokenizer that travels to the tasks with its vocabulary, about 1 MB."""
@@ -33,20 +37,34 @@ class Tokenizer:
         with open(path, "rb") as file:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.encoding = None
+        # Of the characters below, U+001C to U+001F are white space to Python alone.
+        self.long_space = re.compile(rf"[^\S\x1c-\x1f]{{{LONG_SPACE},}}")
 
     def __getstate__(self):
-        return {"ranks": self.ranks, "encoding": None}
+        return {"ranks": self.ranks, "encoding": None, "long_space": self.long_space}
 
     def token_ends(self, text: str) -> np.ndarray:
         """The byte offset at which each token of the text ends."""
         if self.encoding is None:
             import tiktoken
 
-            self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+            settings = {"mergeable_ranks": self.ranks, "special_tokens": {}}
+            self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, **settings)
+            self.unsplit = tiktoken.Encoding("run", pat_str=r"[\s\S]+", **settings)
             self.lengths = np.zeros(max(self.ranks.values()) + 1, np.int64)
             for token, rank in self.ranks.items():
                 self.lengths[rank] = len(token)
-        return np.cumsum(self.lengths[self.encoding.encode_to_numpy(text, disallowed_special=())])
+        tokens, at = [], 0
+        for run in self.long_space.finditer(text):
+            # The pattern leaves the last character of a run to the word after it.
+            end = run.end() - (run.end() < len(text))
+            tokens += [self._encode(text[at : run.start()]), self.unsplit.encode_to_numpy(text[run.start() : end], disallowed_special=())]
+            at = end
+        tokens.append(self._encode(text[at:]))
+        return np.cumsum(self.lengths[np.concatenate(tokens)])
+
+    def _encode(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, disallowed_special=())
 
 
 def default_tokenizer() -> Tokenizer:
