@@ -36,19 +36,22 @@ def stored(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
 
 
 def with_text_measures(
-    df: DataFrame, measure: Callable[[Texts], list[np.ndarray]], fields: StructType, text: str = "text"
+    df: DataFrame, measure: Callable[..., list[np.ndarray]], fields: StructType, text: str = "text", beside: str | None = None
 ) -> DataFrame:
     """``df`` with one more column per field, computed from each row's whole text.
 
     ``measure`` gets slices of texts and returns one array per field with a
-    value for each text. ``fields`` must not clash with the table's columns.
+    value for each text; with ``beside`` it also gets that column's values for
+    the texts. ``fields`` must not clash with the table's columns.
     """
     schema = StructType(df.schema.fields + fields.fields)
     arrow = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [measure(texts) for texts in text_slices(batch.column(batch.schema.get_field_index(text)))]
+            others = [batch.column(batch.schema.get_field_index(beside))] if beside else []
+            slices = text_slices(batch.column(batch.schema.get_field_index(text)))
+            parts = [measure(texts, *[c[texts.rows] for c in others]) for texts in slices]
             own = [
                 pa.array(np.concatenate([part[i] for part in parts]) if parts else [], field.type)
                 for i, field in enumerate(arrow)
