@@ -15,7 +15,7 @@ from eventflow.operators.metrics import funnel_daily, funnel_mean_rates, sales_b
 from eventflow.operators.rules import DEFAULT_RULES, clean, first_rejects, reason_counts, rejects, strict_rules, tag_reasons
 
 RULE_INPUT = "event_id string, event_type string, user_id string, price double, quantity int"
-JAN_1_2025_MS = 1735689600000
+JUN_3_2024_MS = 1717372800000
 
 
 def _reasons(spark, row):
@@ -190,16 +190,16 @@ def test_sales_of_a_repeat_buyer_in_two_categories(spark):
 
 def test_sales_null_terms_nan_and_null_keys(spark):
     rows = [
-        ("purchase", "a", 10.0, 1, "u1", JAN_1_2025_MS),
-        ("purchase", "a", None, 1, "u1", JAN_1_2025_MS),
-        ("purchase", "b", float("nan"), 1, "u1", JAN_1_2025_MS),
-        ("purchase", "b", 1.0, 1, "u2", JAN_1_2025_MS),
+        ("purchase", "a", 10.0, 1, "u1", JUN_3_2024_MS),
+        ("purchase", "a", None, 1, "u1", JUN_3_2024_MS),
+        ("purchase", "b", float("nan"), 1, "u1", JUN_3_2024_MS),
+        ("purchase", "b", 1.0, 1, "u2", JUN_3_2024_MS),
         ("purchase", None, None, None, None, None),
-        ("Purchase", "a", 1.0, 1, "u9", JAN_1_2025_MS),
-        ("purchase", "c", 1.005, 1, "u1", JAN_1_2025_MS),
+        ("Purchase", "a", 1.0, 1, "u9", JUN_3_2024_MS),
+        ("purchase", "c", 1.005, 1, "u1", JUN_3_2024_MS),
     ]
     got = {(r["event_date"], r["category"]): r for r in sales_by_category_daily(spark.createDataFrame(rows, SALES_INPUT)).collect()}
-    day = dt.date(2025, 1, 1)
+    day = dt.date(2024, 6, 3)
     assert tuple(got[(day, "a")])[2:] == (10.0, 2, 1, 5.0)
     assert math.isnan(got[(day, "b")]["revenue"]) and math.isnan(got[(day, "b")]["avg_order_value"])
     assert tuple(got[(None, None)])[2:] == (None, 1, 0, None)
@@ -216,13 +216,13 @@ def test_funnel_rates_are_rounded_to_four_places(spark):
 
 
 def test_funnel_zero_divisors_and_uncapped_rates(spark):
-    day2 = JAN_1_2025_MS + 86_400_000
-    rows = [("purchase", "u", JAN_1_2025_MS), ("page_view", "u", day2)] + [("add_to_cart", "u", day2)] * 3
+    day2 = JUN_3_2024_MS + 86_400_000
+    rows = [("purchase", "u", JUN_3_2024_MS), ("page_view", "u", day2)] + [("add_to_cart", "u", day2)] * 3
     rows += [("unknown", "u", None)]
     got = {r["event_date"]: r for r in funnel_daily(spark.createDataFrame(rows, FUNNEL_INPUT)).collect()}
-    first = got[dt.date(2025, 1, 1)]
+    first = got[dt.date(2024, 6, 3)]
     assert (first["purchases"], first["view_to_cart_rate"], first["cart_to_purchase_rate"]) == (1, None, None)
-    assert got[dt.date(2025, 1, 2)]["view_to_cart_rate"] == 3.0
+    assert got[dt.date(2024, 6, 4)]["view_to_cart_rate"] == 3.0
     assert tuple(got[None])[1:4] == (0, 0, 0)
     means = funnel_mean_rates(funnel_daily(spark.createDataFrame(rows, FUNNEL_INPUT))).first()
     assert means["avg_view_to_cart"] == 3.0 and means["avg_cart_to_purchase"] == 0.0
@@ -357,7 +357,7 @@ def test_quarantine_gains_columns(spark, scratch_dir, odd_tables):
 
 
 def test_sales_fall_back_to_doubles_for_inexact_or_huge_revenue(spark):
-    day = JAN_1_2025_MS
+    day = JUN_3_2024_MS
     rows = [
         ("purchase", "fine", 9.9999996, 1_000_000, "u1", day),
         ("purchase", "fine", 0.0000004, 1, "u1", day),
