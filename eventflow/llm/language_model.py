@@ -5,10 +5,11 @@ that of the word within its class. The class model is a softmax over features
 hashed into a fixed number of weight rows: the class before, the pair of
 classes before (n-gram features), and the class two back alone (a skip
 feature). The most frequent words are classes of their own; the others share
-classes by their last letters. So the contexts are few, their counts over all
-training texts are small, and the gradients cover the whole corpus.
+classes by their last letters. So the class contexts are few, their counts over
+all training texts are small, and the gradients cover the whole corpus.
 
-Word counts grow with the corpus. The most frequent words are looked up in each
+Within a class, the actual word before decides (``word_pairs``). Word counts and
+pair weights grow with the corpus. The most frequent ones are looked up in each
 task; the rest are joined, and none of them is frequent enough to make a hot
 key.
 """
@@ -27,6 +28,16 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 
 from eventflow.llm.frames import fields, stored
 from eventflow.llm.textarrays import Texts, text_slices, words_of
+from eventflow.llm.word_pairs import (
+    LOOKUP_FEATURES,
+    WORD_BITS,
+    PairLookup,
+    context_features,
+    most_frequent,
+    pair_features,
+    pair_weights,
+    read_lookup,
+)
 
 CLASSES = 128
 #: Class 0 is the end of a text; the next ones are single frequent words.
@@ -118,13 +129,7 @@ class Lexicon:
 
 def read_lexicon(vocabulary: DataFrame, lookup_words: int = LOOKUP_WORDS) -> Lexicon:
     """The lexicon of a table of word counts; at most ``lookup_words`` rows come to the driver."""
-    # Words are counted by steps of their frequency, which says down to which
-    # step all fit; nothing is sorted.
-    step = F.floor(F.log2("n") * 64)
-    steps = vocabulary.groupBy(step.alias("step")).agg(F.count("*").alias("words")).toPandas().sort_values("step", ascending=False)
-    fitting = steps["step"][steps["words"].cumsum() <= lookup_words]
-    lowest = int(fitting.min()) if len(fitting) else 1 << 20
-    frequent = vocabulary.where((step >= lowest) | (F.col("word") == int(END)))
+    frequent = vocabulary.where(most_frequent(vocabulary, lookup_words) | (F.col("word") == int(END)))
     top = frequent.select("word", "form", "n").toPandas().sort_values(["n", "word"], ascending=[False, True])
     hashes, counts = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     forms = top["form"].to_numpy(np.int64)
@@ -145,11 +150,17 @@ def read_lexicon(vocabulary: DataFrame, lookup_words: int = LOOKUP_WORDS) -> Lex
 
 @dataclass
 class _Sequence:
-    """The classes of a slice's words and text ends, in reading order."""
+    """The classes of a slice's words and text ends, in reading order.
+
+    ``pairs`` are the features of the words that share their class with others,
+    and ``pair_owner`` says which text each is from.
+    """
 
     classes: np.ndarray
     contexts: np.ndarray
     owner: np.ndarray
+    pairs: np.ndarray
+    pair_owner: np.ndarray
 
 
 def _sequence(lexicon: Lexicon, texts: Texts, words, at: np.ndarray, known: np.ndarray) -> _Sequence:
@@ -158,13 +169,18 @@ def _sequence(lexicon: Lexicon, texts: Texts, words, at: np.ndarray, known: np.n
     first = words.first + np.arange(len(words.first))
     every = np.zeros(first[-1], np.int64)
     owner = np.repeat(np.arange(len(texts)), words.counts + 1)
-    every[np.arange(len(classes)) + words.text_of()] = classes
+    places = np.arange(len(classes)) + words.text_of()
+    every[places] = classes
+    hashes = np.full(len(every) + 1, END)
+    hashes[places + 1] = words.hashes
+    shared = places[classes >= WORD_CLASSES]
     before = np.concatenate([[0], every[:-1]]) if len(every) else every
     two_before = np.concatenate([[0, 0], every[:-2]]) if len(every) > 1 else np.zeros(len(every), np.int64)
     # What precedes a text's first words is the end of the text before it, so
     # only the class two back of each first word has to be cleared.
     two_before[first[:-1]] = 0
-    return _Sequence(every, before * CLASSES + two_before, owner)
+    pairs = pair_features(hashes[shared], every[shared], hashes[shared + 1])
+    return _Sequence(every, before * CLASSES + two_before, owner, pairs, owner[shared])
 
 
 CONTEXT_COUNTS = fields(context=IntegerType(), next=IntegerType(), n=LongType())
@@ -188,6 +204,45 @@ def context_counts(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> Dat
     return docs.select(text).mapInArrow(run, CONTEXT_COUNTS).groupBy("context", "next").agg(F.sum("n").alias("n"))
 
 
+PAIR_COUNTS = fields(pair=LongType(), n=LongType())
+
+#: Pairs that a task gathers before it adds up equal ones.
+PAIRS_AT_ONCE = 1 << 22
+
+
+def pair_counts(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
+    """How often each pair of words occurs, counted in parts: a pair may have several rows."""
+    lexicon = docs.sparkSession.sparkContext.broadcast(lexicon)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, size = [], 0
+        for batch in batches:
+            for texts in text_slices(batch.column(0)):
+                words = words_of(texts, lower=True)
+                gathered.append(_sequence(lexicon.value, texts, words, *lexicon.value.find(words.hashes)).pairs)
+                size += len(gathered[-1])
+                if size >= PAIRS_AT_ONCE:
+                    yield counted(gathered)
+                    gathered, size = [], 0
+        if size:
+            yield counted(gathered)
+
+    def counted(gathered: list[np.ndarray]) -> pa.RecordBatch:
+        pairs, n = np.unique(np.concatenate(gathered), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n.astype(np.int64))], names=PAIR_COUNTS.names)
+
+    return docs.select(text).mapInArrow(run, PAIR_COUNTS)
+
+
+def word_chances(vocabulary: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The ``chance`` of each ``word`` that shares its class, by the word's part of its pair features."""
+    alone = [int(word) for word in lexicon.words[lexicon.word_class >= 0].view(np.int64)]
+    word = F.shiftleft(F.col("form").cast("long") + WORD_CLASSES, WORD_BITS).bitwiseOR(F.col("word").bitwiseAND(F.lit((1 << WORD_BITS) - 1)))
+    totals = F.array(*[F.lit(float(n)) for n in (lexicon.class_total + 0.5 * (lexicon.class_distinct + 1))[WORD_CLASSES:]])
+    chance = (F.col("n") + 0.5) / F.get(totals, F.col("form"))
+    return vocabulary.where(~F.col("word").isin(alone)).groupBy(word.alias("word")).agg(F.sum(chance).alias("chance"))
+
+
 def feature_rows(contexts: np.ndarray) -> np.ndarray:
     """The hashed weight rows of each context: class before, pair of classes, class two back, and a bias."""
     before, two_before = contexts // CLASSES, contexts % CLASSES
@@ -274,6 +329,7 @@ def train(counts: DataFrame, rounds: int = ROUNDS, parts: int = 16) -> np.ndarra
     return weights
 
 
+TIMES = fields(key=LongType(), times=IntegerType())
 SCORES = StructType(
     [
         StructField("row", LongType()),
@@ -281,15 +337,19 @@ SCORES = StructType(
         StructField("n_known", LongType()),
         StructField("base_score", DoubleType()),
         StructField("score", DoubleType()),
-        StructField("rare", ArrayType(StructType([StructField("word", LongType()), StructField("times", IntegerType())]))),
+        StructField("rare", ArrayType(TIMES)),
+        StructField("pairs", ArrayType(TIMES)),
     ]
 )
 
 
-def _score(docs: DataFrame, lexicon: Lexicon, weights: np.ndarray) -> DataFrame:
-    """Scores that count words outside the lexicon as never seen, and those words in ``rare``."""
+def _score(docs: DataFrame, lexicon: Lexicon, weights: np.ndarray, lookup: PairLookup) -> DataFrame:
+    """Scores that count words outside the lexicon as never seen, and those words in ``rare``.
+
+    Likewise ``pairs`` has the pair features that may have a weight outside the lookup.
+    """
     context = docs.sparkSession.sparkContext
-    lexicon, weights = context.broadcast(lexicon), context.broadcast(weights)
+    lexicon, weights, lookup = context.broadcast(lexicon), context.broadcast(weights), context.broadcast(lookup)
     schema = StructType([*docs.schema.fields[:-1], *SCORES.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -309,36 +369,42 @@ def _score(docs: DataFrame, lexicon: Lexicon, weights: np.ndarray) -> DataFrame:
                 n = words.counts + 1
                 classed = np.bincount(found.owner, after[found.contexts * CLASSES + found.classes] + in_class[found.classes], len(texts))
                 n_known = np.bincount(words.text_of()[known], minlength=len(texts)) + int(end_known[0])
-                rare, sizes = _rare_words(words, ~known)
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), rare)
+                rare = _times(words.text_of()[~known], words.hashes[~known].view(np.int64), len(texts))
+                features = np.concatenate([found.pairs, context_features(found.pairs)])
+                pair_owner = np.tile(found.pair_owner, 2)
+                gains, elsewhere = lookup.value.find(features)
+                classed += np.bincount(pair_owner, gains, len(texts))
+                pairs = _times(pair_owner[elsewhere], features[elsewhere], len(texts))
                 part = batch.slice(texts.rows.start, len(texts))
                 columns = [np.arange(row, row + len(texts)), n, n_known, own + n * all_words, own + classed]
                 row += len(texts)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *map(pa.array, columns), lists], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *map(pa.array, columns), rare, pairs], names=schema.names)
 
     return docs.mapInArrow(run, schema)
 
 
-def _rare_words(words, rare: np.ndarray) -> tuple[pa.StructArray, np.ndarray]:
-    """The distinct words flagged as rare of each text, and how many each text has."""
-    text, hashes = words.text_of()[rare], words.hashes[rare]
-    order = np.lexsort((hashes, text))
-    text, hashes = text[order], hashes[order]
+def _times(text: np.ndarray, keys: np.ndarray, n_texts: int) -> pa.ListArray:
+    """For each text its distinct keys, and how often it has each."""
+    order = np.lexsort((keys, text))
+    text, keys = text[order], keys[order]
     new = np.ones(len(text), bool)
-    new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
+    new[1:] = (text[1:] != text[:-1]) | (keys[1:] != keys[:-1])
     firsts = np.flatnonzero(new)
     times = np.diff(np.append(firsts, len(text))).astype(np.int32)
-    found = pa.StructArray.from_arrays([pa.array(hashes[firsts].view(np.int64)), pa.array(times)], names=["word", "times"])
-    return found, np.bincount(text[firsts], minlength=len(words.first) - 1)
+    found = pa.StructArray.from_arrays([pa.array(keys[firsts]), pa.array(times)], names=TIMES.names)
+    sizes = np.bincount(text[firsts], minlength=n_texts)
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), found)
 
 
-def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lookup_words: int = LOOKUP_WORDS) -> DataFrame:
+def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lookup_words: int = LOOKUP_WORDS, lookup_features: int = LOOKUP_FEATURES) -> DataFrame:
     """Log10 probabilities of every text, from a model of the texts that are not held out.
 
     One row per document: ``doc_id``, ``held_out``, ``n_tokens`` (words and one
     end), ``n_known`` (tokens that occur in training), ``train_tokens``,
     ``base_score`` (each word by its own smoothed frequency) and ``score`` (the
     model). A null text has only its end. A row without an id is for training.
+    Rows that repeat an id are scored each. A text is scored whole, whatever its
+    length.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).alias("doc_id"), is_held_out(F.col(doc_id)).alias("held_out"), F.col(text).alias("text"))
@@ -346,22 +412,24 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", loo
     vocabulary = stored(spark, word_counts(training), "words")
     lexicon = read_lexicon(vocabulary, lookup_words)
     weights = train(context_counts(training, lexicon))
-    scored = stored(spark, _score(docs, lexicon, weights), "scores")
+    pairs = pair_weights(pair_counts(training, lexicon), word_chances(vocabulary, lexicon))
+    scored = stored(spark, _score(docs, lexicon, weights, read_lookup(pairs, lookup_features)), "scores")
     # Words outside the lexicon were scored as unseen; those that do occur in
-    # training add the difference.
+    # training add the difference. Pairs outside the lookup add their weights.
     rare = scored.select("row", F.explode("rare").alias("rare")).select("row", "rare.*")
-    more = (
-        rare.join(vocabulary.select("word", "n"), "word")
-        .groupBy("row")
-        .agg(F.sum("times").alias("known"), F.sum(F.col("times") * F.log10((F.col("n") + 0.5) / 0.5)).alias("gain"))
-    )
+    rare = rare.join(vocabulary.select(F.col("word").alias("key"), "n"), "key")
+    more_words = rare.select("row", F.col("times").alias("known"), (F.col("times") * F.log10((F.col("n") + 0.5) / 0.5)).alias("gain"), F.lit(0.0).alias("pair_gain"))
+    other = scored.select("row", F.explode("pairs").alias("pair")).select("row", "pair.*")
+    other = other.join(pairs.select(F.col("feature").alias("key"), "weight"), "key")
+    more_pairs = other.select("row", F.lit(0).alias("known"), F.lit(0.0).alias("gain"), (F.col("times") * F.col("weight")).alias("pair_gain"))
+    more = more_words.unionByName(more_pairs).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("known", "gain", "pair_gain")])
     gain = F.coalesce("gain", F.lit(0.0))
-    return scored.drop("rare").join(more, "row", "left").select(
+    return scored.drop("rare", "pairs").join(more, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(lexicon.total).cast("long").alias("train_tokens"),
         (F.col("base_score") + gain).alias("base_score"),
-        (F.col("score") + gain).alias("score"),
+        (F.col("score") + gain + F.coalesce("pair_gain", F.lit(0.0))).alias("score"),
     )
