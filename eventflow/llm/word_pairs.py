@@ -27,10 +27,10 @@ WORD_BITS = 25
 MIN_PAIRS = 4
 DISCOUNT = 1.0
 
-#: Features whose weights every task holds (at most this many, 6 MB).
-LOOKUP_FEATURES = 1 << 19
-#: Slots of the filter that keeps most pairs without a weight out of the join; a prime of about 2**26 (8 MiB).
-FILTER_SLOTS = (1 << 26) - 5
+#: Features whose weights every task holds (at most this many, 4 MB).
+LOOKUP_FEATURES = 1 << 18
+#: Slots of the filter that keeps most pairs without a weight out of the join; a prime of about 2**25 (4 MiB).
+FILTER_SLOTS = (1 << 25) - 39
 
 
 def pair_features(before: np.ndarray, classes: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -128,10 +128,12 @@ class PairLookup:
 def read_lookup(weights: DataFrame, lookup_features: int = LOOKUP_FEATURES) -> PairLookup:
     """The lookup of a table of weights; what comes to the driver is bounded by ``lookup_features`` and the filter's size."""
     frequent = most_frequent(weights, lookup_features)
-    top = weights.where(frequent).select("feature", "weight").toPandas().sort_values("feature")
+    top = weights.where(frequent).select("feature", "weight").toArrow()
+    features, held = (column.to_numpy() for column in top.columns)
+    order = np.argsort(features)
     slot = F.pmod("feature", F.lit(FILTER_SLOTS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))
-    bits = weights.where(~frequent).groupBy(F.shiftright(slot, 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    bits = weights.where(~frequent).groupBy(F.shiftright(slot, 6).alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
     others = np.zeros(FILTER_SLOTS // 64 + 1, np.int64)
-    others[bits["place"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
-    return PairLookup(top["feature"].to_numpy(np.int64), top["weight"].to_numpy(np.float64), others)
+    others[bits["place"].to_numpy()] = bits["bits"].to_numpy()
+    return PairLookup(features[order], held[order], others)
