@@ -413,7 +413,7 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", loo
     lexicon = read_lexicon(vocabulary, lookup_words)
     weights = train(context_counts(training, lexicon))
     pairs = pair_weights(pair_counts(training, lexicon), word_chances(vocabulary, lexicon))
-    scored = stored(spark, _score(docs, lexicon, weights, read_lookup(pairs, lookup_features)), "scores")
+    scored = stored(spark, _score(docs, lexicon, weights, read_lookup(pairs, lexicon.total, lookup_features)), "scores")
     # Words outside the lexicon were scored as unseen; those that do occur in
     # training add the difference. Pairs outside the lookup add their weights.
     rare = scored.select("row", F.explode("rare").alias("rare")).select("row", "rare.*")

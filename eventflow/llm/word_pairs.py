@@ -27,8 +27,10 @@ WORD_BITS = 25
 MIN_PAIRS = 4
 DISCOUNT = 1.0
 
-#: Features whose weights every task holds (at most this many, 4 MB).
-LOOKUP_FEATURES = 1 << 18
+#: Every task holds the weights of pairs and of contexts that are at least one in
+#: so many tokens. So there are at most that many of each (4 MB in all), and
+#: the same share of a text is looked up at every corpus size.
+LOOKUP_FEATURES = 1 << 17
 #: Slots of the filter that keeps most pairs without a weight out of the join; a prime of about 2**25 (4 MiB).
 FILTER_SLOTS = (1 << 25) - 39
 
@@ -125,9 +127,9 @@ class PairLookup:
         return weights, ~held & (self.others[slot >> 6] >> (slot & 63) & 1).astype(bool)
 
 
-def read_lookup(weights: DataFrame, lookup_features: int = LOOKUP_FEATURES) -> PairLookup:
-    """The lookup of a table of weights; what comes to the driver is bounded by ``lookup_features`` and the filter's size."""
-    frequent = most_frequent(weights, lookup_features)
+def read_lookup(weights: DataFrame, tokens: int, lookup_features: int = LOOKUP_FEATURES) -> PairLookup:
+    """The lookup of a table of weights from so many ``tokens``; what comes to the driver is bounded by ``lookup_features`` and the filter's size."""
+    frequent = F.col("n") * lookup_features >= tokens
     top = weights.where(frequent).select("feature", "weight").toArrow()
     features, held = (column.to_numpy() for column in top.columns)
     order = np.argsort(features)
