@@ -65,3 +65,13 @@ def test_scores_do_not_depend_on_the_lookups_and_learn_word_pairs(spark):
     looked_up = {r["doc_id"]: r["score"] for r in score_texts(docs, lookup_features=3).collect()}
     for i, row in held.items():
         assert looked_up[i] == pytest.approx(row["score"])
+
+
+def test_only_columns_that_do_not_follow_from_others_are_stored(spark, monkeypatch):
+    kept, stored = {}, word_pairs.stored
+    monkeypatch.setattr(word_pairs, "stored", lambda session, df, job: stored(session, kept.setdefault(job, df), job))
+    word = 64 << word_pairs.WORD_BITS
+    counts = spark.createDataFrame([(5 << 32 | word, 9), (5 << 32 | word + 1, 1)], "pair bigint, n bigint")
+    chances = spark.createDataFrame([(word, 0.5), (word + 1, 0.5)], "word bigint, chance double")
+    assert word_pairs.pair_weights(counts, chances).count() == 2
+    assert kept["pairs"].columns == ["pair", "n", "context_n", "chance"]
