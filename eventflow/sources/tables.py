@@ -14,6 +14,7 @@ be used through ``format`` where installed; only Parquet is exercised here.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -52,6 +53,13 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def set_file_times(spark: SparkSession, paths: Sequence[str], millis: int) -> None:
+    """Give files a modification time, by which a file stream orders them. Object stores may not keep it."""
+    for path in paths:
+        hadoop_path, files = _located(spark, path)
+        files.setTimes(hadoop_path, millis, -1)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller made itself in this run."""
     hadoop_path, files = _located(spark, path)

@@ -22,6 +22,22 @@ def with_trigger(writer: DataStreamWriter, trigger_seconds: int | None, availabl
     return writer.trigger(processingTime=f"{trigger_seconds} seconds")
 
 
+def stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A session with the settings of ``spark`` whose queries keep their state in ``state_partitions`` parts.
+
+    A stateful query opens and saves every part in every micro-batch, also parts
+    that hold nothing, so the number of shuffle partitions that suits a batch job
+    may take far longer than the rows do. A query keeps the number of its first
+    start. Queries are listened to through the session that they were started in.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return session
+
+
 def await_all(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> None:
     """Wait until every query stops; if any fails, stop the others and raise its error.
 
